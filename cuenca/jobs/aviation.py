@@ -96,3 +96,48 @@ def approx_passenger_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated seat occupancy per airline and route."""
     return plan.load_factor(flights(spark, data_dir))
+
+
+def airport_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected parts of the domestic route network."""
+    return plan.airport_network_components(flights(spark, data_dir))
+
+
+def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport importance in the route network weighted by movements."""
+    return plan.airport_hub_rank(plan.route_traffic(flights(spark, data_dir)))
+
+
+def validate_flight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw movements breaking each quality rule."""
+    from cuenca.plans.flight_quality import validate_flight_rules as run
+
+    return run(raw_flights(spark, data_dir), raw_airports(spark, data_dir))
+
+
+def flight_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats and movements reported in both extracts."""
+    from cuenca.plans.flight_quality import flight_duplicate_report as run
+
+    return run(raw_flights(spark, data_dir))
+
+
+def airline_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airline names written in more than one way."""
+    from cuenca.plans.flight_quality import airline_name_variants as run
+
+    return run(raw_flights(spark, data_dir))
+
+
+def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, blanks, placeholders and distinct values per raw flight column."""
+    from cuenca.plans.flight_quality import profile_text_columns
+
+    return profile_text_columns(raw_flights(spark, data_dir))
+
+
+def audit_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per extract file; fails when an expected extract is missing."""
+    from cuenca.plans.flight_quality import audit_loaded_files as run
+
+    return run(raw_flights(spark, data_dir))

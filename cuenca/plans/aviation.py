@@ -475,3 +475,42 @@ FROM routed JOIN cap USING (aircraft)
 WHERE salida IS NOT NULL AND arribo IS NOT NULL
 GROUP BY 1, 2, 3"""
 )
+
+
+# --------------------------------------------------------------------------- route network
+
+
+def airport_links(flights: DataFrame) -> DataFrame:
+    """Distinct undirected links between normalised reporting and other-end codes."""
+    links = flights.select(
+        normalise_code(F.col("aeropuerto")).alias("src"), normalise_code(F.col("origen_destino")).alias("dst")
+    )
+    return links.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+
+
+def airport_network_components(flights: DataFrame) -> DataFrame:
+    """Connected parts of the route network: each airport, the smallest code of its part, and its size."""
+    from cuenca.operators.graph import connected_components
+
+    parts = connected_components(airport_links(flights))
+    return parts.select(F.col("node").alias("airport"), "component", "size")
+
+
+AIRPORT_NETWORK_COMPONENTS_SQL = (
+    f"WITH RECURSIVE flights AS ({CURATED_FLIGHTS_SQL}),"
+    """
+ links AS (SELECT DISTINCT upper(trim(aeropuerto)) AS a, upper(trim(origen_destino)) AS b FROM flights
+           WHERE aeropuerto IS NOT NULL AND origen_destino IS NOT NULL),
+ e AS (SELECT a, b FROM links UNION SELECT b, a FROM links UNION SELECT a, a FROM links),
+ closure(a, c) AS (SELECT a, b FROM e UNION SELECT cl.a, e.b FROM closure cl JOIN e ON cl.c = e.a),
+ reach AS (SELECT a, min(c) AS component FROM closure GROUP BY a)
+SELECT a AS airport, component, COUNT(*) OVER (PARTITION BY component) AS size FROM reach"""
+)
+
+
+def airport_hub_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of airports over directed routes weighted by movements (``route_traffic`` rows)."""
+    from cuenca.operators.graph import weighted_pagerank
+
+    ranks = weighted_pagerank(routes, "salida", "arribo", "movements", damping=damping)
+    return ranks.select(F.col("node").alias("airport"), "rank")
