@@ -26,16 +26,22 @@ def _namespace(spark: SparkSession, name: str) -> str:
     return name
 
 
+def _table_dir(spark: SparkSession, namespace: str, table: str) -> str:
+    return work_path(spark, "warehouse", f"{namespace}.db", table)
+
+
 def curate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the curated flights as table ``aviation.flights`` and return it."""
     ns = _namespace(spark, "aviation")
-    return publish(av.curate_flights(raw_flights(spark, data_dir)), f"{ns}.flights")
+    return publish(av.curate_flights(raw_flights(spark, data_dir)), f"{ns}.flights", _table_dir(spark, ns, "flights"))
 
 
 def curate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the curated airports as table ``aviation.airports`` and return it."""
     ns = _namespace(spark, "aviation")
-    return publish(av.curate_airports(raw_airports(spark, data_dir)), f"{ns}.airports")
+    return publish(
+        av.curate_airports(raw_airports(spark, data_dir)), f"{ns}.airports", _table_dir(spark, ns, "airports")
+    )
 
 
 def load_aviation_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

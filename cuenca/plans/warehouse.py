@@ -135,9 +135,12 @@ def run_aviation_load(
     reload_stage(stage_airport_rows(registry), stage_airports)
     done("stage")
 
-    publish(type_staged_flights(spark.table(stage_flights)), f"{namespace}.flights")
+    tables_dir = posixpath.join(base, f"{namespace}.db")
+    publish(type_staged_flights(spark.table(stage_flights)), f"{namespace}.flights", posixpath.join(tables_dir, "flights"))
     done("publish_flights")
-    publish(type_staged_airports(spark.table(stage_airports)), f"{namespace}.airports")
+    publish(
+        type_staged_airports(spark.table(stage_airports)), f"{namespace}.airports", posixpath.join(tables_dir, "airports")
+    )
     done("publish_airports")
 
     return published_counts(spark, namespace)
@@ -160,7 +163,7 @@ def land_raw_sources(spark: SparkSession, sources: dict[str, DataFrame], namespa
     counts = []
     for name, df in sources.items():
         table = f"{namespace}.{name}"
-        publish(df.select([quoted(c).cast("string").alias(c) for c in df.columns]), table)
+        publish(df.select([quoted(c).cast("string").alias(c) for c in df.columns]), table, posixpath.join(location, name))
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("source"), "rows")
         )
@@ -168,3 +171,38 @@ def land_raw_sources(spark: SparkSession, sources: dict[str, DataFrame], namespa
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL of what the load jobs return, over the raw tables.
+def _curated_flights_sql() -> str:
+    from cuenca.plans.aviation import CURATED_FLIGHTS_SQL
+
+    return CURATED_FLIGHTS_SQL
+
+
+LOAD_AVIATION_WAREHOUSE_SQL = f"""
+SELECT 'flights' AS table_name, COUNT(*) AS rows FROM ({_curated_flights_sql()}) f
+UNION ALL SELECT 'airports', COUNT(*) FROM airport_registry
+"""
+
+INGEST_RAW_ZONE_SQL = """
+SELECT 'flight_moves' AS source, COUNT(*) AS rows FROM flight_moves
+UNION ALL SELECT 'airport_registry', COUNT(*) FROM airport_registry
+UNION ALL SELECT 'rental_listings', COUNT(*) FROM rental_listings
+UNION ALL SELECT 'state_lookup', COUNT(*) FROM state_lookup
+"""
+
+STAGE_FLIGHTS_TEXT_SQL = """
+SELECT trim(fecha) AS fecha, trim(hora_utc) AS horautc, trim(clase_vuelo) AS clase_de_vuelo,
+  trim(clasificacion_vuelo) AS clasificacion_de_vuelo, trim(tipo_movimiento) AS tipo_de_movimiento,
+  trim(aeropuerto) AS aeropuerto, trim(origen_destino) AS origen_destino, trim(aerolinea_nombre) AS aerolinea_nombre,
+  trim(aeronave) AS aeronave,
+  CAST(COALESCE(TRY_CAST(regexp_replace(pasajeros, '[^0-9]', '', 'g') AS INTEGER), 0) AS VARCHAR) AS pasajeros
+FROM flight_moves
+WHERE NOT contains(lower(clasificacion_vuelo), 'intern')
+"""
+
+PARTITIONED_FLIGHTS_WRITE_SQL = f"""
+SELECT *, CAST(year(fecha) AS INTEGER) AS year, CAST(month(fecha) AS INTEGER) AS month
+FROM ({_curated_flights_sql()}) f
+"""

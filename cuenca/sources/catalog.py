@@ -30,13 +30,23 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str, tables:
         spark.sql(f"DROP TABLE IF EXISTS {_q(namespace + '.' + table)}")
 
 
-def publish(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace ``table`` with the rows of ``df`` as a managed Parquet table; return the table."""
+def publish(df: DataFrame, table: str, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace ``table`` with the rows of ``df`` as Parquet at ``location``; return the table.
+
+    The files are overwritten first and the table is then declared over them, so
+    a rerun from any session (whatever its catalog remembers) replaces the rows
+    instead of adding to them or failing on a leftover folder.
+    """
+    spark = df.sparkSession
     writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
+    writer.save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {_q(table)}")
+    spark.sql(f"CREATE TABLE {_q(table)} USING parquet LOCATION {_lit(location)}")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {_q(table)}")
+    return spark.table(table)
 
 
 def create_text_stage(spark: SparkSession, table: str, columns: Sequence[str], location: str) -> None:
