@@ -145,11 +145,10 @@ def visit_revenue(hits: DataFrame, by: str) -> DataFrame:
     )
 
 
-def revenue_by(hits: DataFrame, by: str) -> DataFrame:
-    """Visits, buying visits and revenue (each visit once) per value of ``by``."""
+def summarise_visits(visits: DataFrame, by: str) -> DataFrame:
+    """Visits, buying visits and revenue per ``by`` from one row per visit (``revenue_micros``)."""
     return (
-        visit_revenue(hits, by)
-        .groupBy(by)
+        visits.groupBy(by)
         .agg(
             F.count(F.lit(1)).alias("visits"),
             F.count("revenue_micros").alias("buying_visits"),
@@ -160,11 +159,19 @@ def revenue_by(hits: DataFrame, by: str) -> DataFrame:
     )
 
 
+def with_conversion(summary: DataFrame) -> DataFrame:
+    """Add ``conversion``: buying visits over visits."""
+    return summary.withColumn("conversion", F.col("buying_visits").cast("double") / F.col("visits").cast("double"))
+
+
+def revenue_by(hits: DataFrame, by: str) -> DataFrame:
+    """Visits, buying visits and revenue (each visit once) per value of ``by``."""
+    return summarise_visits(visit_revenue(hits, by), by)
+
+
 def revenue_by_channel(hits: DataFrame) -> DataFrame:
     """Visits, buying visits, revenue and visit conversion per traffic channel."""
-    return revenue_by(hits, "channelGrouping").withColumn(
-        "conversion", F.col("buying_visits").cast("double") / F.col("visits").cast("double")
-    )
+    return with_conversion(revenue_by(hits, "channelGrouping"))
 
 
 def _revenue_by_sql(by: str, conversion: bool) -> str:
