@@ -56,12 +56,12 @@ def total_by(df: DataFrame, key: Column, measure: Column, key_name: str, out: st
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: Column, value_name: str = "value") -> DataFrame:
-    """Compress rows to ``(keys..., value, n)``: how often each value occurs per group.
+    """Compress rows to ``(keys..., value, __n)``: how often each value occurs per group.
 
     Exact order statistics need only this histogram, whose size is bounded by the
     number of distinct values, not the number of rows.
     """
-    return df.groupBy(*[quoted(k) for k in keys], value.alias(value_name)).agg(F.count(F.lit(1)).alias("n"))
+    return df.groupBy(*[quoted(k) for k in keys], value.alias(value_name)).agg(F.count(F.lit(1)).alias("__n"))
 
 
 def interpolated_percentiles(hist: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float]) -> DataFrame:
@@ -71,9 +71,9 @@ def interpolated_percentiles(hist: DataFrame, keys: Sequence[str], value: str, f
     ascending values, interpolating between neighbours. Spark's ``percentile``
     with a frequency column keeps one entry per distinct value.
     """
-    aggs = [F.sum("n").alias("rows")]
+    aggs = [F.sum("__n").alias("rows")]
     aggs += [
-        F.percentile(F.col(value).cast("double"), F.lit(p), F.col("n")).alias(f"p{i}")
+        F.percentile(F.col(value).cast("double"), F.lit(p), F.col("__n")).alias(f"p{i}")
         for i, p in enumerate(fractions)
     ]
     return hist.groupBy(*[quoted(k) for k in keys]).agg(*aggs)

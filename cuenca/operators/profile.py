@@ -106,9 +106,12 @@ def profile_modes(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     present = F.col("shown").isNotNull()
     best = counted.groupBy("column_name").agg(
         F.min_by("shown", F.when(present, F.struct((-F.col("n")).alias("k"), "num", "txt"))).alias("mode_value"),
-        F.coalesce(F.max(F.when(present, F.col("n"))), F.lit(0)).cast("bigint").alias("mode_count"),
+        F.max(F.when(present, F.col("n"))).alias("mode_count"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(best, "column_name", "left").select(
+        "column_name", "mode_value", F.coalesce("mode_count", F.lit(0)).cast("bigint").alias("mode_count")
     )
-    return best
 
 
 def profile_histogram(df: DataFrame, col: str, low: int, high: int, bins: int) -> DataFrame:
@@ -142,9 +145,9 @@ def profile_domain(df: DataFrame, col: str) -> DataFrame:
 
 def profile_duplicates(df: DataFrame) -> DataFrame:
     """Rows, distinct rows over all columns (NULLs equal) and repeated rows."""
-    distinct = df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    distinct = df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
     return distinct.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
 

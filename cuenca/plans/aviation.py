@@ -395,7 +395,7 @@ def passenger_outliers(flights: DataFrame, flight_class: str = "Regular", fence:
     return (
         hist.join(stats, "aerolinea")
         .groupBy("aerolinea", "rows", "q1", "q3")
-        .agg(F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("outliers"))
+        .agg(F.sum(F.when(outside, F.col("__n")).otherwise(F.lit(0))).cast("bigint").alias("outliers"))
         .select("aerolinea", F.col("rows").cast("bigint").alias("rows"), "q1", "q3", "outliers")
     )
 

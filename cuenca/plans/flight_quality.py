@@ -106,10 +106,10 @@ def flight_duplicate_report(raw: DataFrame, extracts: Sequence[str] = EXPECTED_E
     the file name, which tells in which extracts each movement appears.
     """
     content = [c for c in FLIGHT_MOVES_COLUMNS if c != "archivo"]
-    distinct_rows = raw.groupBy(*content, "archivo").agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = raw.groupBy(*content, "archivo").agg(F.count(F.lit(1)).alias("__copies"))
     first, second = extracts
     per_movement = distinct_rows.groupBy(*content).agg(
-        F.sum("n").alias("rows"),
+        F.sum("__copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.max(F.col("archivo") == first).alias("in_first"),
         F.max(F.col("archivo") == second).alias("in_second"),
@@ -166,12 +166,12 @@ def profile_text_columns(raw: DataFrame, tokens: Sequence[str] = FLIGHT_PLACEHOL
     pairs = raw.select([quoted(c).cast("string").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value"
     )
-    counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("copies"))
     trimmed = F.trim(F.col("value"))
     return counted.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(trimmed == "", F.col("n")).otherwise(0)).cast("bigint").alias("blanks"),
-        F.sum(F.when(trimmed.isin(list(tokens)), F.col("n")).otherwise(0)).cast("bigint").alias("placeholders"),
+        F.sum(F.when(F.col("value").isNull(), F.col("copies")).otherwise(0)).cast("bigint").alias("nulls"),
+        F.sum(F.when(trimmed == "", F.col("copies")).otherwise(0)).cast("bigint").alias("blanks"),
+        F.sum(F.when(trimmed.isin(list(tokens)), F.col("copies")).otherwise(0)).cast("bigint").alias("placeholders"),
         F.count("value").alias("distinct_values"),
     )
 
