@@ -18,10 +18,20 @@ def parse_date_fallback(c: Column, formats: Sequence[tuple[str, int | None]] = D
     A prefix length of ``None`` uses the whole text. Text no pattern accepts, and
     impossible dates such as ``31/02/2021``, give NULL instead of an error, even
     under ANSI mode. A bare cast is never used, so ``'2021'`` stays NULL.
+
+    A pattern is only tried on text that contains its literal separators (a
+    successful parse needs them), which skips the costly failed parses.
     """
     t = F.trim(c)
     attempts = []
     for pattern, prefix in formats:
         source = t if prefix is None else F.substring(t, 1, prefix)
-        attempts.append(F.try_to_date(source, pattern))
+        parsed = F.try_to_date(source, pattern)
+        separators = sorted({ch for ch in pattern if not ch.isalnum() and ch not in "'"})
+        if separators:
+            guard = source.contains(separators[0])
+            for sep in separators[1:]:
+                guard = guard & source.contains(sep)
+            parsed = F.when(guard, parsed)
+        attempts.append(parsed)
     return F.coalesce(*attempts)
