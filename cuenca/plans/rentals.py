@@ -13,8 +13,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cuenca.functions.numbers import lenient_int, read_number, round_half_up_int
 from cuenca.operators.aggregate import bottom_k, share_of_total, top_k
-from cuenca.operators.clean import first_present, quoted, sanitize_headers
-from cuenca.operators.relate import sized_broadcast
+from cuenca.operators.clean import exclude_value_ci, first_present, quoted, sanitize_headers
+from cuenca.operators.relate import canonicalize, sized_broadcast
 
 # Columns and types of the curated rentals table, in order.
 RENTALS_SCHEMA = StructType(
@@ -61,13 +61,11 @@ def curate_rentals(listings: DataFrame, states: DataFrame) -> DataFrame:
     state = listing_state(clean)
     trimmed = clean.select(
         *[F.trim(quoted(c)).alias(c) for c in RENTALS_SCHEMA.fieldNames() if c != "state_name" and c in clean.columns],
-        F.trim(state).alias("state_raw"),
+        F.trim(state).alias("state_name"),
     )
     rated = trimmed.withColumn("rating", round_half_up_int(F.col("rating"))).where(F.col("rating").isNotNull())
-    names = sized_broadcast(lookup_names(states).withColumn("key", F.lower("canonical")))
-    joined = rated.join(names, F.lower(F.col("state_raw")) == F.col("key"), "left")
-    with_state = joined.withColumn("state_name", F.coalesce(F.col("canonical"), F.col("state_raw")))
-    kept = with_state.where(F.col("state_name").isNotNull() & (F.lower(F.col("state_name")) != EXCLUDED_STATE))
+    with_state = canonicalize(rated, lookup_names(states), "state_name", "canonical")
+    kept = exclude_value_ci(with_state.where(F.col("state_name").isNotNull()), "state_name", EXCLUDED_STATE)
     out = []
     for field in RENTALS_SCHEMA.fields:
         c = F.col(field.name)
