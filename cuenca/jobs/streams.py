@@ -2,8 +2,10 @@
 
 Each job streams the table's files, waits until every available file has been
 processed (``availableNow``) and returns the result read back. Progress lives in
-a checkpoint folder keyed by the input location, so running a job again resumes
-from its checkpoint and adds nothing twice.
+a checkpoint folder keyed by the input location and the Spark application, so
+running a job again in the same application resumes from its checkpoint and adds
+nothing twice. Deployments that keep a stream across applications call the
+``cuenca.streaming.pipelines.start_*`` functions with their own fixed folders.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    token = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    owner = f"{data_dir.rstrip('/')}|{spark.sparkContext.applicationId}"
+    token = hashlib.sha1(owner.encode()).hexdigest()[:16]
     return work_path(spark, "streams", job, token, "out"), work_path(spark, "streams", job, token, "checkpoint")
 
 

@@ -75,17 +75,19 @@ def profile_ranges(df: DataFrame, numeric: Sequence[str], text: Sequence[str] =
 
 
 def _unpivot_typed(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, num, txt) rows: integral values in ``num``, everything else as text in ``txt``."""
+    """(column_name, inum, fnum, txt) rows: integral values in ``inum``, fractional in ``fnum``, the rest as text."""
     types = {f.name: f.dataType for f in df.schema.fields}
     structs = []
     for c in cols:
-        numeric = isinstance(types[c], NumericType)
+        kind = types[c]
+        integral = isinstance(kind, IntegralType)
+        fractional = isinstance(kind, NumericType) and not integral
         structs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
-                (quoted(c).cast("decimal(38,18)") if numeric else F.lit(None).cast("decimal(38,18)")).alias("num"),
-                (F.lit(None).cast("string") if numeric else quoted(c).cast("string")).alias("txt"),
-                (quoted(c).cast("string")).alias("shown"),
+                (quoted(c).cast("bigint") if integral else F.lit(None).cast("bigint")).alias("inum"),
+                (quoted(c).cast("double") if fractional else F.lit(None).cast("double")).alias("fnum"),
+                (F.lit(None).cast("string") if integral or fractional else quoted(c).cast("string")).alias("txt"),
             )
         )
     return df.select(_rows(structs)).select("r.*")
@@ -95,17 +97,21 @@ def profile_modes(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     """Per column: the most frequent non-NULL value (as text) and its count.
 
     A tie goes to the smallest value: numbers compared as numbers, text by code
-    point. A column without values gives NULL and 0.
+    point. A column without values gives NULL and 0. Values are counted per
+    (column, value) with map-side combining; the winner per column is a
+    ``min_by`` that is also combined per task, so no task sees all the
+    distinct values of a column.
     """
     cols = list(cols or df.columns)
-    counted = (
-        _unpivot_typed(df, cols)
-        .groupBy("column_name", "num", "txt", "shown")
-        .agg(F.count(F.lit(1)).alias("n"))
+    counted = _unpivot_typed(df, cols).groupBy("column_name", "inum", "fnum", "txt").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    present = F.col("shown").isNotNull()
+    shown = F.coalesce(F.col("txt"), F.col("inum").cast("string"), F.col("fnum").cast("string"))
+    present = shown.isNotNull()
     best = counted.groupBy("column_name").agg(
-        F.min_by("shown", F.when(present, F.struct((-F.col("n")).alias("k"), "num", "txt"))).alias("mode_value"),
+        F.min_by(shown, F.when(present, F.struct((-F.col("n")).alias("k"), "inum", "fnum", "txt"))).alias(
+            "mode_value"
+        ),
         F.max(F.when(present, F.col("n"))).alias("mode_count"),
     )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
