@@ -29,6 +29,18 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def materialized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a derived lookup once (reliable checkpoint), then broadcast it if its size is proven small.
+
+    For lookups aggregated from large data: the checkpoint avoids computing the
+    aggregate twice (once for the size check, once for the join).
+    """
+    from cuenca.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return sized_broadcast(df.checkpoint(), max_rows)
+
+
 def canonicalize(
     df: DataFrame,
     lookup: DataFrame,

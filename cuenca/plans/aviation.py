@@ -19,7 +19,7 @@ from cuenca.functions.numbers import decimal_comma_to_float, digits_to_int
 from cuenca.functions.text import AIRLINE_PLACEHOLDERS, is_placeholder, normalise_code
 from cuenca.operators.aggregate import interpolated_percentiles, share_of_total, top_k, value_histogram
 from cuenca.operators.clean import combine_extracts, exclude_containing, exclude_placeholders, keep_between, quoted
-from cuenca.operators.relate import lookup_roles
+from cuenca.operators.relate import lookup_roles, materialized_broadcast
 
 # Curated flight column <- raw extract header. fecha and pasajeros are typed below.
 FLIGHT_COLUMNS = {
@@ -433,7 +433,9 @@ def load_factor(flights: DataFrame) -> DataFrame:
     The extracts carry no seat counts, so each aircraft type's capacity is
     estimated as the largest passenger count ever reported for it. Only rows
     with a named airline, a known aircraft type and both route ends count.
-    ``seats`` is the sum of estimated capacities of those movements.
+    ``seats`` is the sum of estimated capacities of those movements. The
+    capacity table (one row per aircraft type) is computed once and broadcast
+    after a size check, so a dominant aircraft type causes no skewed join task.
     """
     typed = named_airlines(flights).where(~is_placeholder(F.col("aeronave")))
     capacity = typed.groupBy(normalise_code(F.col("aeronave")).alias("aircraft")).agg(
@@ -447,7 +449,7 @@ def load_factor(flights: DataFrame) -> DataFrame:
         "pasajeros",
     ).where(F.col("salida").isNotNull() & F.col("arribo").isNotNull())
     return (
-        routed.join(capacity, "aircraft")
+        routed.join(materialized_broadcast(capacity), "aircraft")
         .groupBy("aerolinea", "salida", "arribo")
         .agg(
             F.count(F.lit(1)).alias("movements"),

@@ -372,10 +372,16 @@ def visit_features(hits: DataFrame) -> DataFrame:
 
 
 def purchase_propensity(hits: DataFrame) -> DataFrame:
-    """Train on visits with even ``visitId``, return held-out odd visits with buy probability."""
+    """Train on visits with even ``visitId``, return held-out odd visits with buy probability.
+
+    The visit features are checkpointed once (model fitting passes over them
+    several times), so the hits are aggregated a single time.
+    """
     from cuenca.operators.learn import fit_and_score
+    from cuenca.sources.workspace import ensure_checkpoint_dir
 
-    visits = visit_features(hits)
+    ensure_checkpoint_dir(hits.sparkSession)
+    visits = visit_features(hits).checkpoint()
     train = visits.where(F.col("visitId") % 2 == 0)
     held_out = visits.where(F.col("visitId") % 2 != 0)
     scored = fit_and_score(train, held_out, "label", PROPENSITY_CATEGORICAL, PROPENSITY_NUMERIC)

@@ -55,10 +55,17 @@ def read_stage_text(spark: SparkSession, path: str, columns: Sequence[str]) -> D
 def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with Parquet, optionally partitioned into ``col=value`` folders.
 
-    Without ``files`` each task writes its own files; no shuffle is added, so a
-    hot partition value is still written by many tasks in parallel.
+    Unpartitioned, each task writes its own file and no shuffle is added. With
+    ``partition_by`` the rows are first rebalanced on the partition columns
+    (an AQE rebalance: rows of one folder go to few tasks, but a folder holding
+    a large share of the data is split across many), so each folder gets a few
+    well-sized files instead of one small file per task.
     """
-    out = df.repartition(files) if files else df
+    out = df
+    if files:
+        out = out.repartition(files)
+    elif partition_by:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
