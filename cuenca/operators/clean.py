@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -74,8 +75,22 @@ def require(df: DataFrame, col: str) -> DataFrame:
     return df.where(quoted(col).isNotNull())
 
 
+# Longest calendar-day range (in days) tested as a set of days rather than two bounds.
+MAX_DAY_SET = 3660
+
+
 def keep_between(df: DataFrame, col: str, low, high) -> DataFrame:
-    """Keep rows with ``low <= col <= high``; NULL is dropped. Pushes down to Parquet."""
+    """Keep rows with ``low <= col <= high``; NULL is dropped. Pushes down to Parquet.
+
+    For a range of calendar days (up to ten years) the test is ``col IN (each
+    day)``: it references the column once, so a date computed from text is
+    parsed once per row instead of once per bound, and Parquet still receives
+    it (as a min/max range) on stored tables.
+    """
+    if isinstance(low, dt.date) and isinstance(high, dt.date) and not isinstance(low, dt.datetime):
+        span = (high - low).days
+        if 0 <= span <= MAX_DAY_SET:
+            return df.where(quoted(col).isin([low + dt.timedelta(days=i) for i in range(span + 1)]))
     return df.where(quoted(col).between(F.lit(low), F.lit(high)))
 
 

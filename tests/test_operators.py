@@ -44,6 +44,10 @@ def test_keep_between_includes_both_ends(spark):
     days = [dt.date(2021, 12, 1), dt.date(2022, 1, 31), dt.date(2021, 11, 30), dt.date(2022, 2, 1), None]
     df = spark.createDataFrame([(d,) for d in days], "d date")
     assert rows(keep_between(df, "d", dt.date(2021, 12, 1), dt.date(2022, 1, 31))) == [(days[0],), (days[1],)]
+    wide = keep_between(df, "d", dt.date(1990, 1, 1), dt.date(2030, 1, 1))
+    assert rows(wide) == sorted((d,) for d in days if d is not None)
+    numbers = spark.createDataFrame([(v,) for v in (2009, 2010, 2015, 2016, None)], "y int")
+    assert rows(keep_between(numbers, "y", 2010, 2015)) == [(2010,), (2015,)]
 
 
 def test_exclude_placeholders(spark):

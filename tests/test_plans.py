@@ -55,7 +55,8 @@ def test_date_filter_reaches_parquet_on_stored_flights(spark, small_dir, tmp_pat
     reset_namespace(spark, "t_plans", str(tmp_path / "t_plans.db"))
     stored = publish(aj.flights(spark, small_dir), "t_plans.flights", str(tmp_path / "t_plans.db" / "flights"))
     text = plan_text(av.flights_in_period(stored))
-    assert "PushedFilters" in text and "GreaterThanOrEqual(fecha,2021-12-01)" in text
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert pushed and "fecha" in pushed[0] and "2021-12-01" in pushed[0] and "2022-01-31" in pushed[0]
 
 
 def test_month_partitions_are_pruned(spark, small_dir, tmp_path):
