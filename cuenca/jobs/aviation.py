@@ -141,3 +141,13 @@ def audit_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     from cuenca.plans.flight_quality import audit_loaded_files as run
 
     return run(raw_flights(spark, data_dir))
+
+
+def airline_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's movements and share per directed route."""
+    return plan.airline_route_share(flights(spark, data_dir))
+
+
+def airport_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest hours of the day per airport."""
+    return plan.airport_peak_hours(flights(spark, data_dir))

@@ -516,3 +516,87 @@ def airport_hub_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:
 
     ranks = weighted_pagerank(routes, "salida", "arribo", "movements", damping=damping)
     return ranks.select(F.col("node").alias("airport"), "rank")
+
+
+# --------------------------------------------------------------------------- route and hour concentration
+
+
+def airline_route_share(flights: DataFrame) -> DataFrame:
+    """Each named airline's movements on each directed route and its share of the route's named movements.
+
+    Routes use normalised codes as in ``route_traffic``; rows without both ends
+    or without a named airline are left out. The route total is a window over
+    the (already aggregated) route rows, one small group per route.
+    """
+    from pyspark.sql import Window
+
+    routed = with_route(named_airlines(flights)).select(
+        "aerolinea",
+        normalise_code(F.col("salida_raw")).alias("salida"),
+        normalise_code(F.col("arribo_raw")).alias("arribo"),
+        "pasajeros",
+    ).where(F.col("salida").isNotNull() & F.col("arribo").isNotNull())
+    per_airline = routed.groupBy("salida", "arribo", "aerolinea").agg(
+        F.count(F.lit(1)).alias("movements"), F.sum("pasajeros").cast("bigint").alias("pasajeros")
+    )
+    route = Window.partitionBy("salida", "arribo")
+    return per_airline.withColumn(
+        "share", F.col("movements").cast("double") / F.sum("movements").over(route).cast("double")
+    )
+
+
+AIRLINE_ROUTE_SHARE_SQL = with_flights(
+    f"""
+, routed AS (
+  SELECT upper(trim(aerolinea_nombre)) AS aerolinea,
+    upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN aeropuerto ELSE origen_destino END)) AS salida,
+    upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN origen_destino ELSE aeropuerto END)) AS arribo,
+    pasajeros FROM flights WHERE {_NAMED_SQL}),
+ g AS (SELECT salida, arribo, aerolinea, COUNT(*) AS movements, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros
+       FROM routed WHERE salida IS NOT NULL AND arribo IS NOT NULL GROUP BY 1, 2, 3)
+SELECT salida, arribo, aerolinea, movements, pasajeros,
+  CAST(movements AS DOUBLE) / CAST(SUM(movements) OVER (PARTITION BY salida, arribo) AS DOUBLE) AS share
+FROM g"""
+)
+
+
+def hour_of_day(c: Column) -> Column:
+    """Hour of an ``H:mm`` or ``HH:mm`` time text (0-23); NULL for anything else."""
+    t = F.trim(c)
+    hour = F.regexp_extract(t, r"^([0-9]{1,2}):[0-5][0-9]$", 1).try_cast("int")
+    return F.when(hour.between(0, 23), hour)
+
+
+def airport_peak_hours(flights: DataFrame, k: int = 3) -> DataFrame:
+    """Per normalised reporting airport, the ``k`` busiest hours of the day (UTC) by movements.
+
+    Hours rank by movements descending, ties by the earlier hour; rows without a
+    readable time are left out. The ranking window runs per airport over at
+    most 24 pre-aggregated rows.
+    """
+    from pyspark.sql import Window
+
+    hourly = (
+        flights.select(normalise_code(F.col("aeropuerto")).alias("aeropuerto"), hour_of_day(F.col("horautc")).alias("hour"))
+        .where(F.col("aeropuerto").isNotNull() & F.col("hour").isNotNull())
+        .groupBy("aeropuerto", "hour")
+        .agg(F.count(F.lit(1)).alias("movements"))
+    )
+    rank = F.row_number().over(Window.partitionBy("aeropuerto").orderBy(F.col("movements").desc(), F.col("hour")))
+    return hourly.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "aeropuerto", F.col("rank").cast("int").alias("rank"), "hour", "movements"
+    )
+
+
+AIRPORT_PEAK_HOURS_SQL = with_flights(
+    """
+, h AS (SELECT upper(trim(aeropuerto)) AS aeropuerto,
+          CASE WHEN regexp_full_match(trim(horautc), '[0-9]{1,2}:[0-5][0-9]')
+               AND CAST(split_part(trim(horautc), ':', 1) AS INTEGER) BETWEEN 0 AND 23
+               THEN CAST(split_part(trim(horautc), ':', 1) AS INTEGER) END AS hour
+        FROM flights),
+ c AS (SELECT aeropuerto, hour, COUNT(*) AS movements FROM h
+       WHERE aeropuerto IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2),
+ r AS (SELECT *, row_number() OVER (PARTITION BY aeropuerto ORDER BY movements DESC, hour ASC) AS rank FROM c)
+SELECT aeropuerto, CAST(rank AS INTEGER) AS rank, hour, movements FROM r WHERE rank <= 3"""
+)

@@ -43,6 +43,8 @@ CASES = [
     (aj.passenger_outliers, av.PASSENGER_OUTLIERS_SQL),
     (aj.load_factor, av.LOAD_FACTOR_SQL),
     (aj.airport_network_components, av.AIRPORT_NETWORK_COMPONENTS_SQL),
+    (aj.airline_route_share, av.AIRLINE_ROUTE_SHARE_SQL),
+    (aj.airport_peak_hours, av.AIRPORT_PEAK_HOURS_SQL),
     (rj.curate_rentals, rt.CURATED_RENTALS_SQL),
     (rj.register_rentals_external, rt.CURATED_RENTALS_SQL),
     (rj.eco_rentals, rt.ECO_RENTALS_SQL),
