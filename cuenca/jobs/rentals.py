@@ -107,3 +107,8 @@ def daily_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable and valid values per raw numeric column."""
     return plan.rental_quality_report(raw_listings(spark, data_dir))
+
+
+def rental_owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the largest owner's share of rentals."""
+    return plan.rental_owner_concentration(rentals(spark, data_dir))

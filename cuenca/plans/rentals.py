@@ -348,3 +348,41 @@ FROM rental_listings"""
 
 
 RENTAL_QUALITY_REPORT_SQL = _rental_quality_sql()
+
+
+def rental_owner_concentration(rentals: DataFrame) -> DataFrame:
+    """Per state: rentals, distinct owners, and the largest owner with its rentals and share.
+
+    Rows without an owner count towards the state's rentals but not as an owner.
+    The largest owner has most rentals, ties to the smallest id. Counts per
+    (state, owner) are combined map-side, then reduced per state with ``max_by``.
+    """
+    per_owner = rentals.groupBy("state_name", "owner_id").agg(F.count(F.lit(1)).alias("n"))
+    owned = F.col("owner_id").isNotNull()
+    return per_owner.groupBy("state_name").agg(
+        F.sum("n").alias("rentals"),
+        F.count("owner_id").alias("owners"),
+        F.max_by(F.col("owner_id"), F.when(owned, F.struct("n", (-F.col("owner_id")).alias("k")))).alias(
+            "top_owner_id"
+        ),
+        F.max(F.when(owned, F.col("n"))).alias("top_owner_rentals"),
+    ).select(
+        "state_name",
+        F.col("rentals").cast("bigint").alias("rentals"),
+        "owners",
+        "top_owner_id",
+        "top_owner_rentals",
+        (F.col("top_owner_rentals") / F.col("rentals")).cast("double").alias("top_owner_share"),
+    )
+
+
+RENTAL_OWNER_CONCENTRATION_SQL = with_rentals(
+    """, per AS (SELECT state_name, owner_id, COUNT(*) AS n FROM rentals GROUP BY 1, 2),
+ ranked AS (SELECT *, row_number() OVER (PARTITION BY state_name ORDER BY n DESC, owner_id ASC) AS r
+            FROM per WHERE owner_id IS NOT NULL)
+SELECT p.state_name, CAST(SUM(p.n) AS BIGINT) AS rentals, COUNT(p.owner_id) AS owners,
+  MAX(t.owner_id) AS top_owner_id, MAX(t.n) AS top_owner_rentals,
+  CAST(MAX(t.n) AS DOUBLE) / CAST(SUM(p.n) AS DOUBLE) AS top_owner_share
+FROM per p LEFT JOIN (SELECT state_name, owner_id, n FROM ranked WHERE r = 1) t ON p.state_name = t.state_name
+GROUP BY p.state_name"""
+)

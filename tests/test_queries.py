@@ -60,6 +60,7 @@ CASES = [
     (rj.top_owners, rt.TOP_OWNERS_SQL),
     (rj.daily_rate_by_state, rt.DAILY_RATE_BY_STATE_SQL),
     (rj.rental_quality_report, rt.RENTAL_QUALITY_REPORT_SQL),
+    (rj.rental_owner_concentration, rt.RENTAL_OWNER_CONCENTRATION_SQL),
     (ej.snapshot_hits_day, ec.SNAPSHOT_HITS_DAY_SQL),
     (ej.curate_revenue, ec.CURATE_REVENUE_SQL),
     (ej.top_channel, ec.TOP_CHANNEL_SQL),
