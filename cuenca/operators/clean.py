@@ -103,13 +103,17 @@ def exclude_placeholders(df: DataFrame, col: str, tokens: Sequence[str] = AIRLIN
 def conform_schema(df: DataFrame, schema: StructType, int_reader: Callable[[Column], Column]) -> DataFrame:
     """Cast and order columns to ``schema`` in one projection.
 
-    Integer columns are read with ``int_reader`` (text rules of the caller's
-    choice); other columns use ``try_cast``, so a bad value is NULL, not an error.
+    Columns already of the target type pass through; other integer columns are
+    read with ``int_reader`` (text rules of the caller's choice); the rest use
+    ``try_cast``, so a bad value is NULL, not an error.
     """
+    current = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for field in schema.fields:
         c = quoted(field.name)
-        if isinstance(field.dataType, IntegerType):
+        if current.get(field.name) == field.dataType:
+            out.append(c.alias(field.name))
+        elif isinstance(field.dataType, IntegerType):
             out.append(int_reader(c).alias(field.name))
         else:
             out.append(c.try_cast(field.dataType).alias(field.name))

@@ -17,8 +17,22 @@ from cuenca.functions.codes import orient_route
 from cuenca.functions.dates import parse_date_fallback
 from cuenca.functions.numbers import decimal_comma_to_float, digits_to_int
 from cuenca.functions.text import AIRLINE_PLACEHOLDERS, is_placeholder, normalise_code
-from cuenca.operators.aggregate import interpolated_percentiles, share_of_total, top_k, value_histogram
-from cuenca.operators.clean import combine_extracts, exclude_containing, exclude_placeholders, keep_between, quoted
+from cuenca.operators.aggregate import (
+    count_by,
+    interpolated_percentiles,
+    share_of_total,
+    top_k,
+    total_by,
+    value_histogram,
+)
+from cuenca.operators.clean import (
+    combine_extracts,
+    exclude_containing,
+    exclude_placeholders,
+    keep_between,
+    project_rename,
+    trim_columns,
+)
 from cuenca.operators.relate import lookup_roles, materialized_broadcast
 
 # Curated flight column <- raw extract header. fecha and pasajeros are typed below.
@@ -86,16 +100,12 @@ def curate_flights(*extracts: DataFrame) -> DataFrame:
     """
     raw = combine_extracts(*extracts)
     domestic = exclude_containing(raw, "clasificacion_vuelo", INTERNATIONAL_MARK)
-    out = []
-    for name, src in FLIGHT_COLUMNS.items():
-        c = quoted(src)
-        if name == "fecha":
-            out.append(parse_date_fallback(c).alias(name))
-        elif name == "pasajeros":
-            out.append(digits_to_int(c).alias(name))
-        else:
-            out.append(F.trim(c).alias(name))
-    return domestic.select(out)
+    renamed = project_rename(domestic, FLIGHT_COLUMNS)
+    text = [c for c in FLIGHT_COLUMNS if c not in ("fecha", "pasajeros")]
+    typed = renamed.withColumns(
+        {"fecha": parse_date_fallback(F.col("fecha")), "pasajeros": digits_to_int(F.col("pasajeros"))}
+    )
+    return trim_columns(typed, text)
 
 
 CURATED_FLIGHTS_SQL = """
@@ -118,11 +128,10 @@ WHERE NOT contains(lower(clasificacion_vuelo), 'intern')
 
 def curate_airports(registry: DataFrame) -> DataFrame:
     """The 21-column airports table: trimmed text, decimal-comma floats, name copied to ``aeropuerto``."""
-    out = []
-    for name, src in AIRPORT_COLUMNS.items():
-        c = quoted(src)
-        out.append((decimal_comma_to_float(c) if name in AIRPORT_FLOAT_COLUMNS else F.trim(c)).alias(name))
-    return registry.select(out)
+    renamed = project_rename(registry, AIRPORT_COLUMNS)
+    text = [c for c in AIRPORT_COLUMNS if c not in AIRPORT_FLOAT_COLUMNS]
+    typed = renamed.withColumns({c: decimal_comma_to_float(F.col(c)) for c in AIRPORT_FLOAT_COLUMNS})
+    return trim_columns(typed, text)
 
 
 CURATED_AIRPORTS_SQL = """
@@ -261,8 +270,8 @@ FLIGHT_ROUTES_WITH_CITIES_SQL = _routes_sql(True)
 
 def top_airlines(flights: DataFrame, start=PERIOD_ALL[0], end=PERIOD_ALL[1], k: int = 10) -> DataFrame:
     """The ``k`` named airlines with most passengers in a period, names folded to upper case."""
-    named = named_airlines(keep_between(flights, "fecha", start, end))
-    totals = named.groupBy("aerolinea").agg(F.sum("pasajeros").cast("bigint").alias("total_pasajeros"))
+    named = exclude_placeholders(keep_between(flights, "fecha", start, end), "aerolinea_nombre")
+    totals = total_by(named, airline_key(F.col("aerolinea_nombre")), F.col("pasajeros"), "aerolinea", "total_pasajeros")
     return top_k(totals, "total_pasajeros", k, ties=["aerolinea"])
 
 
@@ -310,8 +319,7 @@ FROM flights GROUP BY 1, 2"""
 
 def airport_concentration(flights: DataFrame) -> DataFrame:
     """Movements per reporting airport (as curated) and its share of all curated movements."""
-    counts = flights.groupBy("aeropuerto").agg(F.count(F.lit(1)).alias("flights"))
-    return share_of_total(counts, "flights")
+    return share_of_total(count_by(flights, "aeropuerto", out="flights"), "flights")
 
 
 AIRPORT_CONCENTRATION_SQL = with_flights(

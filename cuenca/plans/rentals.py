@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cuenca.functions.numbers import lenient_int, read_number, round_half_up_int
-from cuenca.operators.aggregate import bottom_k, share_of_total, top_k
-from cuenca.operators.clean import exclude_value_ci, first_present, quoted, sanitize_headers
+from cuenca.operators.aggregate import bottom_k, count_by, share_of_total, top_k
+from cuenca.operators.clean import conform_schema, exclude_value_ci, first_present, quoted, require, sanitize_headers
 from cuenca.operators.relate import canonicalize, sized_broadcast
 
 # Columns and types of the curated rentals table, in order.
@@ -63,18 +63,10 @@ def curate_rentals(listings: DataFrame, states: DataFrame) -> DataFrame:
         *[F.trim(quoted(c)).alias(c) for c in RENTALS_SCHEMA.fieldNames() if c != "state_name" and c in clean.columns],
         F.trim(state).alias("state_name"),
     )
-    rated = trimmed.withColumn("rating", round_half_up_int(F.col("rating"))).where(F.col("rating").isNotNull())
+    rated = require(trimmed.withColumn("rating", round_half_up_int(F.col("rating"))), "rating")
     with_state = canonicalize(rated, lookup_names(states), "state_name", "canonical")
-    kept = exclude_value_ci(with_state.where(F.col("state_name").isNotNull()), "state_name", EXCLUDED_STATE)
-    out = []
-    for field in RENTALS_SCHEMA.fields:
-        c = F.col(field.name)
-        if field.name == "fuel_type":
-            c = F.lower(c)
-        elif field.name in LENIENT_INT_COLUMNS:
-            c = lenient_int(c)
-        out.append(c.alias(field.name))
-    return kept.select(out)
+    kept = exclude_value_ci(require(with_state, "state_name"), "state_name", EXCLUDED_STATE)
+    return conform_schema(kept.withColumn("fuel_type", F.lower("fuel_type")), RENTALS_SCHEMA, lenient_int)
 
 
 _LENIENT_SQL = r"""CASE WHEN regexp_full_match({c}, '[+-]?\.[0-9]*') THEN 0
@@ -136,8 +128,7 @@ ECO_RENTALS_SQL = with_rentals(
 
 def fewest_rentals_states(rentals: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` states with fewest rentals among states with any; ties by name."""
-    counts = rentals.groupBy("state_name").agg(F.count(F.lit(1)).alias("rentals"))
-    return bottom_k(counts, "rentals", k, ties=["state_name"])
+    return bottom_k(count_by(rentals, "state_name", out="rentals"), "rentals", k, ties=["state_name"])
 
 
 FEWEST_RENTALS_STATES_SQL = with_rentals(
@@ -148,8 +139,7 @@ ORDER BY rentals ASC, state_name ASC NULLS LAST LIMIT 5"""
 
 def top_models(rentals: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most rented (make, model) pairs; ties by make then model, NULLs last."""
-    counts = rentals.groupBy("make", "model").agg(F.count(F.lit(1)).alias("rentals"))
-    return top_k(counts, "rentals", k, ties=["make", "model"])
+    return top_k(count_by(rentals, "make", "model", out="rentals"), "rentals", k, ties=["make", "model"])
 
 
 TOP_MODELS_SQL = with_rentals(

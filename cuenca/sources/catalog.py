@@ -6,7 +6,6 @@ single clean run.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +75,3 @@ def register_external(spark: SparkSession, table: str, schema: StructType, locat
     spark.sql(f"CREATE TABLE {_q(table)} ({cols}) USING parquet LOCATION {_lit(location)}")
     return spark.table(table)
 
-
-def namespace_location(base: str, namespace: str) -> str:
-    """Folder of a namespace below a base folder."""
-    return posixpath.join(base, f"{namespace}.db")
