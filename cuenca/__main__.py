@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job")
     run.add_argument("job")
     run.add_argument("data_dir")
-    run.add_argument("--out", help="write the result as Parquet to this folder (replaced)")
+    run.add_argument("--out", help="write the result as Parquet to this new folder (must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", default=None, help="Spark master; omit to use the cluster's")
     args = parser.parse_args(argv)
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else build_session()
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuenca.operators import profile
 from cuenca.plans import ecommerce as plan
-from cuenca.sources.catalog import publish, reset_namespace
+from cuenca.sources.catalog import drop_entry, publish, reset_namespace
 from cuenca.sources.tables import WEB_HITS_COLUMNS, read_table
-from cuenca.sources.workspace import work_path
+from cuenca.sources.workspace import fresh_path, work_path
 
 
 def hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,15 +25,15 @@ def snapshot_hits_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hits of 2017-08-01 as table ``ecommerce.hits_20170801``, replacing it."""
     ns = _namespace(spark)
     table = f"hits_{plan.SNAPSHOT_DAY}"
-    location = work_path(spark, "warehouse", "ecommerce.db", table)
+    location = fresh_path(spark, "warehouse", "ecommerce.db", table)
     return publish(plan.snapshot_day(hits(spark, data_dir)), f"{ns}.{table}", location)
 
 
 def curate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the revenue reporting table ``ecommerce.revenue_reporting``, dropping the old one."""
     ns = _namespace(spark)
-    spark.sql(f"DROP TABLE IF EXISTS {ns}.revenue_reporting")
-    location = work_path(spark, "warehouse", "ecommerce.db", "revenue_reporting")
+    drop_entry(spark, f"{ns}.revenue_reporting")
+    location = fresh_path(spark, "warehouse", "ecommerce.db", "revenue_reporting")
     return publish(plan.curate_revenue(hits(spark, data_dir)), f"{ns}.revenue_reporting", location)
 
 

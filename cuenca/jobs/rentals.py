@@ -8,7 +8,7 @@ from cuenca.plans import rentals as plan
 from cuenca.sources.catalog import register_external, reset_namespace
 from cuenca.sources.files import write_parquet
 from cuenca.sources.tables import read_table
-from cuenca.sources.workspace import work_path
+from cuenca.sources.workspace import fresh_path, work_path
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,22 +26,22 @@ def rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.curate_rentals(raw_listings(spark, data_dir), raw_states(spark, data_dir))
 
 
-def _write_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = work_path(spark, "rentals")
+def _write_and_register(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    path = fresh_path(spark, "rentals")
     write_parquet(rentals(spark, data_dir), path)
     reset_namespace(spark, "car_rental", work_path(spark, "warehouse", "car_rental.db"))
-    return register_external(spark, "car_rental.rentals", plan.RENTALS_SCHEMA, path)
+    return register_external(spark, "car_rental.rentals", plan.RENTALS_SCHEMA, path), path
 
 
 def curate_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write curated rentals as a Parquet folder (replacing it) and expose it as ``car_rental.rentals``."""
-    return _write_and_register(spark, data_dir)
+    """Write curated rentals as a new Parquet folder and point the external table ``car_rental.rentals`` at it."""
+    return _write_and_register(spark, data_dir)[0]
 
 
 def register_rentals_external(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the rentals folder as an external table twice; rows read through the table."""
-    _write_and_register(spark, data_dir)
-    return register_external(spark, "car_rental.rentals", plan.RENTALS_SCHEMA, work_path(spark, "rentals"))
+    _, path = _write_and_register(spark, data_dir)
+    return register_external(spark, "car_rental.rentals", plan.RENTALS_SCHEMA, path)
 
 
 def eco_rentals(spark: SparkSession, data_dir: str) -> DataFrame:

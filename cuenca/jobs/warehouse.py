@@ -1,7 +1,8 @@
 """Jobs that write tables and folders, each returning what it wrote, read back.
 
-Outputs go below the session's shared work folder, one stable folder per job,
-so a rerun replaces the previous output instead of adding to it.
+Outputs go below the session's shared work folder, into a new folder per run;
+tables are re-declared over the new run's files, so a rerun replaces what the
+table shows instead of adding to it, and no earlier file is deleted.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from cuenca.jobs.aviation import raw_airports, raw_flights
 from cuenca.plans import aviation as av
 from cuenca.plans import flight_quality as fq
 from cuenca.plans import warehouse as wh
-from cuenca.sources.catalog import create_text_stage, publish, reload_stage, reset_namespace
+from cuenca.sources.catalog import create_text_stage, drop_entry, publish, reload_stage, reset_namespace
 from cuenca.sources.files import write_parquet
 from cuenca.sources.tables import read_table
-from cuenca.sources.workspace import work_path
+from cuenca.sources.workspace import fresh_path, work_path
 
 
 def _namespace(spark: SparkSession, name: str) -> str:
@@ -27,7 +28,7 @@ def _namespace(spark: SparkSession, name: str) -> str:
 
 
 def _table_dir(spark: SparkSession, namespace: str, table: str) -> str:
-    return work_path(spark, "warehouse", f"{namespace}.db", table)
+    return fresh_path(spark, "warehouse", f"{namespace}.db", table)
 
 
 def curate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +70,23 @@ def stage_flights_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned movements as headerless ';' text behind a stage table; return the stage."""
     ns = _namespace(spark, "aviation")
     table = f"{ns}.stage_flights"
-    create_text_stage(spark, table, list(av.FLIGHT_COLUMNS), work_path(spark, "stage", "flights"))
-    reload_stage(wh.stage_flight_rows(raw_flights(spark, data_dir)), table)
-    return spark.table(table)
+    location = fresh_path(spark, "stage", "flights")
+    create_text_stage(spark, table, list(av.FLIGHT_COLUMNS), location)
+    return reload_stage(wh.stage_flight_rows(raw_flights(spark, data_dir)), table, location)
 
 
 def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the four aviation and rental sources unchanged as raw tables; rows per source."""
     names = ("flight_moves", "airport_registry", "rental_listings", "state_lookup")
     sources = {n: read_table(spark, data_dir, n) for n in names}
-    return wh.land_raw_sources(spark, sources, "raw", work_path(spark, "warehouse", "raw.db"))
+    return wh.land_raw_sources(
+        spark, sources, "raw", work_path(spark, "warehouse", "raw.db"), fresh_path(spark, "warehouse", "raw.db", "landed")
+    )
 
 
 def partitioned_flights_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write curated flights partitioned by year and month of the date; read the folder back."""
-    path = work_path(spark, "flights_by_month")
+    path = fresh_path(spark, "flights_by_month")
     curated = av.curate_flights(raw_flights(spark, data_dir))
     dated = curated.withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
     write_parquet(dated, path, partition_by=["year", "month"])
@@ -97,7 +100,7 @@ def quarantine_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``aviation.flights_quarantine`` are declared over the two folders.
     """
     ns = _namespace(spark, "aviation")
-    path = work_path(spark, "flight_checks")
+    path = fresh_path(spark, "flight_checks")
     checked = fq.with_quarantine_reason(raw_flights(spark, data_dir))
     outcome = F.when(F.col("reason").isNull(), "loadable").otherwise("quarantine")
     write_parquet(checked.withColumn("outcome", outcome), path, partition_by=["outcome"])
@@ -106,7 +109,7 @@ def quarantine_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         ("flights_loadable", "outcome=loadable", ""),
         ("flights_quarantine", "outcome=quarantine", ", `reason` STRING"),
     ):
-        spark.sql(f"DROP TABLE IF EXISTS {ns}.{table}")
+        drop_entry(spark, f"{ns}.{table}")
         spark.sql(
             f"CREATE TABLE {ns}.{table} ({raw_cols}{extra}) USING parquet LOCATION '{posixpath.join(path, folder)}'"
         )

@@ -1,14 +1,18 @@
 """The aviation load as a sequence of replaceable steps.
 
-``reset -> land -> stage -> publish_flights -> publish_airports``. Every step
-replaces what it writes (never appends), so the load can stop after any step and
-simply be run again from the start; the tables at the end equal those of one
-clean run. All paths live below one base folder handed in by the caller.
+``reset -> land -> stage -> publish_flights -> publish_airports``. Each run
+writes into its own new folder below the base folder handed in by the caller,
+and every table is re-declared over that run's files, so the load can stop after
+any step and simply be run again from the start: leftovers of a stopped run are
+never read, nothing is appended, and the tables at the end equal those of one
+clean run. No file is deleted.
 """
 
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -109,8 +113,9 @@ def run_aviation_load(
     """
     if stop_after is not None and stop_after not in LOAD_STEPS:
         raise ValueError(f"unknown step {stop_after}; steps are {LOAD_STEPS}")
-    raw_dir = posixpath.join(base, "raw")
-    stage_dir = posixpath.join(base, "stage")
+    run_dir = posixpath.join(base, f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:10]}")
+    raw_dir = posixpath.join(run_dir, "raw")
+    stage_dir = posixpath.join(run_dir, "stage")
 
     def done(step: str) -> None:
         if stop_after == step:
@@ -131,11 +136,11 @@ def run_aviation_load(
     stage_airports = f"{namespace}.stage_airports"
     create_text_stage(spark, stage_flights, list(FLIGHT_COLUMNS), posixpath.join(stage_dir, "flights"))
     create_text_stage(spark, stage_airports, list(AIRPORT_COLUMNS), posixpath.join(stage_dir, "airports"))
-    reload_stage(stage_flight_rows(*extracts), stage_flights)
-    reload_stage(stage_airport_rows(registry), stage_airports)
+    reload_stage(stage_flight_rows(*extracts), stage_flights, posixpath.join(stage_dir, "flights"))
+    reload_stage(stage_airport_rows(registry), stage_airports, posixpath.join(stage_dir, "airports"))
     done("stage")
 
-    tables_dir = posixpath.join(base, f"{namespace}.db")
+    tables_dir = posixpath.join(run_dir, "tables")
     publish(type_staged_flights(spark.table(stage_flights)), f"{namespace}.flights", posixpath.join(tables_dir, "flights"))
     done("publish_flights")
     publish(
@@ -157,13 +162,18 @@ def published_counts(spark: SparkSession, namespace: str = "aviation") -> DataFr
     return counts[0].unionByName(counts[1])
 
 
-def land_raw_sources(spark: SparkSession, sources: dict[str, DataFrame], namespace: str, location: str) -> DataFrame:
-    """Land each source unchanged (every column as text) as a raw table; rows landed per source."""
+def land_raw_sources(
+    spark: SparkSession, sources: dict[str, DataFrame], namespace: str, location: str, run_dir: str
+) -> DataFrame:
+    """Land each source unchanged (every column as text) as a raw table; rows landed per source.
+
+    ``location`` is the namespace folder; the landed files go to the new folder ``run_dir``.
+    """
     reset_namespace(spark, namespace, location, list(sources))
     counts = []
     for name, df in sources.items():
         table = f"{namespace}.{name}"
-        publish(df.select([quoted(c).cast("string").alias(c) for c in df.columns]), table, posixpath.join(location, name))
+        publish(df.select([quoted(c).cast("string").alias(c) for c in df.columns]), table, posixpath.join(run_dir, name))
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("source"), "rows")
         )

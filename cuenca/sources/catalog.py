@@ -1,7 +1,10 @@
 """Namespaces and tables in the session catalog.
 
-Every write replaces, never appends: a rerun of a job leaves the same tables as a
-single clean run.
+Tables are declared over folders (external tables). Publishing writes a new
+folder and re-declares the table over it, so a rerun replaces what the table
+shows and never appends, and no file is ever deleted: dropping an external
+table only removes its catalog entry. Managed tables, whose drop would delete
+files, are refused.
 """
 
 from __future__ import annotations
@@ -22,26 +25,35 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def drop_entry(spark: SparkSession, table: str) -> None:
+    """Remove a table's catalog entry, keeping its files; refuse managed tables."""
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType.upper() == "MANAGED":
+        raise ValueError(f"{table} is a managed table; dropping it would delete its files")
+    spark.sql(f"DROP TABLE IF EXISTS {_q(table)}")
+
+
 def reset_namespace(spark: SparkSession, namespace: str, location: str, tables: Sequence[str] = ()) -> None:
     """Create ``namespace`` at ``location`` if missing, then drop ``tables`` so a run starts clean."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(namespace)} LOCATION {_lit(location)}")
     for table in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {_q(namespace + '.' + table)}")
+        drop_entry(spark, f"{namespace}.{table}")
 
 
 def publish(df: DataFrame, table: str, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace ``table`` with the rows of ``df`` as Parquet at ``location``; return the table.
+    """Write ``df`` as Parquet to the new folder ``location`` and make ``table`` show it; return the table.
 
-    The files are overwritten first and the table is then declared over them, so
-    a rerun from any session (whatever its catalog remembers) replaces the rows
-    instead of adding to them or failing on a leftover folder.
+    ``location`` must not exist yet. The table is re-declared over it only after
+    the write succeeded, so readers see the previous rows or the new ones, never a
+    half-written table, and a rerun from any session replaces instead of appending.
     """
     spark = df.sparkSession
-    writer = df.write.format("parquet").mode("overwrite")
+    writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {_q(table)}")
+    drop_entry(spark, table)
     spark.sql(f"CREATE TABLE {_q(table)} USING parquet LOCATION {_lit(location)}")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {_q(table)}")
@@ -55,13 +67,20 @@ def create_text_stage(spark: SparkSession, table: str, columns: Sequence[str], l
     """
     cols = ", ".join(f"{_q(c)} STRING" for c in columns)
     opts = ", ".join(f"{_lit(k)} {_lit(v)}" for k, v in {**STAGE_TEXT, "multiLine": "true"}.items())
-    spark.sql(f"DROP TABLE IF EXISTS {_q(table)}")
+    drop_entry(spark, table)
     spark.sql(f"CREATE TABLE {_q(table)} ({cols}) USING csv OPTIONS ({opts}) LOCATION {_lit(location)}")
 
 
-def reload_stage(df: DataFrame, table: str) -> None:
-    """Empty the stage table and load ``df`` into it, binding columns by position."""
-    df.write.insertInto(table, overwrite=True)
+def reload_stage(df: DataFrame, table: str, location: str) -> DataFrame:
+    """Empty the stage table and load ``df`` into it, binding columns by position.
+
+    The stage is re-declared over the new, empty folder ``location`` and the
+    rows are inserted there, so a reload never appends to an earlier load.
+    """
+    spark = df.sparkSession
+    create_text_stage(spark, table, spark.table(table).columns if spark.catalog.tableExists(table) else df.columns, location)
+    df.write.insertInto(table)
+    return spark.table(table)
 
 
 def register_external(spark: SparkSession, table: str, schema: StructType, location: str) -> DataFrame:
@@ -71,7 +90,7 @@ def register_external(spark: SparkSession, table: str, schema: StructType, locat
     the folder in place.
     """
     cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {_q(table)}")
+    drop_entry(spark, table)
     spark.sql(f"CREATE TABLE {_q(table)} ({cols}) USING parquet LOCATION {_lit(location)}")
     return spark.table(table)
 

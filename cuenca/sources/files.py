@@ -1,8 +1,9 @@
 """Delimited-text and Parquet files.
 
-Readers keep every value as text (no schema inference pass, splittable input);
-writers always replace their target folder and write in parallel. A single
-output file is opt-in through ``files=1``.
+Readers keep every value as text (no schema inference pass, splittable input).
+Writers create a new folder (they fail if it exists, so nothing is ever
+overwritten) and write in parallel; a single output file is opt-in through
+``files=1``.
 """
 
 from __future__ import annotations
@@ -42,9 +43,9 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], options: dict | No
 
 
 def write_csv(df: DataFrame, path: str, options: dict | None = None, files: int | None = None) -> None:
-    """Replace ``path`` with headerless delimited text (``STAGE_TEXT`` by default)."""
+    """Write headerless delimited text (``STAGE_TEXT`` by default) to the new folder ``path``."""
     out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").options(**(options or STAGE_TEXT)).csv(path)
+    out.write.mode("errorifexists").options(**(options or STAGE_TEXT)).csv(path)
 
 
 def read_stage_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def read_stage_text(spark: SparkSession, path: str, columns: Sequence[str]) -> D
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``path`` with Parquet, optionally partitioned into ``col=value`` folders.
+    """Write Parquet to the new folder ``path``, optionally partitioned into ``col=value`` folders.
 
     Unpartitioned, each task writes its own file and no shuffle is added. With
     ``partition_by`` the rows are first rebalanced on the partition columns
@@ -66,7 +67,7 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_
         out = out.repartition(files)
     elif partition_by:
         out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), "cuenca", *parts)
 
 
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder below the shared work folder, unique to this call.
+
+    Jobs write each run into a fresh folder and then point their table at it, so
+    a rerun replaces what readers see without deleting earlier files.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return work_path(spark, *parts, f"run-{stamp}-{uuid.uuid4().hex[:10]}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     shared_dir(spark)

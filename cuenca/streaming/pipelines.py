@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,15 +29,34 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _batch_committed(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` already holds the committed rows of a micro-batch.
+
+    Spark's file committer publishes a write's files only when the whole write
+    succeeds, so a folder with readable rows is complete; a failed attempt leaves
+    only hidden temporary files, which readers ignore.
+    """
+    try:
+        return spark.read.parquet(folder).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def _write_batch_folder(out: str, transform=None):
-    """A ``foreachBatch`` writer that replaces ``out/batch_id=<id>``, so a retried batch is not doubled.
+    """A ``foreachBatch`` writer into ``out/batch_id=<id>``, idempotent per batch.
 
-    ``transform`` is applied to each micro-batch as an ordinary batch DataFrame.
+    A micro-batch replayed after a restart has the same id and rows; if its
+    folder is already committed the replay writes nothing, so no batch is
+    counted twice and nothing is overwritten. ``transform`` is applied to each
+    micro-batch as an ordinary batch DataFrame.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        folder = posixpath.join(out, f"{BATCH_COLUMN}={batch_id}")
+        if _batch_committed(batch.sparkSession, folder):
+            return
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(posixpath.join(out, f"{BATCH_COLUMN}={batch_id}"))
+        rows.write.mode("append").parquet(folder)
 
     return write
 

@@ -34,24 +34,35 @@ def test_stage_text_round_trip(spark, tmp_path):
 
 def test_stage_table_reload_replaces(spark, tmp_path):
     reset_namespace(spark, "t_stage", str(tmp_path / "t_stage.db"))
-    create_text_stage(spark, "t_stage.rows", ["a", "b"], str(tmp_path / "stage_rows"))
+    create_text_stage(spark, "t_stage.rows", ["a", "b"], str(tmp_path / "stage_0"))
     first = spark.createDataFrame([("1", None), ("2", "")], "a string, b string")
-    reload_stage(first, "t_stage.rows")
-    reload_stage(first, "t_stage.rows")
+    reload_stage(first, "t_stage.rows", str(tmp_path / "stage_1"))
+    reload_stage(first, "t_stage.rows", str(tmp_path / "stage_2"))
     assert sorted(tuple(r) for r in spark.table("t_stage.rows").collect()) == [("1", None), ("2", "")]
 
 
-def test_publish_replaces_and_external_drop_keeps_files(spark, tmp_path):
+def test_publish_replaces_without_deleting_and_external_drop_keeps_files(spark, tmp_path):
     reset_namespace(spark, "t_pub", str(tmp_path / "t_pub.db"))
     df = spark.range(5).withColumn("v", F.col("id") * 2)
-    location = str(tmp_path / "t_pub.db" / "numbers")
-    publish(df, "t_pub.numbers", location)
-    assert publish(df, "t_pub.numbers", location).count() == 5
-    ext = register_external(spark, "t_pub.ext", df.schema, location)
+    first, second = str(tmp_path / "numbers_1"), str(tmp_path / "numbers_2")
+    publish(df, "t_pub.numbers", first)
+    assert publish(df.where("id < 3"), "t_pub.numbers", second).count() == 3
+    assert spark.read.parquet(first).count() == 5
+    with pytest.raises(Exception):
+        publish(df, "t_pub.numbers", second)
+    ext = register_external(spark, "t_pub.ext", df.schema, first)
     assert ext.count() == 5
     spark.sql("DROP TABLE t_pub.ext")
-    assert any(name.endswith(".parquet") for name in os.listdir(location))
-    assert spark.read.parquet(location).count() == 5
+    assert any(name.endswith(".parquet") for name in os.listdir(first))
+    assert spark.read.parquet(first).count() == 5
+
+
+def test_managed_tables_are_never_dropped(spark, tmp_path):
+    reset_namespace(spark, "t_managed", str(tmp_path / "t_managed.db"))
+    spark.range(3).write.saveAsTable("t_managed.kept")
+    with pytest.raises(ValueError):
+        publish(spark.range(1), "t_managed.kept", str(tmp_path / "other"))
+    assert spark.table("t_managed.kept").count() == 3
 
 
 def test_load_resumes_after_any_stop(spark, small_dir, tmp_path):
