@@ -32,9 +32,10 @@ def _table_dir(spark: SparkSession, namespace: str, table: str) -> str:
 
 
 def curate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the curated flights as table ``aviation.flights`` and return it."""
+    """Read each flight extract, combine them by column name, curate, and publish ``aviation.flights``."""
     ns = _namespace(spark, "aviation")
-    return publish(av.curate_flights(raw_flights(spark, data_dir)), f"{ns}.flights", _table_dir(spark, ns, "flights"))
+    extracts = av.split_extracts(raw_flights(spark, data_dir))
+    return publish(av.curate_flights(*extracts), f"{ns}.flights", _table_dir(spark, ns, "flights"))
 
 
 def curate_airports(spark: SparkSession, data_dir: str) -> DataFrame:

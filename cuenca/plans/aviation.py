@@ -108,6 +108,20 @@ def curate_flights(*extracts: DataFrame) -> DataFrame:
     return trim_columns(typed, text)
 
 
+def split_extracts(raw: DataFrame, expected=EXPECTED_EXTRACTS, column: str = "archivo") -> list[DataFrame]:
+    """The movements of each expected extract file, plus one frame for rows of any other file.
+
+    Each frame is a filtered read of the same source; the filter on the file
+    name reaches the Parquet reader, so when extracts are stored as separate
+    files every read touches only its own files. Together the frames hold every
+    input row exactly once.
+    """
+    name = F.col(column)
+    frames = [raw.where(name == e) for e in expected]
+    frames.append(raw.where(~name.isin(list(expected)) | name.isNull()))
+    return frames
+
+
 CURATED_FLIGHTS_SQL = """
 SELECT
   COALESCE(CAST(TRY_STRPTIME(trim(fecha), '%d/%m/%Y') AS DATE),

@@ -183,3 +183,15 @@ def test_weighted_pagerank_against_linear_solve(spark):
     for node in nodes:
         assert got[node] == pytest.approx(exact[ix[node]], abs=1e-10)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_split_extracts_keeps_every_row_once(spark):
+    from cuenca.plans.aviation import split_extracts
+
+    df = spark.createDataFrame(
+        [("informe_2021.csv", 1), ("informe_202206.csv", 2), ("informe_2021.csv", 1), ("otro.csv", 3), (None, 4)],
+        "archivo string, v int",
+    )
+    parts = split_extracts(df)
+    assert [p.count() for p in parts] == [2, 1, 2]
+    assert rows(combine_extracts(*parts)) == rows(df)
