@@ -194,4 +194,5 @@ def test_split_extracts_keeps_every_row_once(spark):
     )
     parts = split_extracts(df)
     assert [p.count() for p in parts] == [2, 1, 2]
-    assert rows(combine_extracts(*parts)) == rows(df)
+    combined = sorted(combine_extracts(*parts).collect(), key=str)
+    assert combined == sorted(df.collect(), key=str)
