@@ -22,7 +22,7 @@ def _namespace(spark: SparkSession) -> str:
 
 
 def snapshot_hits_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the hits of 2017-08-01 as table ``ecommerce.hits_20170801``, replacing it."""
+    """Store the hits of 2017-08-01 as table ``ecommerce.hits_20170801``, replacing what it shows."""
     ns = _namespace(spark)
     table = f"hits_{plan.SNAPSHOT_DAY}"
     location = fresh_path(spark, "warehouse", "ecommerce.db", table)
@@ -30,7 +30,7 @@ def snapshot_hits_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the revenue reporting table ``ecommerce.revenue_reporting``, dropping the old one."""
+    """Publish the revenue reporting table ``ecommerce.revenue_reporting``, re-declaring it over the new run."""
     ns = _namespace(spark)
     drop_entry(spark, f"{ns}.revenue_reporting")
     location = fresh_path(spark, "warehouse", "ecommerce.db", "revenue_reporting")
