@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cuenca.plans import aviation as plan
+from cuenca.plans import flight_quality as quality
 from cuenca.sources.tables import AIRPORT_REGISTRY_COLUMNS, FLIGHT_MOVES_COLUMNS, read_table
 
 
@@ -110,37 +111,27 @@ def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_flight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the raw movements breaking each quality rule."""
-    from cuenca.plans.flight_quality import validate_flight_rules as run
-
-    return run(raw_flights(spark, data_dir), raw_airports(spark, data_dir))
+    return quality.validate_flight_rules(raw_flights(spark, data_dir), raw_airports(spark, data_dir))
 
 
 def flight_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and movements reported in both extracts."""
-    from cuenca.plans.flight_quality import flight_duplicate_report as run
-
-    return run(raw_flights(spark, data_dir))
+    return quality.flight_duplicate_report(raw_flights(spark, data_dir))
 
 
 def airline_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airline names written in more than one way."""
-    from cuenca.plans.flight_quality import airline_name_variants as run
-
-    return run(raw_flights(spark, data_dir))
+    return quality.airline_name_variants(raw_flights(spark, data_dir))
 
 
 def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs, blanks, placeholders and distinct values per raw flight column."""
-    from cuenca.plans.flight_quality import profile_text_columns
-
-    return profile_text_columns(raw_flights(spark, data_dir))
+    return quality.profile_text_columns(raw_flights(spark, data_dir))
 
 
 def audit_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per extract file; fails when an expected extract is missing."""
-    from cuenca.plans.flight_quality import audit_loaded_files as run
-
-    return run(raw_flights(spark, data_dir))
+    return quality.audit_loaded_files(raw_flights(spark, data_dir))
 
 
 def airline_route_share(spark: SparkSession, data_dir: str) -> DataFrame:

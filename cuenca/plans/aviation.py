@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.functions.codes import orient_route
@@ -33,6 +33,7 @@ from cuenca.operators.clean import (
     project_rename,
     trim_columns,
 )
+from cuenca.operators.graph import connected_components, weighted_pagerank
 from cuenca.operators.relate import lookup_roles, materialized_broadcast
 
 # Curated flight column <- raw extract header. fecha and pasajeros are typed below.
@@ -514,8 +515,6 @@ def airport_links(flights: DataFrame) -> DataFrame:
 
 def airport_network_components(flights: DataFrame) -> DataFrame:
     """Connected parts of the route network: each airport, the smallest code of its part, and its size."""
-    from cuenca.operators.graph import connected_components
-
     parts = connected_components(airport_links(flights))
     return parts.select(F.col("node").alias("airport"), "component", "size")
 
@@ -534,8 +533,6 @@ SELECT a AS airport, component, COUNT(*) OVER (PARTITION BY component) AS size F
 
 def airport_hub_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of airports over directed routes weighted by movements (``route_traffic`` rows)."""
-    from cuenca.operators.graph import weighted_pagerank
-
     ranks = weighted_pagerank(routes, "salida", "arribo", "movements", damping=damping)
     return ranks.select(F.col("node").alias("airport"), "rank")
 
@@ -550,8 +547,6 @@ def airline_route_share(flights: DataFrame) -> DataFrame:
     or without a named airline are left out. The route total is a window over
     the (already aggregated) route rows, one small group per route.
     """
-    from pyspark.sql import Window
-
     routed = with_route(named_airlines(flights)).select(
         "aerolinea",
         normalise_code(F.col("salida_raw")).alias("salida"),
@@ -596,8 +591,6 @@ def airport_peak_hours(flights: DataFrame, k: int = 3) -> DataFrame:
     readable time are left out. The ranking window runs per airport over at
     most 24 pre-aggregated rows.
     """
-    from pyspark.sql import Window
-
     hourly = (
         flights.select(normalise_code(F.col("aeropuerto")).alias("aeropuerto"), hour_of_day(F.col("horautc")).alias("hour"))
         .where(F.col("aeropuerto").isNotNull() & F.col("hour").isNotNull())

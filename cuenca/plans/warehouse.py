@@ -24,6 +24,7 @@ from cuenca.functions.numbers import decimal_comma_to_float, digits_to_int
 from cuenca.operators.clean import combine_extracts, exclude_containing, quoted
 from cuenca.plans.aviation import (
     AIRPORT_COLUMNS,
+    CURATED_FLIGHTS_SQL,
     AIRPORT_FLOAT_COLUMNS,
     EXPECTED_EXTRACTS,
     FLIGHT_COLUMNS,
@@ -184,14 +185,8 @@ def land_raw_sources(
 
 
 # Reference SQL of what the load jobs return, over the raw tables.
-def _curated_flights_sql() -> str:
-    from cuenca.plans.aviation import CURATED_FLIGHTS_SQL
-
-    return CURATED_FLIGHTS_SQL
-
-
 LOAD_AVIATION_WAREHOUSE_SQL = f"""
-SELECT 'flights' AS table_name, COUNT(*) AS rows FROM ({_curated_flights_sql()}) f
+SELECT 'flights' AS table_name, COUNT(*) AS rows FROM ({CURATED_FLIGHTS_SQL}) f
 UNION ALL SELECT 'airports', COUNT(*) FROM airport_registry
 """
 
@@ -214,5 +209,5 @@ WHERE NOT contains(lower(clasificacion_vuelo), 'intern')
 
 PARTITIONED_FLIGHTS_WRITE_SQL = f"""
 SELECT *, CAST(year(fecha) AS INTEGER) AS year, CAST(month(fecha) AS INTEGER) AS month
-FROM ({_curated_flights_sql()}) f
+FROM ({CURATED_FLIGHTS_SQL}) f
 """
