@@ -58,7 +58,7 @@ def weighted_pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tol: float = 1e-14,
+    tol: float = 1e-12,
     max_iter: int = 500,
     rounds_per_checkpoint: int = 10,
 ) -> DataFrame:
