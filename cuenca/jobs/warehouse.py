@@ -90,7 +90,7 @@ def partitioned_flights_write(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "flights_by_month")
     curated = av.curate_flights(raw_flights(spark, data_dir))
     dated = curated.withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
-    write_parquet(dated, path, partition_by=["year", "month"])
+    write_parquet(dated, path, partition_by=["year", "month"], rebalance=True)
     return spark.read.parquet(path)
 
 

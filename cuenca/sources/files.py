@@ -53,19 +53,27 @@ def read_stage_text(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     return spark.read.schema(all_text_schema(columns)).options(**STAGE_TEXT, multiLine="true").csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    files: int | None = None,
+    partition_by: Sequence[str] = (),
+    rebalance: bool = False,
+) -> None:
     """Write Parquet to the new folder ``path``, optionally partitioned into ``col=value`` folders.
 
-    Unpartitioned, each task writes its own file and no shuffle is added. With
-    ``partition_by`` the rows are first rebalanced on the partition columns
-    (an AQE rebalance: rows of one folder go to few tasks, but a folder holding
-    a large share of the data is split across many), so each folder gets a few
-    well-sized files instead of one small file per task.
+    No shuffle is added by default: each task writes its own file per folder it
+    holds, which suits folders that follow the input files (an extract per
+    file). With ``rebalance`` the rows are first rebalanced on the partition
+    columns (an AQE rebalance: rows of one folder go to few tasks, but a folder
+    holding a large share of the data is split across many), so folders such as
+    months, which every input task touches, get a few well-sized files instead
+    of one small file per task.
     """
     out = df
     if files:
         out = out.repartition(files)
-    elif partition_by:
+    elif partition_by and rebalance:
         out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("errorifexists")
     if partition_by:

@@ -64,7 +64,7 @@ def test_month_partitions_are_pruned(spark, small_dir, tmp_path):
 
     path = str(tmp_path / "by_month")
     dated = aj.flights(spark, small_dir).withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
-    write_parquet(dated, path, partition_by=["year", "month"])
+    write_parquet(dated, path, partition_by=["year", "month"], rebalance=True)
     df = spark.read.parquet(path).where((F.col("year") == 2022) & (F.col("month") == 1))
     text = plan_text(df)
     assert "PartitionFilters" in text and "isnotnull(year" in text
