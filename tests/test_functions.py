@@ -82,6 +82,7 @@ def test_micros_to_decimal_is_exact(spark):
 
 
 def test_orient_route(spark):
+    # Made-up movements between two codes.
     df = spark.createDataFrame(
         [("Despegue", "AEP", "COR"), ("Aterrizaje", "AEP", "COR"), (None, "AEP", "COR")], "k string, h string, o string"
     )

@@ -56,6 +56,7 @@ def test_exclude_placeholders(spark):
 
 
 def test_canonicalize_repeats_on_doubled_lookup_and_keeps_unmatched(spark):
+    # Made-up listings and a lookup with a name present in two spellings.
     df = spark.createDataFrame([("new york",), ("TX",), (None,)], "s string")
     lookup = spark.createDataFrame([("New York",), ("new york",), ("Texas",), (None,)], "name string")
     assert sorted(canonicalize(df, lookup, "s", "name").collect(), key=str) == sorted(
@@ -64,6 +65,7 @@ def test_canonicalize_repeats_on_doubled_lookup_and_keeps_unmatched(spark):
 
 
 def test_lookup_roles_multiplies_at_both_ends(spark):
+    # Made-up codes and towns; one code appears on two lookup rows.
     df = spark.createDataFrame([("aep", "AEP"), ("xxx", None)], "dep string, arr string")
     dim = spark.createDataFrame([(" AEP ", "Town A"), ("aep", "Town B")], "iata string, ref string")
     out = lookup_roles(df, dim, F.col("iata"), {"salida": "dep", "arribo": "arr"}, {"town": "ref"})

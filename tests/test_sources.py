@@ -16,6 +16,7 @@ from cuenca.sources.files import SEMICOLON_CSV, read_csv, read_stage_text, write
 
 def test_semicolon_csv_keeps_quoted_separators(spark, tmp_path):
     path = tmp_path / "extract.csv"
+    # A made-up two-row extract with a quoted separator and doubled quotes.
     path.write_text('Fecha;Aerolinea Nombre\n01/02/2021;"AIR; ""ONE"""\n02/02/2021;PLAIN\n', encoding="utf-8")
     df = read_csv(spark, str(path), SEMICOLON_CSV)
     assert df.columns == ["Fecha", "Aerolinea Nombre"]
