@@ -615,3 +615,27 @@ AIRPORT_PEAK_HOURS_SQL = with_flights(
  r AS (SELECT *, row_number() OVER (PARTITION BY aeropuerto ORDER BY movements DESC, hour ASC) AS rank FROM c)
 SELECT aeropuerto, CAST(rank AS INTEGER) AS rank, hour, movements FROM r WHERE rank <= 3"""
 )
+
+
+# --------------------------------------------------------------------------- reading the month-partitioned flights
+
+
+def month_range_filter(start: dt.date, end: dt.date, year: str = "year", month: str = "month") -> Column:
+    """A filter on ``year``/``month`` partition columns keeping the months that overlap ``[start, end]``.
+
+    It only references partition columns, so Spark prunes whole month folders
+    before reading any file.
+    """
+    y, m = F.col(year), F.col(month)
+    after_start = (y > start.year) | ((y == start.year) & (m >= start.month))
+    before_end = (y < end.year) | ((y == end.year) & (m <= end.month))
+    return after_start & before_end
+
+
+def flights_in_months(partitioned: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Curated flights dated ``start`` to ``end`` from the year/month-partitioned folder.
+
+    Partition pruning skips other months entirely; the exact date filter then
+    trims the first and last month.
+    """
+    return keep_between(partitioned.where(month_range_filter(start, end)), "fecha", start, end)

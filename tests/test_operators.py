@@ -198,3 +198,26 @@ def test_split_extracts_keeps_every_row_once(spark):
     assert [p.count() for p in parts] == [2, 1, 2]
     combined = sorted(combine_extracts(*parts).collect(), key=str)
     assert combined == sorted(df.collect(), key=str)
+
+
+def test_rental_state_columns(spark, caplog):
+    from cuenca.plans.rentals import curate_rentals
+
+    # Made-up listings and lookups exercising the header fallbacks.
+    listing = (
+        "fuel_type string, rating string, renter_trips_taken string, review_count string, city string, "
+        "{state} string, owner_id string, rate_daily string, make string, model string, year string"
+    )
+    rows_in = [("HYBRID", "4.5", "3", "2", "Springfield", "ohio", "7", "95.0", "Make", "Model", "2015")]
+    by_state = spark.createDataFrame(rows_in, listing.format(state="state"))
+    lookup_label = spark.createDataFrame([("Ohio", "OH")], "label_en string, abbreviation string")
+    out = curate_rentals(by_state, lookup_label).collect()
+    assert [(r["state_name"], r["rating"], r["fuel_type"]) for r in out] == [("Ohio", 5, "hybrid")]
+    no_state = by_state.drop("state")
+    with pytest.raises(ValueError):
+        curate_rentals(no_state, lookup_label)
+    unnamed = spark.createDataFrame([("OH",)], "abbreviation string")
+    with caplog.at_level("WARNING"):
+        kept = curate_rentals(by_state, unnamed).collect()
+    assert [r["state_name"] for r in kept] == ["ohio"]
+    assert any("lookup will match nothing" in m for m in caplog.messages)

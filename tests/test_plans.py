@@ -80,3 +80,18 @@ def test_share_total_reuses_the_aggregate(spark, small_dir):
     df.collect()
     assert "ReusedExchange" in plan_text(df)
 
+
+
+def test_period_read_from_month_folders_prunes_and_matches(spark, odd_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    path = str(tmp_path / "months")
+    curated = aj.flights(spark, odd_dir)
+    dated = curated.withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
+    write_parquet(dated, path, partition_by=["year", "month"], rebalance=True)
+    start, end = dt.date(2021, 12, 15), dt.date(2022, 1, 31)
+    df = av.flights_in_months(spark.read.parquet(path), start, end)
+    assert "PartitionFilters" in plan_text(df)
+    assert df.count() == av.flights_in_period(curated, start, end).first()["cant_vuelos"]
