@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Options of ';'-separated extracts: a doubled quote escapes a quote, one record per line.
@@ -79,3 +80,14 @@ def write_parquet(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def rows_per_file(df: DataFrame) -> DataFrame:
+    """Rows read from each input file of a file-based DataFrame (``file_name``, ``rows``).
+
+    Uses Spark's hidden ``_metadata`` column, so it audits any CSV or Parquet
+    landing in one aggregation; files without rows do not appear.
+    """
+    return df.select(F.col("_metadata.file_name").alias("file_name")).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows")
+    )

@@ -11,7 +11,7 @@ from cuenca.jobs import aviation as aj
 from cuenca.plans import flight_quality as fq
 from cuenca.plans import warehouse as wh
 from cuenca.sources.catalog import create_text_stage, publish, register_external, reload_stage, reset_namespace
-from cuenca.sources.files import SEMICOLON_CSV, read_csv, read_stage_text, write_csv
+from cuenca.sources.files import SEMICOLON_CSV, read_csv, read_stage_text, rows_per_file, write_csv
 
 
 def test_semicolon_csv_keeps_quoted_separators(spark, tmp_path):
@@ -101,3 +101,11 @@ def test_quarantine_and_loadable_rows_partition_the_input(spark, odd_dir):
     loadable = spark.table("aviation.flights_loadable")
     assert quarantine.count() + loadable.count() == aj.raw_flights(spark, odd_dir).count()
     assert loadable.columns == aj.raw_flights(spark, odd_dir).columns
+
+
+def test_rows_per_file(spark, tmp_path):
+    # Two made-up extract files.
+    (tmp_path / "a.csv").write_text("x;y\n1;2\n3;4\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("y;x\n5;6\n", encoding="utf-8")
+    df = read_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], SEMICOLON_CSV)
+    assert dict(tuple(r) for r in rows_per_file(df).collect()) == {"a.csv": 2, "b.csv": 1}
