@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cuenca.functions import decimal_comma_to_float, digits_to_int, lenient_int, round_half_up_int
+from cuenca.functions import decimal_comma_to_float, digits_to_int, lenient_int, parse_date_fallback, round_half_up_int
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 texts = st.lists(
@@ -99,3 +100,46 @@ def test_decimal_comma_rule(spark, values):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert (g is None and w is None) or (g is not None and w is not None and math.isclose(g, w, rel_tol=1e-6))
+
+
+def ref_date(v):
+    if v is None:
+        return None
+    t = v.strip(" ")
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", t)
+    if m:
+        try:
+            return dt.date(int(m.group(3)), int(m.group(2)), int(m.group(1)))
+        except ValueError:
+            pass
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", t[:10])
+    if m:
+        try:
+            return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+        except ValueError:
+            return None
+    return None
+
+
+date_texts = st.lists(
+    st.one_of(
+        st.builds(
+            lambda d, m, y, pad: f"{d:0{pad}d}/{m:0{pad}d}/{y:04d}",
+            st.integers(0, 35), st.integers(0, 14), st.integers(1, 2100), st.sampled_from([1, 2]),
+        ),
+        st.builds(
+            lambda y, m, d, tail: f"{y:04d}-{m:02d}-{d:02d}{tail}",
+            st.integers(1, 2100), st.integers(0, 14), st.integers(0, 35), st.sampled_from(["", " 00:00:00", "T10", "x"]),
+        ),
+        st.text(alphabet="0123456789/- :", max_size=12),
+        st.none(),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@SETTINGS
+@given(values=date_texts)
+def test_date_rule(spark, values):
+    assert spark_values(spark, values, parse_date_fallback) == [ref_date(v) for v in values]
