@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuenca.sources.catalog import declare_table, reset_namespace
 from cuenca.sources.tables import table_path
 from cuenca.sources.workspace import work_path
 from cuenca.streaming import pipelines as sp
@@ -32,10 +33,11 @@ def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
 
 
 def stream_flight_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated flights appended file by file; the final folder read back."""
+    """Curated flights appended file by file to the table ``aviation.flights``; the table read back."""
     out, ckpt = _paths(spark, "flight_extracts", data_dir)
     sp.start_flight_extracts(_source(spark, data_dir, "flight_moves"), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    reset_namespace(spark, "aviation", work_path(spark, "warehouse", "aviation.db"))
+    return declare_table(spark, "aviation.flights", out)
 
 
 def stream_airport_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +56,11 @@ def stream_rental_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_revenue_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue reporting table maintained from streamed hits."""
+    """The revenue reporting table ``ecommerce.revenue_reporting`` maintained from streamed hits."""
     out, ckpt = _paths(spark, "revenue_reporting", data_dir)
     sp.start_revenue_reporting(_source(spark, data_dir, "web_hits"), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    reset_namespace(spark, "ecommerce", work_path(spark, "warehouse", "ecommerce.db"))
+    return declare_table(spark, "ecommerce.revenue_reporting", out)
 
 
 def stream_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,17 @@ def reset_namespace(spark: SparkSession, namespace: str, location: str, tables:
         drop_entry(spark, f"{namespace}.{table}")
 
 
+def declare_table(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """Point ``table`` at the Parquet folder ``location`` (schema read from the files); return it.
+
+    Folders written by a streaming file sink are read through the sink's commit
+    log, so the table shows only committed files.
+    """
+    drop_entry(spark, table)
+    spark.sql(f"CREATE TABLE {_q(table)} USING parquet LOCATION {_lit(location)}")
+    return spark.table(table)
+
+
 def publish(df: DataFrame, table: str, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet to the new folder ``location`` and make ``table`` show it; return the table.
 
@@ -53,8 +64,7 @@ def publish(df: DataFrame, table: str, location: str, partition_by: Sequence[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    drop_entry(spark, table)
-    spark.sql(f"CREATE TABLE {_q(table)} USING parquet LOCATION {_lit(location)}")
+    declare_table(spark, table, location)
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {_q(table)}")
     return spark.table(table)

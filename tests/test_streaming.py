@@ -102,3 +102,19 @@ def test_channel_revenue_counts_each_visit_once(spark, odd_dir, tmp_path):
     assert sp.channel_revenue_view(spark, out).agg(F.sum("visits")).first()[0] == (
         hits.where(F.col("visitId").isNotNull()).select("channelGrouping", "fullVisitorId", "visitId").distinct().count()
     )
+
+
+def test_sink_table_shows_only_committed_files(spark, odd_dir, tmp_path):
+    from cuenca.sources.catalog import declare_table, reset_namespace
+
+    _, paths = split_into_files(odd_dir, "flight_moves", tmp_path / "files", 2)
+    schema = aj.raw_flights(spark, odd_dir).schema
+    inbox, out, ckpt = tmp_path / "inbox", tmp_path / "out", str(tmp_path / "ckpt")
+    land(paths, inbox, 2)
+    run(sp.start_flight_extracts, sp.file_stream(spark, str(inbox), schema), str(out), ckpt)
+    committed = spark.read.parquet(str(out)).count()
+    # A leftover file from a failed attempt, never recorded in the sink's commit log.
+    stray = next(p for p in out.iterdir() if p.suffix == ".parquet")
+    (out / ("part-stray-" + stray.name)).write_bytes(stray.read_bytes())
+    reset_namespace(spark, "t_sink", str(tmp_path / "t_sink.db"))
+    assert declare_table(spark, "t_sink.flights", str(out)).count() == committed
