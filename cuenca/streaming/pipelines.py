@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,34 +28,20 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _batch_committed(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` already holds the committed rows of a micro-batch.
-
-    Spark's file committer publishes a write's files only when the whole write
-    succeeds, so a folder with readable rows is complete; a failed attempt leaves
-    only hidden temporary files, which readers ignore.
-    """
-    try:
-        return spark.read.parquet(folder).limit(1).count() > 0
-    except AnalysisException:
-        return False
-
-
 def _write_batch_folder(out: str, transform=None):
-    """A ``foreachBatch`` writer into ``out/batch_id=<id>``, idempotent per batch.
-
-    A micro-batch replayed after a restart has the same id and rows; if its
-    folder is already committed the replay writes nothing, so no batch is
-    counted twice and nothing is overwritten. ``transform`` is applied to each
-    micro-batch as an ordinary batch DataFrame.
+    """A ``foreachBatch`` writer appending each micro-batch to ``out/batch_id=<id>``.
+
+    Writes are at-least-once: a micro-batch replayed after a failure (same id,
+    same rows) may append its rows a second time. Every reader of these folders
+    is insensitive to repeated rows (it keeps the latest cumulative value per key,
+    or the largest value per visit), so results stay exactly-once without ever
+    overwriting or deleting files. ``transform`` is applied to each micro-batch as
+    an ordinary batch DataFrame.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = posixpath.join(out, f"{BATCH_COLUMN}={batch_id}")
-        if _batch_committed(batch.sparkSession, folder):
-            return
         rows = transform(batch) if transform else batch
-        rows.write.mode("append").parquet(folder)
+        rows.write.mode("append").parquet(posixpath.join(out, f"{BATCH_COLUMN}={batch_id}"))
 
     return write
 
@@ -93,7 +78,11 @@ def start_airport_daily_counts(raw: DataFrame, out: str, checkpoint: str, trigge
 
 
 def airport_daily_counts_view(spark: SparkSession, out: str) -> DataFrame:
-    """Current counts: for each (airport, day) the row of the latest micro-batch that updated it."""
+    """Current counts: for each (airport, day) the row of the latest micro-batch that updated it.
+
+    Rows of one micro-batch for a key are identical cumulative values, so a
+    batch written twice gives the same answer.
+    """
     updates = spark.read.parquet(out)
     latest = updates.groupBy("aeropuerto", "fecha").agg(
         F.max_by(F.struct("departures", "arrivals", "pasajeros"), F.col(BATCH_COLUMN)).alias("v")
@@ -150,7 +139,11 @@ def start_channel_revenue(hits: DataFrame, out: str, checkpoint: str, trigger: d
 
 
 def channel_revenue_view(spark: SparkSession, out: str) -> DataFrame:
-    """Current visits, buying visits, revenue and conversion per channel."""
+    """Current visits, buying visits, revenue and conversion per channel.
+
+    Visits are grouped again across batches and keep their largest revenue, so
+    a visit spanning batches, or a batch written twice, counts once.
+    """
     partials = spark.read.parquet(out)
     visits = partials.groupBy("channelGrouping", *ec.VISIT_KEY).agg(F.max("revenue_micros").alias("revenue_micros"))
     return ec.with_conversion(ec.summarise_visits(visits, "channelGrouping"))

@@ -118,3 +118,28 @@ def test_sink_table_shows_only_committed_files(spark, odd_dir, tmp_path):
     (out / ("part-stray-" + stray.name)).write_bytes(stray.read_bytes())
     reset_namespace(spark, "t_sink", str(tmp_path / "t_sink.db"))
     assert declare_table(spark, "t_sink.flights", str(out)).count() == committed
+
+
+def test_views_ignore_a_batch_written_twice(spark, odd_dir, tmp_path):
+    _, paths = split_into_files(odd_dir, "flight_moves", tmp_path / "files", 2)
+    schema = aj.raw_flights(spark, odd_dir).schema
+    inbox, out, ckpt = tmp_path / "inbox", tmp_path / "out", str(tmp_path / "ckpt")
+    land(paths, inbox, 2)
+    run(sp.start_airport_daily_counts, sp.file_stream(spark, str(inbox), schema), str(out), ckpt)
+    before = normalise(sp.airport_daily_counts_view(spark, str(out)).collect())
+    # Replay the first micro-batch's output, as an at-least-once retry would.
+    batch = sorted(p for p in out.iterdir() if p.name.startswith("batch_id="))[0]
+    for part in [p for p in batch.iterdir() if p.suffix == ".parquet"]:
+        (batch / ("part-replay-" + part.name)).write_bytes(part.read_bytes())
+    assert normalise(sp.airport_daily_counts_view(spark, str(out)).collect()) == before
+
+    hits = ej.hits(spark, odd_dir)
+    _, hit_paths = split_into_files(odd_dir, "web_hits", tmp_path / "hit_files", 2)
+    hit_inbox, hit_out, hit_ckpt = tmp_path / "hit_inbox", tmp_path / "hit_out", str(tmp_path / "hit_ckpt")
+    land(hit_paths, hit_inbox, 2)
+    run(sp.start_channel_revenue, sp.file_stream(spark, str(hit_inbox), hits.schema), str(hit_out), hit_ckpt)
+    before = normalise(sp.channel_revenue_view(spark, str(hit_out)).collect())
+    batch = sorted(p for p in hit_out.iterdir() if p.name.startswith("batch_id="))[0]
+    for part in [p for p in batch.iterdir() if p.suffix == ".parquet"]:
+        (batch / ("part-replay-" + part.name)).write_bytes(part.read_bytes())
+    assert normalise(sp.channel_revenue_view(spark, str(hit_out)).collect()) == before
