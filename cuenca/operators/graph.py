@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, src: str = "src", dst: str = "dst", m
     ensure_checkpoint_dir(links.sparkSession)
     pairs = links.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
+    labels = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
     labels = labels.checkpoint()
     for _ in range(max_rounds):
         neighbour_min = (
