@@ -88,13 +88,27 @@ CASES = [
 ]
 
 
+# Spark type names and the DuckDB names of the same types.
+SPARK_TO_DUCKDB = {
+    "string": "VARCHAR",
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "float": "FLOAT",
+    "date": "DATE",
+    "boolean": "BOOLEAN",
+    "decimal(19,6)": "DECIMAL(19,6)",
+}
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_query_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     df = job(spark, data_dir)
-    rel = duck(data_dir).execute(sql)
-    assert df.columns == [d[0] for d in rel.description]
+    rel = duck(data_dir).sql(sql)
+    assert df.columns == rel.columns
+    assert [SPARK_TO_DUCKDB.get(t, t) for _, t in df.dtypes] == [str(t) for t in rel.types]
     assert normalise(df.collect()) == normalise(rel.fetchall())
 
 
