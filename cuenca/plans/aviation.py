@@ -86,8 +86,6 @@ PERIOD_PEAK = (dt.date(2021, 12, 1), dt.date(2022, 1, 31))
 PERIOD_ALL = (dt.date(2021, 1, 1), dt.date(2022, 6, 30))
 PERIOD_2022H1 = (dt.date(2022, 1, 1), dt.date(2022, 6, 30))
 FLAG_AIRLINE = "AEROLINEAS ARGENTINAS SA"
-# Seed of the tie-breaker among route rows of the same date and time.
-ROUTE_ORDER_SEED = 17
 
 
 # --------------------------------------------------------------------------- curation
@@ -254,11 +252,14 @@ def flight_routes(
         *([F.col("ciudad_arribo")] if with_cities else []),
         "pasajeros",
     ]
-    # Rows with equal (fecha, horautc) may come in any order; a seeded random
-    # tie-breaker lets the range partitioner split such a block across tasks
-    # when one moment holds a large share of the rows.
+    # Rows with equal (fecha, horautc) may come in any order; a hash of the whole
+    # row as tie-breaker lets the range partitioner split such a block across
+    # tasks when one moment holds a large share of the rows. The hash is
+    # deterministic, so a recomputed task after an executor loss sorts the same.
+    listed = joined.select(cols)
+    tie = F.xxhash64(*[F.col(c) for c in listed.columns]).alias("__tie")
     return (
-        joined.select(*cols, F.rand(ROUTE_ORDER_SEED).alias("__tie"))
+        listed.select("*", tie)
         .orderBy(F.col("fecha").desc(), F.col("horautc").desc(), F.col("__tie"))
         .drop("__tie")
     )
