@@ -165,6 +165,12 @@ FROM airport_registry
 """
 
 
+# SQL fragments: a take-off test and the two route ends of a curated movement.
+_DEPARTS_SQL = "coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false)"
+_SALIDA_SQL = f"CASE WHEN {_DEPARTS_SQL} THEN aeropuerto ELSE origen_destino END"
+_ARRIBO_SQL = f"CASE WHEN {_DEPARTS_SQL} THEN origen_destino ELSE aeropuerto END"
+
+
 def with_flights(sql: str) -> str:
     """Prefix a reference query with the curated flights as a CTE named ``flights``."""
     return f"WITH flights AS ({CURATED_FLIGHTS_SQL})\n{sql}"
@@ -265,11 +271,11 @@ def flight_routes(
     )
 
 
-_ROUTES_BASE_SQL = """
+_ROUTES_BASE_SQL = f"""
 , routed AS (
   SELECT fecha, horautc, pasajeros,
-    CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN aeropuerto ELSE origen_destino END AS salida,
-    CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN origen_destino ELSE aeropuerto END AS arribo
+    {_SALIDA_SQL} AS salida,
+    {_ARRIBO_SQL} AS arribo
   FROM flights WHERE fecha BETWEEN DATE '2022-01-01' AND DATE '2022-06-30'),
  dim AS (SELECT upper(trim(iata)) AS k, trim(ref) AS town FROM airport_registry WHERE iata IS NOT NULL)
 """
@@ -368,9 +374,9 @@ def route_traffic(flights: DataFrame) -> DataFrame:
 
 
 ROUTE_TRAFFIC_SQL = with_flights(
-    """SELECT salida, arribo, COUNT(*) AS movements, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros FROM (
-  SELECT upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN aeropuerto ELSE origen_destino END)) AS salida,
-         upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN origen_destino ELSE aeropuerto END)) AS arribo,
+    f"""SELECT salida, arribo, COUNT(*) AS movements, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros FROM (
+  SELECT upper(trim({_SALIDA_SQL})) AS salida,
+         upper(trim({_ARRIBO_SQL})) AS arribo,
          pasajeros FROM flights) t
 WHERE salida IS NOT NULL AND arribo IS NOT NULL GROUP BY 1, 2"""
 )
@@ -388,9 +394,9 @@ def airport_daily_movements(flights: DataFrame) -> DataFrame:
 
 
 AIRPORT_DAILY_MOVEMENTS_SQL = with_flights(
-    """SELECT upper(trim(aeropuerto)) AS aeropuerto, fecha,
-  CAST(SUM(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN 1 ELSE 0 END) AS BIGINT) AS departures,
-  CAST(SUM(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN 0 ELSE 1 END) AS BIGINT) AS arrivals,
+    f"""SELECT upper(trim(aeropuerto)) AS aeropuerto, fecha,
+  CAST(SUM(CASE WHEN {_DEPARTS_SQL} THEN 1 ELSE 0 END) AS BIGINT) AS departures,
+  CAST(SUM(CASE WHEN {_DEPARTS_SQL} THEN 0 ELSE 1 END) AS BIGINT) AS arrivals,
   CAST(SUM(pasajeros) AS BIGINT) AS pasajeros
 FROM flights WHERE fecha IS NOT NULL GROUP BY 1, 2"""
 )
@@ -500,8 +506,8 @@ LOAD_FACTOR_SQL = with_flights(
  cap AS (SELECT upper(trim(aeronave)) AS aircraft, MAX(pasajeros) AS capacity FROM typed GROUP BY 1),
  routed AS (
   SELECT upper(trim(aerolinea_nombre)) AS aerolinea,
-    upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN aeropuerto ELSE origen_destino END)) AS salida,
-    upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN origen_destino ELSE aeropuerto END)) AS arribo,
+    upper(trim({_SALIDA_SQL})) AS salida,
+    upper(trim({_ARRIBO_SQL})) AS arribo,
     upper(trim(aeronave)) AS aircraft, pasajeros FROM typed)
 SELECT aerolinea, salida, arribo, COUNT(*) AS movements, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros,
   CAST(SUM(capacity) AS BIGINT) AS seats,
@@ -576,8 +582,8 @@ AIRLINE_ROUTE_SHARE_SQL = with_flights(
     f"""
 , routed AS (
   SELECT upper(trim(aerolinea_nombre)) AS aerolinea,
-    upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN aeropuerto ELSE origen_destino END)) AS salida,
-    upper(trim(CASE WHEN coalesce(starts_with(lower(tipo_de_movimiento), 'despeg'), false) THEN origen_destino ELSE aeropuerto END)) AS arribo,
+    upper(trim({_SALIDA_SQL})) AS salida,
+    upper(trim({_ARRIBO_SQL})) AS arribo,
     pasajeros FROM flights WHERE {_NAMED_SQL}),
  g AS (SELECT salida, arribo, aerolinea, COUNT(*) AS movements, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros
        FROM routed WHERE salida IS NOT NULL AND arribo IS NOT NULL GROUP BY 1, 2, 3)
