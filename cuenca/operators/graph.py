@@ -1,9 +1,11 @@
 """Iterative graph operators on DataFrames.
 
 Both operators keep the node and edge tables distributed and iterate with
-joins and aggregations; every few rounds the current state is written with a
-reliable ``checkpoint`` (to the session's checkpoint folder) so the plan and
-lineage stay short and a lost executor recomputes at most those few rounds.
+joins and aggregations; every few rounds the current state is written as a
+Parquet table in the session's shared folder and read back, so the plan and
+lineage stay short, a lost executor recomputes at most those few rounds, and
+size estimates restart from the real file sizes each time (checkpoints would
+carry estimates forward and compound them through the loop's joins).
 """
 
 from __future__ import annotations
@@ -11,43 +13,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuenca.sources.workspace import ensure_checkpoint_dir
+from cuenca.sources.workspace import materialize
 
+# Folder (below the shared work folder) holding the state written between rounds.
+STATE = "graph_state"
 
-def connected_components(links: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+
+def _changed(new: DataFrame, old: DataFrame) -> bool:
+    """True when some node's label differs between two labelings (reads at most one row)."""
+    return (
+        new.alias("n").join(old.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        > 0
+    )
+
+
+def connected_components(links: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
     """Label each node with the smallest node of its component; add the component size.
 
     Links have no direction; a link from a node to itself still makes it a node.
-    Each round lowers every label to the smallest label among its neighbours and
-    then jumps to the label's own label, so long chains shrink geometrically.
-    Returns ``node, component, size``.
+    Each round lowers every label to the smallest label among its neighbours,
+    then follows label pointers (a node takes its label's label) until no label
+    changes, which halves the remaining distance per step, so even long chains
+    settle in few rounds. Every step is checkpointed. Rounds continue until
+    nothing changes; exceeding ``max_rounds`` raises instead of returning
+    unsettled labels. Returns ``node, component, size``.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     pairs = links.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    edges = materialize(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), STATE, "edges")
     labels = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    labels = materialize(labels, STATE, "labels")
     for _ in range(max_rounds):
         neighbour_min = (
             edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
             .groupBy("a")
             .agg(F.min("nl").alias("nl"))
         )
-        lowered = labels.join(neighbour_min, labels.node == neighbour_min.a, "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = lowered.alias("x").join(
-            lowered.select(F.col("node").alias("j_node"), F.col("label").alias("j_label")),
-            F.col("x.label") == F.col("j_node"),
-            "left",
-        ).select("node", F.least("label", F.coalesce("j_label", "label")).alias("label"))
-        nxt = jumped.checkpoint()
-        changed = (
-            nxt.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        current = materialize(
+            labels.join(neighbour_min, labels.node == neighbour_min.a, "left").select(
+                "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            ),
+            STATE,
+            "labels",
         )
-        labels = nxt
-        if changed == 0:
+        while True:
+            targets = current.select(F.col("node").alias("j_node"), F.col("label").alias("j_label"))
+            jumped = materialize(
+                current.join(targets, F.col("label") == F.col("j_node"), "left").select(
+                    "node", F.least("label", F.coalesce("j_label", "label")).alias("label")
+                ),
+                STATE,
+                "labels",
+            )
+            moved = _changed(jumped, current)
+            current = jumped
+            if not moved:
+                break
+        settled = not _changed(current, labels)
+        labels = current
+        if settled:
             break
+    else:
+        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
@@ -75,14 +101,15 @@ def weighted_pagerank(
     against ``tol``.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("t"), F.col(weight).cast("double").alias("w"))
-    nodes = e.select(F.col("s").alias("node")).union(e.select(F.col("t").alias("node"))).distinct().checkpoint()
+    nodes = materialize(e.select(F.col("s").alias("node")).union(e.select(F.col("t").alias("node"))).distinct(), STATE, "nodes")
     n_nodes = nodes.count()
     if n_nodes == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_weight = e.groupBy("s").agg(F.sum("w").alias("w_out"))
-    transition = e.join(out_weight, "s").select("s", "t", (F.col("w") / F.col("w_out")).alias("p")).checkpoint()
+    transition = materialize(
+        e.join(out_weight, "s").select("s", "t", (F.col("w") / F.col("w_out")).alias("p")), STATE, "transition"
+    )
     base = F.lit((1.0 - damping) / n_nodes)
 
     def step(r: DataFrame) -> DataFrame:
@@ -93,13 +120,13 @@ def weighted_pagerank(
             "node", (base + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("rank")
         )
 
-    ranks = nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")).checkpoint()
+    ranks = materialize(nodes.select("node", F.lit(1.0 / n_nodes).alias("rank")), STATE, "ranks")
     done = 0
     while done < max_iter:
         current = ranks
         for _ in range(rounds_per_checkpoint):
             current = step(current)
-        current = current.checkpoint()
+        current = materialize(current, STATE, "ranks")
         done += rounds_per_checkpoint
         change = (
             current.alias("c").join(ranks.alias("p"), "node")

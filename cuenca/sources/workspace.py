@@ -52,3 +52,15 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     shared_dir(spark)
+
+
+def materialize(df, *parts: str):
+    """Write ``df`` as Parquet to a new folder below the shared work folder and read it back.
+
+    Cuts lineage like a checkpoint, and the result's size estimate is the real
+    size of the written files, so loops that join their own output do not
+    compound estimated sizes from round to round.
+    """
+    path = fresh_path(df.sparkSession, *parts)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -221,3 +221,14 @@ def test_rental_state_columns(spark, caplog):
         kept = curate_rentals(by_state, unnamed).collect()
     assert [r["state_name"] for r in kept] == ["ohio"]
     assert any("lookup will match nothing" in m for m in caplog.messages)
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A made-up chain of 120 nodes whose names are in scrambled order, plus a separate pair.
+    rng = random.Random(11)
+    names = [f"C{i:03d}" for i in range(120)]
+    rng.shuffle(names)
+    links = [(names[i], names[i + 1]) for i in range(len(names) - 1)] + [("X1", "X2")]
+    got = {r["node"]: (r["component"], r["size"]) for r in connected_components(spark.createDataFrame(links, "src string, dst string")).collect()}
+    assert all(got[n] == ("C000", 120) for n in names)
+    assert got["X1"] == got["X2"] == ("X1", 2)
