@@ -19,12 +19,9 @@ from cuenca.sources.workspace import materialize
 STATE = "graph_state"
 
 
-def _changed(new: DataFrame, old: DataFrame) -> bool:
-    """True when some node's label differs between two labelings (reads at most one row)."""
-    return (
-        new.alias("n").join(old.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        > 0
-    )
+def _any(df: DataFrame, condition) -> bool:
+    """True when some row meets ``condition`` (reads at most one matching row)."""
+    return df.where(condition).limit(1).count() > 0
 
 
 def connected_components(links: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
@@ -34,9 +31,11 @@ def connected_components(links: DataFrame, src: str = "src", dst: str = "dst", m
     Each round lowers every label to the smallest label among its neighbours,
     then follows label pointers (a node takes its label's label) until no label
     changes, which halves the remaining distance per step, so even long chains
-    settle in few rounds. Every step is checkpointed. Rounds continue until
-    nothing changes; exceeding ``max_rounds`` raises instead of returning
-    unsettled labels. Returns ``node, component, size``.
+    settle in few rounds. Every step is written to the shared folder and carries
+    the label it started from, so each convergence test is a filter on that small
+    table rather than a join. Rounds continue until nothing changes; exceeding
+    ``max_rounds`` raises instead of returning unsettled labels. Returns
+    ``node, component, size``.
     """
     pairs = links.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     edges = materialize(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), STATE, "edges")
@@ -50,7 +49,9 @@ def connected_components(links: DataFrame, src: str = "src", dst: str = "dst", m
         )
         current = materialize(
             labels.join(neighbour_min, labels.node == neighbour_min.a, "left").select(
-                "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+                "node",
+                F.least("label", F.coalesce("nl", "label")).alias("label"),
+                F.col("label").alias("round_start"),
             ),
             STATE,
             "labels",
@@ -59,18 +60,19 @@ def connected_components(links: DataFrame, src: str = "src", dst: str = "dst", m
             targets = current.select(F.col("node").alias("j_node"), F.col("label").alias("j_label"))
             jumped = materialize(
                 current.join(targets, F.col("label") == F.col("j_node"), "left").select(
-                    "node", F.least("label", F.coalesce("j_label", "label")).alias("label")
+                    "node",
+                    F.least("label", F.coalesce("j_label", "label")).alias("label"),
+                    F.col("label").alias("before"),
+                    "round_start",
                 ),
                 STATE,
                 "labels",
             )
-            moved = _changed(jumped, current)
-            current = jumped
-            if not moved:
+            current = jumped.drop("before")
+            if not _any(jumped, F.col("label") != F.col("before")):
                 break
-        settled = not _changed(current, labels)
-        labels = current
-        if settled:
+        labels = current.drop("round_start")
+        if not _any(current, F.col("label") != F.col("round_start")):
             break
     else:
         raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
