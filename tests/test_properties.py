@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cuenca.functions import decimal_comma_to_float, digits_to_int, lenient_int, parse_date_fallback, round_half_up_int
+from cuenca.plans.aviation import hour_of_day
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 texts = st.lists(
@@ -143,3 +144,30 @@ date_texts = st.lists(
 @given(values=date_texts)
 def test_date_rule(spark, values):
     assert spark_values(spark, values, parse_date_fallback) == [ref_date(v) for v in values]
+
+
+def ref_hour(v):
+    if v is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2}):[0-5][0-9]", v.strip(" "))
+    if not m:
+        return None
+    h = int(m.group(1))
+    return h if 0 <= h <= 23 else None
+
+
+time_texts = st.lists(
+    st.one_of(
+        st.builds(lambda h, m, pad: f"{h:0{pad}d}:{m:02d}", st.integers(0, 30), st.integers(0, 70), st.sampled_from([1, 2])),
+        st.text(alphabet="0123456789: ", max_size=7),
+        st.none(),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@SETTINGS
+@given(values=time_texts)
+def test_hour_of_day_rule(spark, values):
+    assert spark_values(spark, values, hour_of_day) == [ref_hour(v) for v in values]
