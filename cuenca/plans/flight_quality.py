@@ -63,12 +63,20 @@ WITH f AS (
   LEFT JOIN (SELECT DISTINCT local FROM airport_registry) r ON upper(trim(m.aeropuerto)) = r.local),
  c AS (SELECT
   COUNT(*) AS rows,
-  CAST(SUM(CASE WHEN COALESCE(CAST(TRY_STRPTIME(trim(fecha), '%d/%m/%Y') AS DATE),
-            CAST(TRY_STRPTIME(substr(trim(fecha), 1, 10), '%Y-%m-%d') AS DATE)) IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS fecha_unparsed,
-  CAST(SUM(CASE WHEN coalesce(NOT regexp_full_match(trim(pasajeros), '[0-9]+'), true) THEN 1 ELSE 0 END) AS BIGINT) AS pasajeros_not_digits,
-  CAST(SUM(CASE WHEN coalesce(lower(trim(tipo_movimiento)) NOT IN ('despegue', 'aterrizaje'), true) THEN 1 ELSE 0 END) AS BIGINT) AS movimiento_unknown,
-  CAST(SUM(CASE WHEN reg IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS aeropuerto_unregistered,
-  CAST(SUM(CASE WHEN aerolinea_nombre IS NULL OR trim(aerolinea_nombre) IN ('', '0', 'N/A', 'NULL') THEN 1 ELSE 0 END) AS BIGINT) AS aerolinea_placeholder
+  CAST(COUNT(*) FILTER (
+    WHERE COALESCE(CAST(TRY_STRPTIME(trim(fecha), '%d/%m/%Y') AS DATE),
+                   CAST(TRY_STRPTIME(substr(trim(fecha), 1, 10), '%Y-%m-%d') AS DATE)) IS NULL
+  ) AS BIGINT) AS fecha_unparsed,
+  CAST(COUNT(*) FILTER (
+    WHERE coalesce(NOT regexp_full_match(trim(pasajeros), '[0-9]+'), true)
+  ) AS BIGINT) AS pasajeros_not_digits,
+  CAST(COUNT(*) FILTER (
+    WHERE coalesce(lower(trim(tipo_movimiento)) NOT IN ('despegue', 'aterrizaje'), true)
+  ) AS BIGINT) AS movimiento_unknown,
+  CAST(COUNT(*) FILTER (WHERE reg IS NULL) AS BIGINT) AS aeropuerto_unregistered,
+  CAST(COUNT(*) FILTER (
+    WHERE aerolinea_nombre IS NULL OR trim(aerolinea_nombre) IN ('', '0', 'N/A', 'NULL')
+  ) AS BIGINT) AS aerolinea_placeholder
   FROM f)
 SELECT 'fecha_unparsed' AS rule, fecha_unparsed AS failing, rows FROM c
 UNION ALL SELECT 'pasajeros_not_digits', pasajeros_not_digits, rows FROM c
