@@ -334,10 +334,14 @@ FROM web_hits WHERE sessionQualityDim IS NOT NULL GROUP BY 1
 """
 
 PROFILE_TYPE_MISMATCH_SQL = """
-SELECT CAST(COUNT(*) FILTER (WHERE regexp_full_match(trim(productSKU), '[+-]?[0-9]+') AND TRY_CAST(trim(productSKU) AS BIGINT) IS NOT NULL) AS BIGINT) AS valid,
-  CAST(COUNT(*) FILTER (WHERE productSKU IS NOT NULL AND NOT (regexp_full_match(trim(productSKU), '[+-]?[0-9]+') AND TRY_CAST(trim(productSKU) AS BIGINT) IS NOT NULL)) AS BIGINT) AS mismatched,
+SELECT CAST(COUNT(*) FILTER (WHERE ok) AS BIGINT) AS valid,
+  CAST(COUNT(*) FILTER (WHERE productSKU IS NOT NULL AND NOT ok) AS BIGINT) AS mismatched,
   CAST(COUNT(*) FILTER (WHERE productSKU IS NULL) AS BIGINT) AS missing
-FROM web_hits
+FROM (
+  SELECT productSKU,
+    coalesce(regexp_full_match(trim(productSKU), '[+-]?[0-9]+')
+             AND TRY_CAST(trim(productSKU) AS BIGINT) IS NOT NULL, false) AS ok
+  FROM web_hits) t
 """
 
 PROFILE_DOMAIN_SQL = "SELECT DISTINCT CAST(type AS VARCHAR) AS value FROM web_hits"
