@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cuenca", **extra) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cuenca", **extra
+) -> SparkSession:
     """Session with AQE (partition coalescing, skew-join splitting) and UTC time."""
     builder = (
         SparkSession.builder.master(master)
