@@ -25,6 +25,7 @@ from cuenca.sources.workspace import ensure_checkpoint_dir
 EMPTY_ITEM_COLUMNS = ("itemQuantity", "itemRevenue")
 # The day stored as its own table for exploration.
 SNAPSHOT_DAY = "20170801"
+# A visit: the visitor id together with the visit start id.
 VISIT_KEY = ("fullVisitorId", "visitId")
 
 
