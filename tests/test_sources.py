@@ -109,3 +109,11 @@ def test_rows_per_file(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y;x\n5;6\n", encoding="utf-8")
     df = read_csv(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], SEMICOLON_CSV)
     assert dict(tuple(r) for r in rows_per_file(df).collect()) == {"a.csv": 2, "b.csv": 1}
+
+
+def test_publish_partitioned(spark, tmp_path):
+    reset_namespace(spark, "t_part", str(tmp_path / "t_part.db"))
+    df = spark.range(10).withColumn("part", F.col("id") % 3)
+    table = publish(df, "t_part.numbers", str(tmp_path / "numbers"), partition_by=["part"])
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in df.collect())
+    assert (tmp_path / "numbers" / "part=0").is_dir()
