@@ -30,6 +30,10 @@ PACKED = 128
 ESTIMATE_MARGIN = 0.21
 # Members of a bucket compared with each other in one row.
 BLOCK = 200
+# Members of one component that speak for themselves in a bucket; of more, one does.
+FEW = 8
+# Texts compared with as many others in one row.
+TEXT_BLOCK = 128
 
 _SEEDS = np.random.default_rng(7919).integers(1, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
 _SIGNATURE = "doc_id bigint, n_shingles bigint, print bigint, bits array<bigint>, bands array<bigint>"
@@ -134,30 +138,94 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_similar("text_a", "text_b")).select("a", "b")
 
 
-def _bucket_pairs(members: DataFrame, label: str) -> DataFrame:
-    """Promising pairs between members of one bucket that carry different labels.
+def _near_groups(members: DataFrame) -> DataFrame:
+    """Pairs of different components that may hold a link, from the buckets they share.
 
-    A large bucket is split into blocks and every two blocks meet in a row of their own,
-    so no row holds more than two blocks.
+    A component with more than ``FEW`` members in a bucket is represented there by one of
+    them and counts as near to every other. A bucket of many components is split into
+    blocks and every two blocks meet in a row of their own.
     """
-    sizes = members.groupBy("key").agg(
-        F.count(F.lit(1)).alias("size"), F.min(label).alias("low"), F.max(label).alias("high")
-    ).where("low <> high").select("key", F.ceil(F.col("size") / BLOCK).alias("n_blocks"))
-    placed = members.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    per_group = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
+    several = per_group.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.least("n", F.lit(FEW))).alias("n_met"))
+    several = several.where("low <> high").select("key", F.ceil(F.col("n_met") / BLOCK).alias("n_blocks"))
+    met = members.join(per_group, ["key", "component"]).where((F.col("n") <= FEW) | (F.col("doc_id") == F.col("first")))
+    placed = met.join(several, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)))
-    groups = placed.groupBy("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
-        F.collect_list(F.struct("doc_id", "n_shingles", "bits", label, "block")).alias("members")
+    rows = placed.groupBy("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).agg(
+        F.collect_list(F.struct("component", "n", "n_shingles", "bits", "block")).alias("members")
     )
 
     def partners(a: Column) -> Column:
-        apart = F.filter(
+        near = F.filter(
             "members",
-            lambda b: (b["doc_id"] > a["doc_id"]) & (b[label] != a[label])
-            & ((F.col("i") == F.col("j")) | (a["block"] != b["block"])) & _promising(a, b),
+            lambda b: (b["component"] > a["component"])
+            & ((F.col("i") == F.col("j")) | (a["block"] != b["block"]))
+            & ((a["n"] > FEW) | (b["n"] > FEW) | _promising(a, b)),
         )
-        return F.transform(apart, lambda b: F.struct(a["doc_id"].alias("a"), b["doc_id"].alias("b")))
+        return F.transform(near, lambda b: F.struct(a["component"].alias("low"), b["component"].alias("high")))
+
+    pairs = F.array_distinct(F.flatten(F.transform("members", partners)))
+    return rows.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
+
+
+def _guest_links(docs: pd.DataFrame) -> pd.DataFrame:
+    """For every guest text, one similar text of the host's block, if there is one."""
+    host, guests = docs[~docs["guest"]], docs[docs["guest"]]
+    found = []
+    if len(host) and len(guests):
+        sets = [_shingles(pa.array([text], pa.string()))[0] for text in host["text"]]
+        sizes = np.array([len(s) for s in sets])
+        hashes, begin = np.concatenate(sets), np.cumsum(sizes) - sizes
+        for doc, text in zip(guests["doc_id"], guests["text"]):
+            own = _shingles(pa.array([text], pa.string()))[0]
+            at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+            both = np.add.reduceat((own[at] == hashes).astype(np.int64), begin)
+            similar = np.flatnonzero(100 * both >= SIMILARITY * (sizes + len(own) - both))
+            if len(similar):
+                found.append((host["doc_id"].iloc[similar[0]], doc))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def links_between(near: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join near components (``low, high``), tested exactly over all their members.
+
+    Members of two small components meet in pairs. A large component is host to all others
+    near it: its texts and theirs meet in blocks, and a guest needs one link to a block, so
+    what comes out grows with the number of texts and not of their pairs.
+    """
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("low", "high"):
+        near = near.join(sizes.select(F.col("component").alias(side), F.col("n").alias(f"n_{side}")), side)
+    near = materialize(near, "near_duplicates", "near_sizes")
+    few = F.greatest("n_low", "n_high") <= FEW
+    low, high = (labels.select(F.col("component").alias(s), F.col("doc_id").alias(d)) for s, d in (("low", "b"), ("high", "a")))
+    pairs = near.where(few).select("low", "high").join(low, "low").join(high, "high").select("a", "b")
+
+    larger = F.col("n_low") >= F.col("n_high")
+    visits = near.where(~few).select(F.when(larger, F.col("low")).otherwise(F.col("high")).alias("host"), F.when(larger, F.col("high")).otherwise(F.col("low")).alias("component"))
+    guests = visits.join(labels, "component").select("host", "doc_id")
+    rooms = guests.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / TEXT_BLOCK).alias("n_guests"))
+    rooms = materialize(
+        rooms.join(sizes, rooms["host"] == sizes["component"]).select("host", "n_guests", F.ceil(F.col("n") / TEXT_BLOCK).alias("n_hosts")),
+        "near_duplicates", "rooms",
+    )
+
+    def seated(docs: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+        rows = docs.join(rooms, "host").withColumn(own, F.pmod(F.xxhash64("doc_id"), own_count))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_count) - 1)))
+        return rows.select("host", "i", "j", "doc_id", F.lit(own == "j").alias("guest"))
+
+    hosts = labels.select(F.col("component").alias("host"), "doc_id")
+    present = seated(hosts, "i", "n_hosts", "j", "n_guests").union(seated(guests, "j", "n_guests", "i", "n_hosts"))
+    met = present.join(texts, "doc_id").groupBy("host", "i", "j").applyInPandas(_guest_links, "a bigint, b bigint")
+    return confirmed_links(pairs, texts).union(met)
+
 
-    return groups.select(F.explode(F.flatten(F.transform("members", partners))).alias("pair")).select("pair.*").distinct()
+def _labels(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Component of every document of ``texts`` (``doc_id, component``)."""
+    found = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), F.col("component").alias("linked"))
+    labels = texts.select("doc_id").join(found, "doc_id", "left")
+    return materialize(labels.select("doc_id", F.coalesce("linked", "doc_id").alias("component")), "near_duplicates", "components")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -170,7 +238,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     same text give equal rows.
 
     Within each bucket, members are first compared with its smallest and largest id; only
-    where that leaves different components do the members meet each other.
+    where that leaves near components apart are all their members compared.
     """
     signed = materialize(sign_documents(docs), "near_duplicates", "signatures")
     classes = signed.where("n_shingles > 0").groupBy("print", "n_shingles").agg(
@@ -191,12 +259,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stars.select(F.least("m.doc_id", "end.doc_id").alias("b"), F.greatest("m.doc_id", "end.doc_id").alias("a"))
     links = materialize(confirmed_links(pairs.distinct(), texts), "near_duplicates", "links")
 
-    groups = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "component")
-    labelled = buckets.select("key", "doc_id", "n_shingles", "bits").join(groups, "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    more = materialize(confirmed_links(_bucket_pairs(labelled, "component"), texts), "near_duplicates", "links")
+    groups = _labels(links, texts)
+    near = materialize(_near_groups(buckets.select("key", "doc_id", "n_shingles", "bits").join(groups, "doc_id")), "near_duplicates", "near")
+    involved = near.select(F.explode(F.array("low", "high")).alias("component")).distinct()
+    more = materialize(links_between(near, groups.join(involved, "component", "left_semi"), texts), "near_duplicates", "links")
     if not more.isEmpty():
-        groups = connected_components(links.union(more), "a", "b").select(F.col("node").alias("doc_id"), "component")
+        groups = _labels(links.union(more), texts)
 
     labels = classes.select("print", "n_shingles", "doc_id").join(groups, "doc_id", "left")
     labels = labels.select("print", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
