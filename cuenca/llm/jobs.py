@@ -101,10 +101,9 @@ def load_pieces(tokenizer_dir: str | None = None) -> subword_pieces.Pieces:
 
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of each document, their number, and whether they decode to the same text."""
-    pieces = load_pieces()
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", "text", subword_pieces.piece_ids(F.col("text"), pieces).alias("piece_ids"))
-    same = subword_pieces.text_of_ids(F.col("piece_ids"), pieces) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("round_trip"))
+    encoded = subword_pieces.checked_piece_ids(F.col("text"), load_pieces())
+    found = read_table(spark, data_dir, "documents").select("doc_id", encoded.alias("encoded"))
+    return found.select("doc_id", "encoded.piece_ids", F.size("encoded.piece_ids").alias("n_pieces"), "encoded.round_trip")
 
 
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,11 +24,11 @@ from cuenca.llm.words import ragged
 
 MARK = "▁"
 # Characters of text encoded with one trie.
-BATCH_CHARS = 12_000_000
+BATCH_CHARS = 5_000_000
 # Remembered answers about neighbouring pieces, per Python worker.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 # Encoded words kept for later batches, per Python worker.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 # No piece holds a mark after another character or a line break, so words never interact.
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
@@ -231,6 +231,19 @@ def piece_ids(text: Column, pieces: Pieces) -> Column:
     return encode(text)
 
 
+def checked_piece_ids(text: Column, pieces: Pieces) -> Column:
+    """Struct ``piece_ids, round_trip``: the ids, and whether they decode to exactly the text."""
+
+    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = [row for part in _batches(texts) for row in pieces.encode(part)]
+            same = [pieces.decode(row) == (text or "") for row, text in zip(ids, texts)]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
+
+    return encode(text)
+
+
 def text_of_ids(ids: Column, pieces: Pieces) -> Column:
     """Text of an id column. A literal U+2581 in the original comes back as a blank."""
 
