@@ -61,7 +61,7 @@ class CentroidGraph:
         centroids = np.array([sample[p].mean(0) for p in parts]) if len(sample) else np.zeros((0, 0))
         near = [np.argsort(((centroids - c) ** 2).sum(1), kind="stable")[1 : DEGREE + 1] for c in centroids]
         entries = rng.permutation(len(centroids))[: max(PROBES, int(len(centroids) ** 0.5))]
-        return cls(centroids, np.array(near, np.int64).reshape(len(centroids), -1), entries)
+        return cls(centroids, np.array(near, np.int64) if near else np.zeros((0, 0), np.int64), entries)
 
     def nearest(self, vectors: np.ndarray, width: int = PROBES) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each vector, nearest first, and their distances."""
