@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number with an optional exponent, as written by spreadsheets and exports.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer part followed by an optional fraction, e.g. '13', '13.0', '-13.9'.
-INT_WITH_FRACTION = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INT_WITH_FRACTION = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # A fraction without integer part, e.g. '.5' or '-.'; read as zero.
-BARE_FRACTION = r"^[+-]?\.[0-9]*$"
+BARE_FRACTION = r"^[+-]?\.[0-9]*\z"
 
 
 def digits_to_int(c: Column) -> Column:
@@ -53,7 +53,8 @@ def lenient_int(c: Column) -> Column:
 def read_number(c: Column) -> Column:
     """Read trimmed text as a finite DOUBLE; junk, ``NaN`` and ``Infinity`` give NULL."""
     t = F.trim(c)
-    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def round_half_up_int(c: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuenca.plans import aviation as plan
 from cuenca.plans import flight_quality as quality
+from cuenca.plans import operations
 from cuenca.sources.tables import AIRPORT_REGISTRY_COLUMNS, FLIGHT_MOVES_COLUMNS, read_table
 
 
@@ -95,8 +96,25 @@ def approx_passenger_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated seat occupancy per airline and route."""
-    return plan.load_factor(flights(spark, data_dir))
+    """Share of seats filled per airline and route."""
+    counted = plan.curate_flights(plan.with_plain_counts(raw_flights(spark, data_dir)))
+    return plan.load_factor(counted, read_table(spark, data_dir, "flight_operations"))
+
+
+def route_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements and passengers per directed route and calendar month."""
+    return plan.route_seasonality(flights(spark, data_dir))
+
+
+def airline_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time share, mean delay, cancellations and diversions per airline."""
+    return operations.airline_punctuality(read_table(spark, data_dir, "flight_operations"))
+
+
+def weather_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellations and delays by the weather at the airport."""
+    moves, weather = (read_table(spark, data_dir, t) for t in ("flight_operations", "airport_weather"))
+    return operations.weather_delay_impact(moves, weather)
 
 
 def airport_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,11 @@ def funnel_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.funnel_by_action(hits(spark, data_dir))
 
 
+def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits reaching each action code per traffic channel."""
+    return plan.channel_funnel(hits(spark, data_dir))
+
+
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, units and revenue per SKU."""
     return plan.product_revenue(hits(spark, data_dir))

@@ -2,10 +2,8 @@
 
 Each job streams the table's files, waits until every available file has been
 processed (``availableNow``) and returns the result read back. Progress lives in
-a checkpoint folder keyed by the input location and the Spark application, so
-running a job again in the same application resumes from its checkpoint and adds
-nothing twice. Deployments that keep a stream across applications call the
-``cuenca.streaming.pipelines.start_*`` functions with their own fixed folders.
+a checkpoint folder keyed by the job and the input location, so running a job again,
+in the same Spark application or a later one, processes only files that are new.
 """
 
 from __future__ import annotations
@@ -23,12 +21,12 @@ from cuenca.streaming import pipelines as sp
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    return sp.file_stream(spark, path + "*", schema)
+    # the file source wants a folder or a pattern: this one matches the exact name only
+    return sp.file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    owner = f"{data_dir.rstrip('/')}|{spark.sparkContext.applicationId}"
-    token = hashlib.sha1(owner.encode()).hexdigest()[:16]
+    token = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return work_path(spark, "streams", job, token, "out"), work_path(spark, "streams", job, token, "checkpoint")
 
 

@@ -16,7 +16,8 @@ from cuenca.jobs.aviation import raw_airports, raw_flights
 from cuenca.plans import aviation as av
 from cuenca.plans import flight_quality as fq
 from cuenca.plans import warehouse as wh
-from cuenca.sources.catalog import create_text_stage, drop_entry, publish, reload_stage, reset_namespace
+from cuenca.plans.operations import standard_airline_names as standard_names
+from cuenca.sources.catalog import create_text_stage, declare_table, drop_entry, publish, reload_stage, reset_namespace
 from cuenca.sources.files import write_parquet
 from cuenca.sources.tables import read_table
 from cuenca.sources.workspace import fresh_path, work_path
@@ -32,10 +33,9 @@ def _table_dir(spark: SparkSession, namespace: str, table: str) -> str:
 
 
 def curate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each flight extract, combine them by column name, curate, and publish ``aviation.flights``."""
+    """Curate the movements of all extracts in one read and publish them as ``aviation.flights``."""
     ns = _namespace(spark, "aviation")
-    extracts = av.split_extracts(raw_flights(spark, data_dir))
-    return publish(av.curate_flights(*extracts), f"{ns}.flights", _table_dir(spark, ns, "flights"))
+    return publish(av.curate_flights(raw_flights(spark, data_dir)), f"{ns}.flights", _table_dir(spark, ns, "flights"))
 
 
 def curate_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +86,24 @@ def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_flights_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write curated flights partitioned by year and month of the date; read the folder back."""
+    """Write curated flights partitioned by year and month, show them as ``aviation.flights_by_month``; read them back."""
     path = fresh_path(spark, "flights_by_month")
     curated = av.curate_flights(raw_flights(spark, data_dir))
     dated = curated.withColumns({"year": F.year("fecha"), "month": F.month("fecha")})
     write_parquet(dated, path, partition_by=["year", "month"], rebalance=True)
+    table = f"{_namespace(spark, 'aviation')}.flights_by_month"
+    declare_table(spark, table, path)
+    spark.sql(f"MSCK REPAIR TABLE {table}")
     return spark.read.parquet(path)
 
 
+def standard_airline_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the standard name of every airline spelling as ``aviation.airline_names``."""
+    ns = _namespace(spark, "aviation")
+    names = standard_names(raw_flights(spark, data_dir))
+    return publish(names, f"{ns}.airline_names", _table_dir(spark, ns, "airline_names"))
+
+
 def quarantine_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw movements into loadable and quarantined rows in one pass; return the quarantine.
 

@@ -138,5 +138,7 @@ def weighted_pagerank(
         ranks = current
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} rounds")
     total = ranks.select(F.sum("rank")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("rank"))

@@ -136,7 +136,7 @@ def profile_histogram(df: DataFrame, col: str, low: int, high: int, bins: int) -
 def profile_type_mismatch(df: DataFrame, col: str) -> DataFrame:
     """How many values of a text column read as a 64-bit integer (valid), do not (mismatched), or are NULL."""
     t = F.trim(quoted(col))
-    valid = t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("bigint").isNotNull()
+    valid = t.rlike(r"^[+-]?[0-9]+\z") & t.try_cast("bigint").isNotNull()
     return df.agg(
         F.count_if(quoted(col).isNotNull() & valid).cast("bigint").alias("valid"),
         F.count_if(quoted(col).isNotNull() & ~F.coalesce(valid, F.lit(False))).cast("bigint").alias("mismatched"),

@@ -219,7 +219,7 @@ def airline_passengers(
     flights: DataFrame, airline: str = FLAG_AIRLINE, start=PERIOD_ALL[0], end=PERIOD_ALL[1]
 ) -> DataFrame:
     """Total passengers of one exactly named airline in a period; NULL when no row matches."""
-    rows = keep_between(flights, "fecha", start, end).where(F.col("aerolinea_nombre") == airline)
+    rows = keep_between(flights.where(F.col("aerolinea_nombre") == airline), "fecha", start, end)
     return rows.agg(F.sum("pasajeros").cast("bigint").alias("pasajeros_total"))
 
 
@@ -466,55 +466,63 @@ def approx_passenger_quantiles(flights: DataFrame, accuracy: int = 10_000) -> Da
     ).select("aerolinea", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def load_factor(flights: DataFrame) -> DataFrame:
-    """Estimated share of seats filled per named airline and directed route.
+def with_plain_counts(raw: DataFrame) -> DataFrame:
+    """Raw movements whose passenger count is written as plain digits, so that it reads as what it says."""
+    return raw.where(F.trim(F.col("pasajeros")).rlike(r"^[0-9]{1,5}\z"))
 
-    The extracts carry no seat counts, so each aircraft type's capacity is
-    estimated as the largest passenger count ever reported for it. Only rows
-    with a named airline, a known aircraft type and both route ends count.
-    ``seats`` is the sum of estimated capacities of those movements. The
-    capacity table (one row per aircraft type) is computed once and broadcast
-    after a size check, so a dominant aircraft type causes no skewed join task.
+
+def load_factor(flights: DataFrame, operations: DataFrame) -> DataFrame:
+    """Share of seats filled per named airline and directed route.
+
+    ``flights`` are curated movements with trustworthy counts (:func:`with_plain_counts`);
+    the seats of each aircraft type come from the scheduled ``operations``. Movements
+    without a named airline, both route ends or a type of known seats are left out, as
+    are counts above the seats. The seat table has one row per aircraft type and is
+    broadcast after a size check, so a dominant type causes no skewed join task.
     """
-    typed = named_airlines(flights).where(~is_placeholder(F.col("aeronave")))
-    capacity = typed.groupBy(normalise_code(F.col("aeronave")).alias("aircraft")).agg(
-        F.max("pasajeros").alias("capacity")
-    )
-    routed = with_route(typed).select(
+    aircraft = normalise_code(F.col("aeronave")).alias("aircraft")
+    seats = operations.where("asientos > 0").groupBy(aircraft).agg(F.max("asientos").alias("capacity"))
+    routed = with_route(named_airlines(flights)).select(
         "aerolinea",
         normalise_code(F.col("salida_raw")).alias("salida"),
         normalise_code(F.col("arribo_raw")).alias("arribo"),
-        normalise_code(F.col("aeronave")).alias("aircraft"),
+        aircraft,
         "pasajeros",
     ).where(F.col("salida").isNotNull() & F.col("arribo").isNotNull())
     return (
-        routed.join(materialized_broadcast(capacity), "aircraft")
+        routed.join(materialized_broadcast(seats), "aircraft")
+        .where("pasajeros <= capacity")
         .groupBy("aerolinea", "salida", "arribo")
         .agg(
             F.count(F.lit(1)).alias("movements"),
             F.sum("pasajeros").cast("bigint").alias("pasajeros"),
             F.sum("capacity").cast("bigint").alias("seats"),
         )
-        .withColumn("load_factor", F.try_divide(F.col("pasajeros").cast("double"), F.col("seats").cast("double")))
+        .withColumn("load_factor", F.col("pasajeros") / F.col("seats"))
     )
 
 
-LOAD_FACTOR_SQL = with_flights(
-    f"""
-, typed AS (SELECT * FROM flights WHERE {_NAMED_SQL}
-            AND aeronave IS NOT NULL AND trim(aeronave) NOT IN ('', '0', 'N/A', 'NULL')),
- cap AS (SELECT upper(trim(aeronave)) AS aircraft, MAX(pasajeros) AS capacity FROM typed GROUP BY 1),
- routed AS (
-  SELECT upper(trim(aerolinea_nombre)) AS aerolinea,
-    upper(trim({_SALIDA_SQL})) AS salida,
-    upper(trim({_ARRIBO_SQL})) AS arribo,
-    upper(trim(aeronave)) AS aircraft, pasajeros FROM typed)
-SELECT aerolinea, salida, arribo, COUNT(*) AS movements, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros,
-  CAST(SUM(capacity) AS BIGINT) AS seats,
-  CASE WHEN SUM(capacity) = 0 THEN NULL ELSE CAST(SUM(pasajeros) AS DOUBLE) / CAST(SUM(capacity) AS DOUBLE) END AS load_factor
-FROM routed JOIN cap USING (aircraft)
-WHERE salida IS NOT NULL AND arribo IS NOT NULL
-GROUP BY 1, 2, 3"""
+def route_seasonality(flights: DataFrame) -> DataFrame:
+    """Movements and passengers per directed route and calendar month."""
+    dated = with_route(flights.where(F.col("fecha").isNotNull())).select(
+        normalise_code(F.col("salida_raw")).alias("salida"),
+        normalise_code(F.col("arribo_raw")).alias("arribo"),
+        F.year("fecha").alias("year"),
+        F.month("fecha").alias("month"),
+        "pasajeros",
+    )
+    return (
+        dated.where(F.col("salida").isNotNull() & F.col("arribo").isNotNull())
+        .groupBy("salida", "arribo", "year", "month")
+        .agg(F.count(F.lit(1)).alias("movements"), F.sum("pasajeros").cast("bigint").alias("pasajeros"))
+    )
+
+
+ROUTE_SEASONALITY_SQL = with_flights(
+    f"""SELECT salida, arribo, CAST(year(fecha) AS INTEGER) AS year, CAST(month(fecha) AS INTEGER) AS month,
+  COUNT(*) AS movements, CAST(SUM(pasajeros) AS BIGINT) AS pasajeros FROM (
+  SELECT upper(trim({_SALIDA_SQL})) AS salida, upper(trim({_ARRIBO_SQL})) AS arribo, fecha, pasajeros FROM flights) t
+WHERE fecha IS NOT NULL AND salida IS NOT NULL AND arribo IS NOT NULL GROUP BY ALL"""
 )
 
 

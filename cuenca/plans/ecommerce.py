@@ -239,6 +239,27 @@ FROM web_hits WHERE visitId IS NOT NULL AND eCommerceAction_type IS NOT NULL GRO
 """
 
 
+def channel_funnel(hits: DataFrame) -> DataFrame:
+    """Per channel and action code: visits with that code and their share of the channel's visits."""
+    rows = hits.where(F.col("visitId").isNotNull())
+    visit = ["channelGrouping", *VISIT_KEY]
+    reached = rows.groupBy(*visit, "eCommerceAction_type").agg(F.lit(1).alias("n"))
+    reached = reached.groupBy("channelGrouping", "eCommerceAction_type").agg(F.count("n").alias("visits"))
+    every = rows.select(*visit).distinct().groupBy("channelGrouping").agg(F.count(F.lit(1)).alias("all_visits"))
+    return reached.join(every, "channelGrouping").select(
+        "channelGrouping", "eCommerceAction_type", "visits", (F.col("visits") / F.col("all_visits")).alias("share")
+    )
+
+
+CHANNEL_FUNNEL_SQL = """
+WITH h AS (SELECT * FROM web_hits WHERE visitId IS NOT NULL),
+ every AS (SELECT channelGrouping, COUNT(DISTINCT (fullVisitorId, visitId)) AS n FROM h GROUP BY 1)
+SELECT channelGrouping, eCommerceAction_type, COUNT(DISTINCT (fullVisitorId, visitId)) AS visits,
+  CAST(COUNT(DISTINCT (fullVisitorId, visitId)) AS DOUBLE) / any_value(n) AS share
+FROM h JOIN every USING (channelGrouping) GROUP BY 1, 2
+"""
+
+
 def product_revenue(hits: DataFrame) -> DataFrame:
     """Per SKU, over distinct purchase hits: purchases, units and product revenue in currency units."""
     purchases = hits.where(F.col("transactionId").isNotNull()).dropDuplicates()

@@ -31,7 +31,7 @@ def fecha_unparsed(raw: DataFrame) -> Column:
 
 def pasajeros_not_digits(raw: DataFrame) -> Column:
     """The passenger count, trimmed, is missing, empty or holds a non-digit."""
-    return F.coalesce(~F.trim(F.col("pasajeros")).rlike(r"^[0-9]+$"), F.lit(True))
+    return F.coalesce(~F.trim(F.col("pasajeros")).rlike(r"^[0-9]+\z"), F.lit(True))
 
 
 def validate_flight_rules(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -202,19 +202,16 @@ PROFILE_FLIGHT_COLUMNS_SQL = _profile_flight_columns_sql()
 
 
 def audit_loaded_files(raw: DataFrame, expected: Sequence[str] = EXPECTED_EXTRACTS) -> DataFrame:
-    """Rows loaded per extract file; evaluating the result fails when an expected file has no rows.
+    """Rows loaded per extract file; fails at once when an expected file has no rows.
 
-    The check lives in the plan (``raise_error``), so the count and the check are
-    one job over the data rather than a count followed by a second pass.
+    The check runs before the result is returned, so no later use of it can skip the
+    check; it reads the file-name column only.
     """
-    spark = raw.sparkSession
     counts = raw.groupBy("archivo").agg(F.count(F.lit(1)).alias("rows"))
-    wanted = spark.createDataFrame([(name,) for name in expected], "archivo string")
-    checked = counts.join(wanted, "archivo", "full")
-    rows = F.when(
-        F.col("rows").isNull(), F.raise_error(F.concat(F.lit("expected extract has no rows: "), F.col("archivo")))
-    ).otherwise(F.col("rows"))
-    return checked.select("archivo", rows.cast("bigint").alias("rows"))
+    present = {r["archivo"] for r in counts.where(F.col("archivo").isin(list(expected))).select("archivo").collect()}
+    if missing := sorted(set(expected) - present):
+        raise FileNotFoundError(f"expected extracts have no rows: {', '.join(missing)}")
+    return counts
 
 
 AUDIT_LOADED_FILES_SQL = "SELECT archivo, COUNT(*) AS rows FROM flight_moves GROUP BY archivo"

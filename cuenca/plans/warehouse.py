@@ -87,16 +87,16 @@ def land_flight_extracts(raw: DataFrame, path: str) -> None:
     write_parquet(raw, path, partition_by=["archivo"])
 
 
-def read_landed_extracts(spark: SparkSession, path: str, expected: Sequence[str] = EXPECTED_EXTRACTS) -> list[DataFrame]:
-    """Each expected landed extract as its own DataFrame; fail when one is missing."""
-    frames = []
+def read_landed_extracts(spark: SparkSession, path: str, expected: Sequence[str] = EXPECTED_EXTRACTS) -> DataFrame:
+    """Every landed extract, whatever its name; fail when an expected one is missing."""
     for name in expected:
         folder = posixpath.join(path, f"archivo={name}")
         try:
-            frames.append(spark.read.parquet(folder).withColumn("archivo", F.lit(name)))
+            spark.read.parquet(folder)
         except AnalysisException as err:
             raise FileNotFoundError(f"expected raw extract is missing: {folder}") from err
-    return frames
+    landed = spark.read.parquet(path)
+    return landed.withColumn("archivo", F.col("archivo").cast("string"))
 
 
 def run_aviation_load(
@@ -131,13 +131,13 @@ def run_aviation_load(
     write_parquet(airport_registry, posixpath.join(raw_dir, "airport_registry"))
     done("land")
 
-    extracts = read_landed_extracts(spark, posixpath.join(raw_dir, "flight_moves"))
+    landed = read_landed_extracts(spark, posixpath.join(raw_dir, "flight_moves"))
     registry = spark.read.parquet(posixpath.join(raw_dir, "airport_registry"))
     stage_flights = f"{namespace}.stage_flights"
     stage_airports = f"{namespace}.stage_airports"
     create_text_stage(spark, stage_flights, list(FLIGHT_COLUMNS), posixpath.join(stage_dir, "flights"))
     create_text_stage(spark, stage_airports, list(AIRPORT_COLUMNS), posixpath.join(stage_dir, "airports"))
-    reload_stage(stage_flight_rows(*extracts), stage_flights, posixpath.join(stage_dir, "flights"))
+    reload_stage(stage_flight_rows(landed), stage_flights, posixpath.join(stage_dir, "flights"))
     reload_stage(stage_airport_rows(registry), stage_airports, posixpath.join(stage_dir, "airports"))
     done("stage")
 

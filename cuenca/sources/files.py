@@ -18,15 +18,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 SEMICOLON_CSV = {"sep": ";", "quote": '"', "escape": '"', "multiLine": "false"}
 # Options of ','-separated files with the reader's defaults (backslash escape).
 COMMA_CSV = {"sep": ","}
-# Options of the headerless text stage: NULL is written as \N and empty text as "",
-# quotes are doubled and spaces kept, so every value but the literal text \N reads
+# Options of the headerless text stage: NULL is written as \N after a space and empty text
+# as "", quotes are doubled and spaces kept. Staged values are trimmed, so every one reads
 # back exactly.
 STAGE_TEXT = {
     "sep": ";",
     "header": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": " \\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -16,11 +16,15 @@ from cuenca.plans import rentals as rt
 BATCH_COLUMN = "batch_id"
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Parquet files arriving under ``path`` (a folder or a glob), as a stream with a fixed schema."""
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """Parquet files arriving under ``path`` (a folder or a glob), as a stream with a fixed schema.
+
+    A micro-batch takes all files that wait, or as many as ``max_bytes_per_trigger``
+    (for example ``'200g'``) allows.
+    """
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)
 
 

@@ -10,7 +10,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("flight_moves", "airport_registry", "rental_listings", "state_lookup", "web_hits")
+RAW_TABLES = (
+    "flight_moves", "airport_registry", "rental_listings", "state_lookup", "web_hits", "flight_operations", "airport_weather",
+)
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from cuenca.jobs import warehouse as wj
 from cuenca.plans import aviation as av
 from cuenca.plans import ecommerce as ec
 from cuenca.plans import flight_quality as fq
+from cuenca.plans import operations
 from cuenca.plans import rentals as rt
 from cuenca.plans import warehouse as wh
 from tests.conftest import duck, normalise
@@ -41,7 +42,11 @@ CASES = [
     (aj.airport_daily_movements, av.AIRPORT_DAILY_MOVEMENTS_SQL),
     (aj.airline_monthly_passengers, av.AIRLINE_MONTHLY_PASSENGERS_SQL),
     (aj.passenger_outliers, av.PASSENGER_OUTLIERS_SQL),
-    (aj.load_factor, av.LOAD_FACTOR_SQL),
+    (aj.route_seasonality, av.ROUTE_SEASONALITY_SQL),
+    (aj.airline_punctuality, operations.AIRLINE_PUNCTUALITY_SQL),
+    (aj.weather_delay_impact, operations.WEATHER_DELAY_IMPACT_SQL),
+    (wj.standard_airline_names, operations.STANDARD_AIRLINE_NAMES_SQL),
+    (ej.channel_funnel, ec.CHANNEL_FUNNEL_SQL),
     (aj.airport_network_components, av.AIRPORT_NETWORK_COMPONENTS_SQL),
     (aj.airline_route_share, av.AIRLINE_ROUTE_SHARE_SQL),
     (aj.airport_peak_hours, av.AIRPORT_PEAK_HOURS_SQL),

@@ -87,8 +87,9 @@ def test_load_fails_when_an_extract_is_missing(spark, small_dir, tmp_path):
 
 def test_audit_fails_when_an_extract_has_no_rows(spark, small_dir):
     moves = aj.raw_flights(spark, small_dir).where(F.col("archivo") == "informe_2021.csv")
-    with pytest.raises(Exception, match="expected extract has no rows"):
-        fq.audit_loaded_files(moves).collect()
+    for use in (lambda df: df.count(), lambda df: df.select("archivo").collect(), lambda df: df.collect()):
+        with pytest.raises(FileNotFoundError, match="informe_202206.csv"):
+            use(fq.audit_loaded_files(moves))
     assert {r["archivo"] for r in fq.audit_loaded_files(aj.raw_flights(spark, small_dir)).collect()} == {
         "informe_2021.csv", "informe_202206.csv",
     }
