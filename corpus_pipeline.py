@@ -52,8 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the SentencePiece ids of every text."""
-    ids = subword_pieces.piece_ids(F.col("text"), load_pieces())
-    return docs.withColumn("piece_ids", ids).withColumn("n_pieces", F.size("piece_ids"))
+    return subword_pieces.with_piece_ids(docs, load_pieces()).withColumn("n_pieces", F.size("piece_ids"))
 
 
 STAGES = [

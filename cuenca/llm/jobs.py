@@ -101,9 +101,9 @@ def load_pieces(tokenizer_dir: str | None = None) -> subword_pieces.Pieces:
 
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of each document, their number, and whether they decode to the same text."""
-    encoded = subword_pieces.checked_piece_ids(F.col("text"), load_pieces())
-    found = read_table(spark, data_dir, "documents").select("doc_id", encoded.alias("encoded"))
-    return found.select("doc_id", "encoded.piece_ids", F.size("encoded.piece_ids").alias("n_pieces"), "encoded.round_trip")
+    docs = read_table(spark, data_dir, "documents")
+    encoded = subword_pieces.with_piece_ids(docs, load_pieces(), keep=["doc_id"], checked=True)
+    return encoded.withColumn("n_pieces", F.size("piece_ids"))
 
 
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

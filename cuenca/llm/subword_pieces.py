@@ -16,15 +16,17 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cuenca.llm.words import ragged
+from cuenca.llm.words import ragged, text_slices
 
 MARK = "▁"
-# Characters of text encoded with one trie.
-BATCH_CHARS = 5_000_000
+# Bytes of text encoded with one trie.
+BATCH_BYTES = 4_000_000
 # Remembered answers about neighbouring pieces, per Python worker.
 REMEMBERED_PAIRS = 300_000
 # Encoded words kept for later batches, per Python worker.
@@ -208,40 +210,34 @@ def _restore(pieces, scores, byte_ids, unknown, by_merges) -> Pieces:
     return _RESTORED[key]
 
 
-def _batches(texts: pd.Series) -> Iterator[list[str | None]]:
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text or "")
-        if size >= BATCH_CHARS:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def with_piece_ids(docs: DataFrame, pieces: Pieces, keep: list[str] | None = None, checked: bool = False) -> DataFrame:
+    """The ``keep`` columns of ``docs`` (by default all) with the ids of its ``text`` as ``piece_ids``.
 
-
-def piece_ids(text: Column, pieces: Pieces) -> Column:
-    """Ids of a text column; null and empty texts give an empty array."""
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([ids for part in _batches(texts) for ids in pieces.encode(part)], dtype=object)
-
-    return encode(text)
-
-
-def checked_piece_ids(text: Column, pieces: Pieces) -> Column:
-    """Struct ``piece_ids, round_trip``: the ids, and whether they decode to exactly the text."""
-
-    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            ids = [row for part in _batches(texts) for row in pieces.encode(part)]
-            same = [pieces.decode(row) == (text or "") for row, text in zip(ids, texts)]
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "round_trip": pd.Series(same, dtype=bool)})
-
-    return encode(text)
+    Null and empty texts give an empty array. With ``checked``, ``round_trip`` tells whether
+    the ids decode to exactly the text. Columns of ``docs`` with these names are replaced.
+    Texts pass in parts of about ``BATCH_BYTES``, whatever number of rows arrives together.
+    """
+    added = ["piece_ids", "round_trip"][: 1 + checked]
+    keep = [c for c in keep or docs.columns if c not in added]
+    schema = T.StructType([docs.schema[c] for c in keep]).add("piece_ids", T.ArrayType(T.IntegerType()))
+    if checked:
+        schema = schema.add("round_trip", T.BooleanType())
+
+    def encode(batches):
+        for batch in batches:
+            done = 0
+            for part in text_slices(batch.column("text"), BATCH_BYTES):
+                texts = part.to_pylist()
+                ids = pieces.encode(texts)
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                columns = [batch.column(c).slice(done, len(texts)) for c in keep]
+                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)))
+                if checked:
+                    columns.append(pa.array([pieces.decode(row) == (text or "") for row, text in zip(ids, texts)], pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, [*keep, *added])
+                done += len(texts)
+
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(encode, schema)
 
 
 def text_of_ids(ids: Column, pieces: Pieces) -> Column:

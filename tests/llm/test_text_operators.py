@@ -106,8 +106,10 @@ def test_pieces_equal_the_library_and_decode(spark):
     for text, ids in zip(texts, pieces.encode(texts)):
         assert ids.tolist() == library.encode(text)
         assert pieces.decode(ids) == text
-    column = frame(spark, texts).select(subword_pieces.text_of_ids(subword_pieces.piece_ids(F.col("text"), pieces), pieces).alias("t"))
-    assert [r["t"] for r in column.collect()] == texts
+    encoded = subword_pieces.with_piece_ids(frame(spark, [*texts, None]), pieces, checked=True)
+    found = encoded.withColumn("t", subword_pieces.text_of_ids(F.col("piece_ids"), pieces)).orderBy("doc_id").collect()
+    assert [r["t"] for r in found] == [*texts, ""]
+    assert all(r["round_trip"] for r in found)
 
 
 def test_highest_score_segmentation():
