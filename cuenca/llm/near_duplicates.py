@@ -228,6 +228,15 @@ def _labels(links: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(labels.select("doc_id", F.coalesce("linked", "doc_id").alias("component")), "near_duplicates", "components")
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after ``links`` between documents (``a, b``) join some of the components."""
+    for side in ("a", "b"):
+        links = links.join(labels.select(F.col("doc_id").alias(side), F.col("component").alias(f"of_{side}")), side)
+    found = connected_components(links.select("of_a", "of_b").distinct(), "of_a", "of_b")
+    wider = found.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    return labels.join(wider, "component", "left").select("doc_id", F.coalesce("wider", "component").alias("component"))
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of every document under links of similarity 0.75 or more on 5-word shingles.
 
@@ -237,8 +246,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     component_id`` (smallest id reachable) per row; rows that repeat a ``doc_id`` with the
     same text give equal rows.
 
-    Within each bucket, members are first compared with its smallest and largest id; only
-    where that leaves near components apart are all their members compared.
+    The smallest and the largest id of each bucket stand for it. A document is first compared
+    with two of those it meets: the smallest and the one that looks closest. Wherever that
+    leaves near components apart, all their members are compared.
     """
     signed = materialize(sign_documents(docs), "near_duplicates", "signatures")
     classes = signed.where("n_shingles > 0").groupBy("print", "n_shingles").agg(
@@ -256,7 +266,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near_duplicates", "texts")
     stars = buckets.withColumn("end", F.explode(F.array("low", "high"))).select(member.alias("m"), "end")
     stars = stars.where((F.col("m.doc_id") != F.col("end.doc_id")) & _promising(F.col("m"), F.col("end")))
-    pairs = stars.select(F.least("m.doc_id", "end.doc_id").alias("b"), F.greatest("m.doc_id", "end.doc_id").alias("a"))
+    closeness = F.struct(estimated_similarity(F.col("m.bits"), F.col("end.bits")), -F.col("end.doc_id"))
+    ends = stars.groupBy("m.doc_id").agg(F.min("end.doc_id").alias("smallest"), F.max_by("end.doc_id", closeness).alias("closest"))
+    met = ends.select("doc_id", F.explode(F.array("smallest", "closest")).alias("end"))
+    pairs = met.select(F.least("doc_id", "end").alias("b"), F.greatest("doc_id", "end").alias("a"))
     links = materialize(confirmed_links(pairs.distinct(), texts), "near_duplicates", "links")
 
     groups = _labels(links, texts)
@@ -264,7 +277,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     involved = near.select(F.explode(F.array("low", "high")).alias("component")).distinct()
     more = materialize(links_between(near, groups.join(involved, "component", "left_semi"), texts), "near_duplicates", "links")
     if not more.isEmpty():
-        groups = _labels(links.union(more), texts)
+        groups = _joined(groups, more)
 
     labels = classes.select("print", "n_shingles", "doc_id").join(groups, "doc_id", "left")
     labels = labels.select("print", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
