@@ -2,8 +2,9 @@
 
 A bounded sample is halved again and again into clusters of equal size. Every vector goes
 to the list of its nearest centroid and, near a boundary, to further lists that are almost
-as near. A query walks a graph of the centroids to its nearest lists, drops those much
-farther than the first, and compares itself exactly with their vectors.
+as near. A query walks a graph of the centroids to its nearest lists and compares itself
+exactly with their vectors. How many lists that takes depends on the table, so it is
+measured on some of the queries, whose true neighbours a full comparison finds.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ LIST_VECTORS = 384
 BLOCK = 2_048
 # A vector joins further lists up to this ratio of its nearest centroid's distance.
 BOUNDARY_RATIO, REPLICAS = 1.03, 2
-# A query searches lists up to this ratio of its nearest centroid's distance.
-PRUNING_RATIO, PROBES = 2.0, 56
+# A query searches at least this many lists, and more until it finds this share of its neighbours.
+PROBES, RECALL = 56, 0.95
+# Queries that the share is measured on.
+TRIED = 200
 # Centroids kept in view while placing a vector that is stored.
 PLACING_WIDTH = 12
 DEGREE = 24
@@ -63,8 +66,14 @@ class CentroidGraph:
         entries = rng.permutation(len(centroids))[: max(PROBES, int(len(centroids) ** 0.5))]
         return cls(centroids, np.array(near, np.int64) if near else np.zeros((0, 0), np.int64), entries)
 
-    def nearest(self, vectors: np.ndarray, width: int = PROBES) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each vector, nearest first, and their distances."""
+        if len(self.centroids) <= width * DEGREE:  # a walk would come to almost all of them
+            if not len(self.centroids):
+                return np.zeros((len(vectors), 0), np.int64), np.zeros((len(vectors), 0))
+            squares = (vectors**2).sum(1)[:, None] + (self.centroids**2).sum(1) - 2 * vectors @ self.centroids.T
+            order = np.argsort(squares, axis=1, kind="stable")[:, :width]
+            return order, np.sqrt(np.maximum(np.take_along_axis(squares, order, 1), 0))
 
         def apart(ids):
             return np.sqrt(((self.centroids[ids] - vectors[:, None]) ** 2).sum(2))
@@ -85,12 +94,13 @@ class CentroidGraph:
             distance = np.concatenate([distance, np.where(known, np.inf, apart(new))], 1)
             walked = np.concatenate([walked, known], 1)
 
-    def lists(self, vectors: np.ndarray, ratio: float, most: int) -> list[np.ndarray]:
-        """Lists of each vector: the nearest, and others within ``ratio`` of its distance."""
+    def lists(self, vectors: np.ndarray, most: int, ratio: float | None = None) -> list[np.ndarray]:
+        """The ``most`` nearest lists of each vector; with a ``ratio``, only those within it of the first one's distance."""
         result = []
         for start in range(0, len(vectors), 500):
             part = self.nearest(vectors[start : start + 500], max(most, PLACING_WIDTH))
-            keep = part[1][:, :most] <= part[1][:, :1] * ratio + 1e-12
+            near = part[1][:, :most]
+            keep = np.isfinite(near) if ratio is None else near <= near[:, :1] * ratio + 1e-12
             result += [ids[:most][k].astype(np.int32) for ids, k in zip(part[0], keep)]
         return result
 
@@ -108,15 +118,46 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (lengths["n"] if lengths else 0))
 
 
-def _with_lists(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
+def _with_lists(rows: DataFrame, graph: CentroidGraph, most: int, ratio: float | None = None) -> DataFrame:
     def place(batches):
         for batch in batches:
             if len(batch):
-                yield batch.assign(lists=graph.lists(np.array(batch["embedding"].tolist()), ratio, most))
+                yield batch.assign(lists=graph.lists(np.array(batch["embedding"].tolist()), most, ratio))
 
     return rows.mapInPandas(place, ", ".join(f"{n} {t}" for n, t in rows.dtypes) + ", lists array<int>")
 
 
+def lists_to_search(placed: DataFrame, asking: DataFrame, graph: CentroidGraph, k: int) -> int:
+    """How many of its nearest lists a query searches to find ``RECALL`` of its ``k`` neighbours.
+
+    Compares up to ``TRIED`` of the queries with every vector of ``placed`` (``embedding,
+    lists``). Copies of a query stand in its own lists, so only other vectors count.
+    """
+    if len(graph.centroids) <= PROBES:
+        return max(1, len(graph.centroids))
+    tried = np.array([r["embedding"] for r in asking.select("embedding").orderBy(F.xxhash64("embedding")).limit(TRIED).collect()])
+
+    def closest(batches):
+        for batch in (b for b in batches if len(b)):
+            points = np.array(batch["embedding"].tolist())
+            for query, vector in enumerate(tried):
+                distance = ((points - vector) ** 2).sum(1)
+                best = np.argsort(np.where(distance > 0, distance, np.inf), kind="stable")[:k]
+                best = best[distance[best] > 0]
+                yield pd.DataFrame({"query": query, "distance": distance[best], "lists": batch["lists"].iloc[best].tolist()})
+
+    found = placed.select("embedding", "lists").mapInPandas(closest, "query int, distance double, lists array<int>")
+    order = Window.partitionBy("query").orderBy("distance")
+    true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "lists").collect()
+    probes = PROBES
+    while probes < len(graph.centroids):
+        searched = [set(lists.tolist()) for lists in graph.lists(tried, probes)]
+        if sum(not searched[r["query"]].isdisjoint(r["lists"]) for r in true) >= RECALL * len(true):
+            break
+        probes += probes // 8
+    return min(probes, len(graph.centroids))
+
+
 def _compare(k: int):
     def compare(stored: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -133,14 +174,15 @@ def _compare(k: int):
     return compare
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, list_vectors: int = LIST_VECTORS) -> DataFrame:
     """The ``k`` nearest other vectors of each query row: ``query_id, rank, vec_id, score``.
 
     Both inputs have ``vec_id, embedding``; other columns are ignored. ``score`` is the
     Euclidean distance in double precision, ties go to the smaller ``vec_id``, and a row
     that repeats an id counts once. Vectors that ``usable_vectors`` leaves out neither ask
     nor answer. Equal vectors are stored once with their ``k + 1`` smallest ids, which is
-    all that any answer can use; the rest of a large group of copies costs nothing.
+    all that any answer can use; the rest of a large group of copies costs nothing. Lists
+    hold about ``list_vectors`` vectors.
     """
     wanted = k + 1  # a query may find itself
     copies = Window.partitionBy("embedding").orderBy("vec_id")
@@ -149,16 +191,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     total = points.count()
     share = min(1.0, SAMPLE / max(total, 1))
     sample = points.where(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < share * 1_000_000).select("embedding").toPandas()
-    graph = CentroidGraph.fit(np.array(sample["embedding"].tolist()), min(MOST_LISTS, max(1, total // LIST_VECTORS)))
+    graph = CentroidGraph.fit(np.array(sample["embedding"].tolist()), min(MOST_LISTS, max(1, total // list_vectors)))
 
-    stored = _with_lists(points, graph, BOUNDARY_RATIO, REPLICAS).withColumn("list", F.explode("lists")).drop("lists")
-    stored = materialize(stored, "vector_search", "lists")
+    placed = materialize(_with_lists(points, graph, REPLICAS, BOUNDARY_RATIO), "vector_search", "lists")
+    stored = placed.withColumn("list", F.explode("lists")).drop("lists")
     n_blocks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
     stored = stored.join(n_blocks, "list").withColumn("block", F.pmod(F.xxhash64("ids"), "n_blocks").cast("int"))
 
     rows = usable_vectors(queries).dropDuplicates(["vec_id"])
     asking = rows.groupBy("embedding").agg(F.min("vec_id").alias("query"))
-    probes = _with_lists(asking, graph, PRUNING_RATIO, PROBES).withColumn("list", F.explode("lists")).drop("lists")
+    probes = _with_lists(asking, graph, lists_to_search(placed, asking, graph, k)).withColumn("list", F.explode("lists")).drop("lists")
     every_block = n_blocks.select("list", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
     probes = probes.join(every_block, "list")
     found = stored.groupBy("list", "block").cogroup(probes.groupBy("list", "block")).applyInPandas(

@@ -137,6 +137,21 @@ def test_nearest_vectors(spark):
     assert posting_search.nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+@pytest.mark.parametrize("size", [4_000, 12_000])
+def test_nearest_vectors_in_many_lists(spark, monkeypatch, size):
+    points = np.random.default_rng(size).normal(0, 1, (size, 24))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    searched, measure = [], posting_search.lists_to_search
+    monkeypatch.setattr(posting_search, "lists_to_search", lambda *given: searched.append(measure(*given)) or searched[-1])
+    found = posting_search.nearest_vectors(vectors, vectors.where("vec_id % 40 = 0"), list_vectors=10).toPandas()
+    assert searched[0] < size / 10 / 2
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        hits += len(set(np.argsort(((points - points[query]) ** 2).sum(1))[1:11]) & set(own["vec_id"]))
+    assert hits / (size / 40 * 10) >= 0.9
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = list(ODD) + ["x", "ONE  two"]
     for seed in range(25):
