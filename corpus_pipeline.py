@@ -27,16 +27,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
+    """Keep one document of each near-duplicate group: the one with the smallest id. Documents without an id stay."""
     groups = near_duplicates.group_near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.find_test_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the benchmark, known by their text since an id may be missing."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.find_test_passages(texts, read_table(spark, data_dir, "benchmark"))
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit"))
+    return docs.join(hit, F.xxhash64(docs["text"]) == hit["hit"], "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -113,9 +113,9 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate group of each document; the smallest id of a group is kept."""
+    """Near-duplicate group of each document; the smallest id of a group is kept, and so is a document without an id."""
     found = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -244,14 +244,15 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     space, A-Z lower-cased; a text of fewer than five words is one shingle; one without
     words (or null) has none and links with nothing. Returns ``doc_id, n_shingles,
     component_id`` (smallest id reachable) per row; rows that repeat a ``doc_id`` with the
-    same text give equal rows.
+    same text give equal rows. A row without a ``doc_id`` belongs to no group: its
+    ``component_id`` is null and it links no others.
 
     The smallest and the largest id of each bucket stand for it. A document is first compared
     with two of those it meets: the smallest and the one that looks closest. Wherever that
     leaves near components apart, all their members are compared.
     """
     signed = materialize(sign_documents(docs), "near_duplicates", "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("print", "n_shingles").agg(
+    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("print", "n_shingles").agg(
         F.min(F.struct("doc_id", "bits", "bands")).alias("first")
     )
     classes = materialize(
@@ -282,5 +283,5 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     labels = classes.select("print", "n_shingles", "doc_id").join(groups, "doc_id", "left")
     labels = labels.select("print", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     return signed.select("doc_id", "n_shingles", "print").join(labels, ["print", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )

@@ -183,6 +183,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.group_near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_documents_without_an_id(spark, odd_dir):
+    import corpus_pipeline
+
+    base = words(60, 1, 5000)
+    copy, near, other = " ".join(base), " ".join(base[:-1] + ["end"]), " ".join(words(60, 2, 5000))
+    rows = [(None, copy), (3, copy), (4, copy), (5, near), (None, near), (6, other), (None, "Alone")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.group_near_duplicates(docs).select("doc_id", "component_id").collect()
+    assert sorted(tuple(r) for r in found if r["doc_id"]) == [(3, 3), (4, 3), (5, 3), (6, 6)]
+    assert [r["component_id"] for r in found if not r["doc_id"]] == [None] * 3
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, odd_dir)
+    assert sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["3", "6", "None", "None", "None"]
+    passage = jobs.read_table(spark, odd_dir, "benchmark").where("length(text) > 80").first()["text"]
+    tested = spark.createDataFrame([(None, passage), (None, "Alone"), (1, passage), (2, other)], "doc_id bigint, text string")
+    assert {r["text"] for r in corpus_pipeline.drop_benchmark_passages(spark, tested, odd_dir).collect()} == {"Alone", other}
+
+
 def test_page_text():
     model = page_content.train_page_model()
     page = (
