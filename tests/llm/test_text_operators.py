@@ -210,6 +210,7 @@ def test_page_text():
     assert model.extract(page) == "A & B First bold line. Second é."
     assert model.extract(None) == model.extract("") == model.extract("<nav><a>Home</a></nav>") == ""
     assert model.extract(page[: page.index("</article>") - 4]).startswith("A & B First bold line. Second é.")
+    assert model.extract(page.replace("</head>", "")) == model.extract(page.replace("</head><body>", "")) == model.extract(page)
 
 
 def test_marginals_are_exact():
