@@ -14,11 +14,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sentence identifiers and what a normalised sentence must hold: lower case, single blanks,
-# no quotes or comment signs. A version found there belongs to the identifier.
+# no quotes or comment signs. A version found there belongs to the identifier; names may lack one.
 _BY_NAME = r"\b(?:licensed|released|distributed|available) under (?:a |the )?(?:terms of the )?"
-_VERSION = r",? ?(?:version |v)?(?P<version>\d(?:\.\d)?)"
+_VERSION = r"(?:,? ?(?:version |v)?(?P<version>\d(?:\.\d)?))?"
 _LATER = r"(?P<later>,? or \(?(?:at your option\)? )?(?:any )?later)?"
 _FREE = r"is free software[:;,] you can redistribute it and/or modify it under the terms of the gnu "
+_CC = _BY_NAME + r"(?:creative commons|cc)[ -](?:by|attribution)"
+_NC, _SA, _ND = r"[ -](?:nc|non-?commercial)", r"[ -](?:sa|share[ -]?alike)", r"[ -](?:nd|no-?deriv(?:ative)?s?)"
+# No further condition follows, so "by" is not taken for "by-sa".
+_CC_END = rf"(?![a-z]|{_NC}|{_SA}|{_ND})(?: license)?" + _VERSION
 SENTENCES = {
     "mit-grant": r"permission is hereby granted,? free of charge,? to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all",
@@ -41,10 +45,13 @@ SENTENCES = {
     "gpl-name": _BY_NAME + "gnu general public license" + _VERSION + _LATER,
     "lgpl-name": _BY_NAME + "gnu (?:lesser|library) general public license" + _VERSION + _LATER,
     "agpl-name": _BY_NAME + "gnu affero general public license" + _VERSION + _LATER,
-    "mpl-name": r"subject to the terms of the mozilla public license" + _VERSION,
-    "cc-by-name": _BY_NAME + r"(?:creative commons|cc)[ -]by" + _VERSION,
-    "cc-by-sa-name": _BY_NAME + r"(?:creative commons|cc)[ -]by-sa" + _VERSION,
-    "cc-by-nc-name": _BY_NAME + r"(?:creative commons|cc)[ -]by-nc" + _VERSION,
+    "mpl-name": rf"(?:subject to the terms of the |{_BY_NAME})mozilla public license" + _VERSION,
+    "cc-by-name": _CC + _CC_END,
+    "cc-by-sa-name": _CC + _SA + _CC_END,
+    "cc-by-nc-name": _CC + _NC + _CC_END,
+    "cc-by-nd-name": _CC + _ND + _CC_END,
+    "cc-by-nc-sa-name": _CC + _NC + _SA + _CC_END,
+    "cc-by-nc-nd-name": _CC + _NC + _ND + _CC_END,
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "zlib-grant": r"permission is granted to anyone to use this software for any purpose, including commercial applications",
     "copyright": r"\bcopyright (?:\(c\) |© )?\d{4}",
@@ -62,13 +69,16 @@ RULES = [
     ("GPL", ["gpl-free", "gnu-version?"]),
     ("LGPL", ["lgpl-free", "gnu-version?"]),
     ("AGPL", ["agpl-free", "gnu-version?"]),
-    ("GPL", ["gpl-name"]),
-    ("LGPL", ["lgpl-name"]),
-    ("AGPL", ["agpl-name"]),
+    ("GPL", ["gpl-name", "gnu-version?"]),
+    ("LGPL", ["lgpl-name", "gnu-version?"]),
+    ("AGPL", ["agpl-name", "gnu-version?"]),
     ("MPL", ["mpl-name"]),
     ("CC-BY", ["cc-by-name"]),
     ("CC-BY-SA", ["cc-by-sa-name"]),
     ("CC-BY-NC", ["cc-by-nc-name"]),
+    ("CC-BY-ND", ["cc-by-nd-name"]),
+    ("CC-BY-NC-SA", ["cc-by-nc-sa-name"]),
+    ("CC-BY-NC-ND", ["cc-by-nc-nd-name"]),
     ("MIT", ["mit-name"]),
     ("BSD-2-Clause", ["bsd-2-name"]),
     ("BSD-3-Clause", ["bsd-3-name"]),
@@ -77,7 +87,8 @@ RULES = [
 ]
 
 # Texts without any of these hold no sentence of the table.
-_HINTS = ("licen", "copyright", "permission", "redistribut", "public domain", "rights reserved")
+_HINTS = ("licen", "copyright", "permission", "redistribut", "unencumbered", "reserved", "provided", "bsd", "commons")
+_CC_HINT = re.compile(r"cc\b")
 _SENTENCES = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 _RULED = {part.rstrip("?") for _, rule in RULES for part in rule}
 _NOISE = re.compile(r"[\"'`“”‘’*#/]+(?=\s|$)|(?:^|(?<=\s))[\"'`“”‘’*#/]+")
@@ -102,9 +113,12 @@ def sentence_ids(text: str) -> list[tuple[str, str]]:
 
 
 def match_rules(sequence: list[tuple[str, str]]) -> list[str]:
-    """Licences that the identifiers stand for, in order, each once; a version follows its name."""
+    """Licences that the identifiers stand for, in order, each once; a version follows its name.
+
+    A name without a version adds nothing to the same name with one.
+    """
     sequence = [s for s in sequence if s[0] in _RULED]
-    names: list[str] = []
+    names: list[tuple[str, str]] = []
     at = 0
     while at < len(sequence):
         for name, rule in RULES:
@@ -115,19 +129,19 @@ def match_rules(sequence: list[tuple[str, str]]) -> list[str]:
                 elif not part.endswith("?"):
                     break
             else:
-                version = "".join(v for _, v in sequence[at:end])
-                names.append(f"{name}-{version}" if version else name)
+                names.append((name, max((v for _, v in sequence[at:end]), key=len)))
                 at = end
                 break
         else:
             at += 1
-    return list(dict.fromkeys(names))
+    versioned = {name for name, version in names if version}
+    return list(dict.fromkeys(f"{n}-{v}" if v else n for n, v in names if v or n not in versioned))
 
 
 def find_licenses(text: str | None) -> tuple[list[str], list[str]]:
     """Licences of a text and the identifiers of its known sentences."""
     low = (text or "").lower()
-    if not any(hint in low for hint in _HINTS):
+    if not any(hint in low for hint in _HINTS) and not _CC_HINT.search(low):
         return [], []
     sequence = sentence_ids(text)
     return match_rules(sequence), [name for name, _ in sequence]

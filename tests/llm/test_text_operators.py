@@ -39,6 +39,18 @@ def test_licenses():
     assert found(gpl)[0] == ["GPL-2"]
     assert found("He had a license to drive and asked for permission.") == ([], [])
     assert found(None) == found("") == ([], [])
+    for name, licence in {
+        "Apache License": "Apache", "GNU General Public License": "GPL", "GNU Lesser General Public License": "LGPL",
+        "GNU Affero General Public License": "AGPL", "Mozilla Public License": "MPL", "Creative Commons Attribution License": "CC-BY",
+        "CC BY": "CC-BY", "CC-BY-SA": "CC-BY-SA", "Creative Commons Attribution-ShareAlike": "CC-BY-SA",
+        "Creative Commons Attribution-NonCommercial": "CC-BY-NC", "CC BY-NC-SA": "CC-BY-NC-SA", "CC BY-ND": "CC-BY-ND",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0", "CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+    }.items():
+        assert found(f"Some prose. Released under the {name}.")[0] == [licence]
+    assert found("Released under the GNU General Public License, either version 2 of the License, or later.")[0] == ["GPL-2 or later"]
+    assert found("Licensed under the Apache License. Licensed under the Apache License 2.0.")[0] == ["Apache-2.0"]
+    assert found("The software is provided as is.")[1] == ["as-is"]
+    assert found('This software is provided by the authors "as is" and any express or implied warranties')[1] == ["bsd-disclaimer"]
 
 
 def test_shared_passages_match_a_plain_search(spark):
