@@ -19,10 +19,15 @@ from cuenca.llm import (
     quality_network,
     secret_ledger,
     subword_pieces,
+    target_resampling,
+    toxicity_votes,
+    vector_codes,
 )
 
 # Texts with this probability of good quality or more are predicted to be good.
 GOOD_QUALITY = 0.7
+# Texts with this probability of being toxic or more are predicted to be toxic.
+TOXIC = 0.5
 # The file of SentencePiece pieces in the tokenizer folder.
 PIECES_FILE = "piece_bpe_32k.model"
 
@@ -128,3 +133,27 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dialogue from the perspective of each participant."""
     return chat_perspectives.render_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words resemble the benchmark's."""
+    drawn = target_resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def code_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of each vector, its error, and the error of all vectors with the same label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digits = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document from a model trained outside the held-out fold."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5, 0)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity_votes.train_toxicity(docs.where(~held_out), labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_votes.toxicity_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))

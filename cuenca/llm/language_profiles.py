@@ -128,8 +128,8 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANG
 
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, gram bigint, n bigint")
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(by_count) - 1)
-    found = top.where(F.col("rank") < PROFILE_LENGTH).select("lang", "gram", "rank").toPandas()
+    top = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("place", F.row_number().over(by_count))
+    found = top.where(F.col("place") <= PROFILE_LENGTH).select("lang", "gram", (F.col("place") - 1).alias("rank")).toPandas()
     languages, grams = sorted(found["lang"].unique()), np.unique(found["gram"].to_numpy(np.int64))
     ranks = np.full((len(grams), len(languages)), PROFILE_LENGTH, np.int64)
     ranks[np.searchsorted(grams, found["gram"]), found["lang"].map(languages.index)] = found["rank"]
@@ -154,4 +154,5 @@ def language_of(text: Column, profiles: Profiles) -> Column:
                 scores.append(found[1])
             yield pd.DataFrame({"lang": names, "score": np.concatenate(scores) if scores else []})
 
-    return nearest(text)
+    # Spark repeats a deterministic function for every later step that reads its result.
+    return nearest.asNondeterministic()(text)

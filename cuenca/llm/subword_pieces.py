@@ -31,6 +31,8 @@ BATCH_BYTES = 4_000_000
 REMEMBERED_PAIRS = 300_000
 # Encoded words kept for later batches, per Python worker.
 REMEMBERED_WORDS = 250_000
+# Longer words, such as whole lines of languages without blanks, are encoded anew each time.
+LONGEST_REMEMBERED = 40
 
 # No piece holds a mark after another character or a line break, so words never interact.
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
@@ -175,7 +177,7 @@ class Pieces:
         new = self.encode_words(w for w in index if w not in known)
         words = [new[w] if w in new else known[w] for w in index]
         if len(known) < REMEMBERED_WORDS:
-            known.update(new)
+            known.update((word, ids) for word, ids in new.items() if len(word) <= LONGEST_REMEMBERED)
         lengths = np.fromiter(map(len, words), np.int64, len(words)) // 4
         starts = np.cumsum(lengths) - lengths
         ids = np.frombuffer(b"".join(words), np.int32)

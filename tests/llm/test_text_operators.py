@@ -262,3 +262,13 @@ def test_pipeline_keeps_clean_documents(spark, folder, request):
     result = corpus_pipeline.run(spark, data_dir)
     assert result.columns == [*docs.columns, "piece_ids", "n_pieces"]
     assert 0.8 * docs.count() < result.count() <= docs.count()
+
+
+def test_language_stage_reads_each_text_once(spark, odd_dir):
+    import corpus_pipeline
+
+    docs = jobs.read_table(spark, odd_dir, "documents").withColumn("found", F.lit("kept"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd_dir)
+    assert kept.columns == docs.columns and kept.where("found = 'kept'").count() > 0
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
