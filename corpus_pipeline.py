@@ -21,9 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Profiles come from the documents' own ``lang`` labels, whose few errors a profile absorbs.
     """
     profiles = language_profiles.learn_profiles(docs.select("doc_id", "text", "lang"))
-    found = docs.withColumn("found_language", language_profiles.language_of(F.col("text"), profiles))
-    kept = found.where(F.col("found_language.score") > 0)
-    return kept.withColumn("lang", F.col("found_language.lang")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language_profiles.language_of(F.col("text"), profiles).alias("found"))
+    return found.where("found.score > 0").select(F.col("doc").withField("lang", F.col("found.lang")).alias("doc")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of every text."""
+    """Add the SentencePiece ids of every text and their number, in place of any columns ``piece_ids`` and ``n_pieces``."""
     return subword_pieces.with_piece_ids(docs, load_pieces()).withColumn("n_pieces", F.size("piece_ids"))
 
 
