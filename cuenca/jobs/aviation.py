@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cuenca.operators.clean import combine_extracts
 from cuenca.plans import aviation as plan
 from cuenca.plans import flight_quality as quality
-from cuenca.plans import operations
+from cuenca.plans import monitoring, names, network, operations
 from cuenca.sources.tables import AIRPORT_REGISTRY_COLUMNS, FLIGHT_MOVES_COLUMNS, read_table
 
 
@@ -160,3 +162,41 @@ def airline_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest hours of the day per airport."""
     return plan.airport_peak_hours(flights(spark, data_dir))
+
+
+def punctuality_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of being on time for every movement scheduled from 2022 on."""
+    moves, weather = (read_table(spark, data_dir, t) for t in ("flight_operations", "airport_weather"))
+    return operations.punctuality_prediction(moves, weather)
+
+
+def delay_carried_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing with the take-off that follows it, and the delays of both."""
+    return operations.delay_carried_over(read_table(spark, data_dir, "flight_operations"))
+
+
+def alternative_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far passengers of other routes would detour if they connected at each airport."""
+    return network.alternative_hubs(flights(spark, data_dir), raw_airports(spark, data_dir))
+
+
+def demand_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily movements with trend, weekday season and peak days."""
+    return monitoring.demand_peaks(flights(spark, data_dir))
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns whose values are distributed differently than in the extract before."""
+    return monitoring.extract_drift(raw_flights(spark, data_dir))
+
+
+def misspelt_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airline, airport and city names that differ by one or two characters."""
+    sources = (
+        ("airline", "flight_moves", "aerolinea_nombre"),
+        ("airline", "flight_operations", "aerolinea_nombre"),
+        ("airport", "airport_registry", "denominacion"),
+        ("city", "rental_listings", "city"),
+    )
+    rows = [read_table(spark, data_dir, table).select(F.lit(kind).alias("kind"), F.col(column).alias("name")) for kind, table, column in sources]
+    return names.misspelt_names(combine_extracts(*rows))

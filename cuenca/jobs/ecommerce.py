@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cuenca.operators import profile
+from cuenca.plans import baskets
 from cuenca.plans import ecommerce as plan
 from cuenca.sources.catalog import drop_entry, publish, reset_namespace
 from cuenca.sources.tables import WEB_HITS_COLUMNS, read_table
@@ -162,3 +163,18 @@ def profile_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows in the raw hits."""
     return profile.profile_duplicates(hits(spark, data_dir))
+
+
+def products_seen_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often seen in the same visits as each product."""
+    return baskets.products_seen_together(hits(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that filled a cart and bought nothing."""
+    return baskets.abandoned_carts(hits(spark, data_dir))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buying visits by the channel that first brought the visitor."""
+    return baskets.channel_attribution(hits(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cuenca.jobs.aviation import raw_airports, raw_flights
 from cuenca.plans import aviation as av
 from cuenca.plans import flight_quality as fq
+from cuenca.plans import star
 from cuenca.plans import warehouse as wh
 from cuenca.plans.operations import standard_airline_names as standard_names
 from cuenca.sources.catalog import create_text_stage, declare_table, drop_entry, publish, reload_stage, reset_namespace
@@ -125,3 +126,10 @@ def quarantine_flight_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             f"CREATE TABLE {ns}.{table} ({raw_cols}{extra}) USING parquet LOCATION '{posixpath.join(path, folder)}'"
         )
     return spark.table(f"{ns}.flights_quarantine")
+
+
+def publish_flight_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish movements with keys into an airline and an airport table as ``flight_star``; the movements with names."""
+    ns = _namespace(spark, "flight_star")
+    locations = {t: _table_dir(spark, ns, t) for t in star.TABLES}
+    return star.publish_flight_star(av.curate_flights(raw_flights(spark, data_dir)), raw_airports(spark, data_dir), ns, locations)

@@ -142,3 +142,26 @@ def weighted_pagerank(
         raise RuntimeError(f"ranks did not settle within {max_iter} rounds")
     total = ranks.select(F.sum("rank")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("rank"))
+
+
+def shortest_distances(edges: DataFrame, src: str = "src", dst: str = "dst", length: str = "length", max_rounds: int = 10_000) -> DataFrame:
+    """Length of the shortest directed way between every two different nodes that are connected.
+
+    Lengths are positive. Each round extends the distances that the last round improved by one
+    edge and keeps the smallest per pair, so the number of rounds is that of the edges on the longest of the
+    shortest ways. The result has a row per connected pair: suited to networks whose nodes,
+    unlike the rows behind them, are few. Returns ``src, dst, length``.
+    """
+    steps = edges.where(F.col(src) != F.col(dst)).groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.min(length).alias("length"))
+    steps = materialize(steps, STATE, "steps")
+    onward = steps.select(F.col("src").alias("dst"), F.col("dst").alias("end"), F.col("length").alias("more"))
+    known = steps.withColumn("improved", F.lit(True))
+    for _ in range(max_rounds):
+        longer = known.where("improved").join(onward, "dst").where("src <> end").select("src", F.col("end").alias("dst"), (F.col("length") + F.col("more")).alias("length"))
+        best = known.select("src", "dst", "length", F.col("length").alias("before")).unionByName(longer.withColumn("before", F.lit(None).cast("double")))
+        best = best.groupBy("src", "dst").agg(F.min("length").alias("length"), F.min("before").alias("before"))
+        improved = F.col("before").isNull() | (F.col("length") < F.col("before"))
+        known = materialize(best.select("src", "dst", "length", improved.alias("improved")), STATE, "distances")
+        if not _any(known, F.col("improved")):
+            return known.drop("improved")
+    raise RuntimeError(f"shortest ways did not settle within {max_rounds} rounds")

@@ -166,3 +166,25 @@ def hashed_sample(df: DataFrame, key: Column, fraction: float) -> DataFrame:
     """
     h = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
     return df.where(h < F.lit(fraction * 2**32))
+
+
+def profile_contents(df: DataFrame) -> DataFrame:
+    """Per column: ``rows`` of the table, ``filled`` (non-NULL) values and ``distinct_values`` among them.
+
+    Rows collapse to one per distinct (column, value) before anything is counted, so a
+    frequent value costs one row per task. A table without rows still lists its columns.
+    """
+
+    def text(name: str, kind: str) -> Column:
+        # adding zero makes the two floating-point zeros one value
+        return (quoted(name) + 0 if kind in ("float", "double") else quoted(name)).cast("string")
+
+    pairs = [F.struct(F.lit(c).alias("column_name"), text(c, kind).alias("value"), F.lit(1).alias("n")) for c, kind in df.dtypes]
+    names = F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name")
+    listed = df.sparkSession.range(1).select(names, F.lit(None).cast("string").alias("value"), F.lit(0).alias("n"))
+    values = df.select(_rows(pairs)).select("r.*").union(listed).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+    )

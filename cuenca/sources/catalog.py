@@ -9,7 +9,7 @@ files, are refused.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -104,3 +104,26 @@ def register_external(spark: SparkSession, table: str, schema: StructType, locat
     spark.sql(f"CREATE TABLE {_q(table)} ({cols}) USING parquet LOCATION {_lit(location)}")
     return spark.table(table)
 
+
+
+def declare_columns(spark: SparkSession, table: str, schema: StructType, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Point ``table`` at the Parquet folder ``location`` with the given columns and types; return it.
+
+    Unlike types inferred from folder names, a partition column keeps its declared type. A
+    folder that doesn't exist shows no rows.
+    """
+    cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(map(_q, partition_by))})" if partition_by else ""
+    drop_entry(spark, table)
+    spark.sql(f"CREATE TABLE {_q(table)} ({cols}) USING parquet{parts} LOCATION {_lit(location)}")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {_q(table)}")
+    return spark.table(table)
+
+
+def move_partition(spark: SparkSession, table: str, partition: Mapping[str, str], location: str) -> None:
+    """Make one partition of ``table`` show the files in ``location``; its earlier files stay where they are."""
+    spec = ", ".join(f"{_q(name)} = {_lit(value)}" for name, value in partition.items())
+    spark.sql(f"ALTER TABLE {_q(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION {_lit(location)}")
+    spark.sql(f"ALTER TABLE {_q(table)} PARTITION ({spec}) SET LOCATION {_lit(location)}")
+    spark.catalog.refreshTable(table)

@@ -9,10 +9,12 @@ from cuenca.jobs import ecommerce as ej
 from cuenca.jobs import rentals as rj
 from cuenca.jobs import warehouse as wj
 from cuenca.plans import aviation as av
+from cuenca.plans import baskets
 from cuenca.plans import ecommerce as ec
 from cuenca.plans import flight_quality as fq
-from cuenca.plans import operations
+from cuenca.plans import monitoring, operations
 from cuenca.plans import rentals as rt
+from cuenca.plans import star
 from cuenca.plans import warehouse as wh
 from tests.conftest import duck, normalise
 
@@ -46,6 +48,12 @@ CASES = [
     (aj.airline_punctuality, operations.AIRLINE_PUNCTUALITY_SQL),
     (aj.weather_delay_impact, operations.WEATHER_DELAY_IMPACT_SQL),
     (wj.standard_airline_names, operations.STANDARD_AIRLINE_NAMES_SQL),
+    (wj.publish_flight_star, star.FLIGHT_STAR_SQL),
+    (aj.demand_peaks, monitoring.DEMAND_PEAKS_SQL),
+    (aj.extract_drift, monitoring.EXTRACT_DRIFT_SQL),
+    (ej.products_seen_together, baskets.PRODUCTS_SEEN_TOGETHER_SQL),
+    (ej.abandoned_carts, baskets.ABANDONED_CARTS_SQL),
+    (ej.channel_attribution, baskets.CHANNEL_ATTRIBUTION_SQL),
     (ej.channel_funnel, ec.CHANNEL_FUNNEL_SQL),
     (aj.airport_network_components, av.AIRPORT_NETWORK_COMPONENTS_SQL),
     (aj.airline_route_share, av.AIRLINE_ROUTE_SHARE_SQL),
