@@ -23,7 +23,7 @@ PROFILE_LENGTH = 300
 TEXTS_PER_LANGUAGE = 5_000
 UNDETERMINED = "und"
 
-_SLICE = 500_000
+_SLICE = 200_000
 _HASH_BITS = np.uint64(40)
 
 

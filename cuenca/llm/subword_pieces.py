@@ -26,11 +26,11 @@ from cuenca.llm.words import ragged, text_slices
 
 MARK = "▁"
 # Bytes of text encoded with one trie.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 # Remembered answers about neighbouring pieces, per Python worker.
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_PAIRS = 150_000
 # Encoded words kept for later batches, per Python worker.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 # Longer words, such as whole lines of languages without blanks, are encoded anew each time.
 LONGEST_REMEMBERED = 40
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once: temporary arrays take about 60 times as much memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 750_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
