@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
-# Turn numbers rendered in one row; a longer dialogue continues in further sections.
-SECTION_TURNS = 512
 UNNAMED = "unknown"
 
 
-def _header(speaker: Column, perspective: Column) -> Column:
-    role = F.when(speaker == "system", "system").when(speaker == perspective, "assistant").otherwise(F.concat(F.lit("user name="), speaker))
-    return F.concat(F.lit(OPEN), role, F.lit("\n"))
+def _harmless(text: Column) -> Column:
+    """A text whose turn marks open or close nothing, because a blank follows their ``<``."""
+    return F.replace(text, F.lit("<|im_"), F.lit("< |im_"))
 
 
-def render_perspectives(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
-    """One row per dialogue, participant and section: ``conv_id, perspective, section, n_turns, text, trained``.
+def render_perspectives(turns: DataFrame) -> DataFrame:
+    """One row per dialogue and participant: ``conv_id, perspective, n_turns, text, trained``.
 
     Reads ``conv_id, turn, role, text`` and ignores other columns; every distinct ``role``
     but ``system`` is a participant. In ``text``, the participant's turns are the
@@ -28,45 +26,33 @@ def render_perspectives(turns: DataFrame, section_turns: int = SECTION_TURNS) ->
 
     Turns are ordered by number, then role and text; those without a number come first, a
     missing role is ``unknown``, a missing text is empty and repeated rows stay. Turn marks
-    inside a text get a blank after ``<`` so that they open or close nothing. Dialogues
-    whose turn numbers pass ``section_turns`` continue in further sections, which different
-    tasks can render. Only built-in functions are used.
+    inside a text or a name are made harmless, and line breaks in a name become blanks, so neither can
+    start a turn. Only built-in functions are used. Places in the text are running sums, so
+    the work on a long dialogue grows with its length.
     """
     rows = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(0)).cast("int").alias("section"),
-        F.struct(
-            F.coalesce(F.col("turn").cast("bigint"), F.lit(-(2**62))).alias("turn"),
-            F.coalesce("role", F.lit(UNNAMED)).alias("role"),
-            F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("< |im_")).alias("text"),
-        ).alias("said"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(-(2**62))).alias("turn"),
+        F.coalesce("role", F.lit(UNNAMED)).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    participants = rows.select("conv_id", F.col("said.role").alias("perspective")).where("perspective <> 'system'").distinct()
-    dialogues = rows.groupBy("conv_id", "section").agg(F.array_sort(F.collect_list("said")).alias("turns"))
-    views = dialogues.join(participants, dialogues["conv_id"].eqNullSafe(participants["conv_id"]), "left").select(
-        dialogues["conv_id"], "perspective", "section", "turns"
-    )
-    seen_by = F.coalesce("perspective", F.lit(""))
-    headers = F.transform("turns", lambda t: _header(t["role"], seen_by))
-    parts = views.withColumn("headers", headers).withColumn(
-        "parts", F.zip_with("headers", "turns", lambda h, t: F.concat(h, t["text"], F.lit(CLOSE)))
-    )
-    parts = parts.withColumn("lengths", F.transform("parts", lambda p: F.length(p)))
-
-    def span(said: Column, at: Column) -> Column:
-        before = F.aggregate(F.slice("lengths", F.lit(1), at), F.lit(0), lambda total, n: total + n)
-        return F.struct(
-            (said["role"] == seen_by).alias("own"),
-            (before + F.length(F.get("headers", at))).alias("start"),
-            (before + F.get("lengths", at)).alias("end"),
-        )
-
-    trained = F.transform(F.filter(F.transform("turns", span), lambda s: s["own"]), lambda s: F.struct(s["start"], s["end"]))
-    return parts.select(
-        "conv_id",
-        "perspective",
-        "section",
-        F.size("turns").alias("n_turns"),
-        F.array_join("parts", "").alias("text"),
-        trained.alias("trained"),
+    participants = rows.where("role <> 'system'").select(F.col("conv_id").alias("conv"), F.col("role").alias("perspective")).distinct()
+    views = rows.join(participants, rows["conv_id"].eqNullSafe(participants["conv"]), "left")
+
+    own = F.coalesce(F.col("role") == F.col("perspective"), F.lit(False))
+    name = F.regexp_replace(_harmless(F.col("role")), r"[\n\r\x{85}\x{2028}\x{2029}]", " ")
+    speaker = F.when(F.col("role") == "system", "system").when(own, "assistant").otherwise(F.concat(F.lit("user name="), name))
+    header = F.concat(F.lit(OPEN), speaker, F.lit("\n"))
+    views = views.select("conv_id", "perspective", "turn", "role", "text", own.alias("own"), header.alias("header"))
+    views = views.withColumn("part", F.concat("header", _harmless(F.col("text")), F.lit(CLOSE)))
+
+    said = Window.partitionBy("conv_id", "perspective").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    placed = views.withColumns({"at": F.count(F.lit(1)).over(said), "end": F.sum(F.length("part")).over(said).cast("int")})
+    start = F.col("end") - F.length("part") + F.length("header")
+    span = F.when(F.col("own"), F.struct(start.alias("start"), F.col("end").alias("end")))
+    dialogues = placed.groupBy("conv_id", "perspective").agg(
+        F.count(F.lit(1)).cast("int").alias("n_turns"),
+        F.array_sort(F.collect_list(F.struct("at", "part"))).alias("parts"),
+        F.array_sort(F.collect_list(span)).alias("trained"),
     )
+    return dialogues.select("conv_id", "perspective", "n_turns", F.array_join("parts.part", "").alias("text"), "trained")

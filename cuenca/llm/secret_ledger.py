@@ -104,11 +104,13 @@ def with_findings(docs: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The content is named by a ``content`` column if there is one, or else by the ``text``.
     Only contents with findings are joined, so a clean text that many rows share gathers
-    nothing.
+    nothing. A content that two runs recorded at once counts once, and a ``secret_findings`` column
+    of ``docs`` is replaced.
     """
     found = ledger.where(F.size("findings") > 0).select(
         F.col("content").alias("secret_content"), F.col("findings").alias("secret_findings")
-    )
+    ).dropDuplicates(["secret_content"])
+    docs = docs.drop("secret_findings")
     joined = docs.join(found, (docs["content"] if "text" not in docs.columns else content_id(docs["text"])) == found["secret_content"], "left")
     return joined.withColumn("secret_findings", F.coalesce("secret_findings", F.array().cast(FINDINGS))).drop("secret_content")
 
