@@ -23,10 +23,12 @@ _CC = _BY_NAME + r"(?:creative commons|cc)[ -](?:by|attribution)"
 _NC, _SA, _ND = r"[ -](?:nc|non-?commercial)", r"[ -](?:sa|share[ -]?alike)", r"[ -](?:nd|no-?deriv(?:ative)?s?)"
 # No further condition follows, so "by" is not taken for "by-sa".
 _CC_END = rf"(?![a-z]|{_NC}|{_SA}|{_ND})(?: license)?" + _VERSION
+_TAG = r"\bspdx-license-identifier: "
 SENTENCES = {
     "mit-grant": r"permission is hereby granted,? free of charge,? to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all",
-    "mit-name": _BY_NAME + "mit license",
+    "mit-name": _BY_NAME + r"mit\b(?: license)?",
+    "mit-title": r"^(?:the )?mit license(?: \(mit\))?\.?$",
     "isc-grant": r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted",
     "as-is": r"the (?:software|work) is provided as is",
     "bsd-grant": r"redistribution and use in source and binary forms,? with or without modification,? are permitted",
@@ -54,6 +56,18 @@ SENTENCES = {
     "cc-by-nc-nd-name": _CC + _NC + _ND + _CC_END,
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "zlib-grant": r"permission is granted to anyone to use this software for any purpose, including commercial applications",
+    "eupl-name": _BY_NAME + "european union public licen[cs]e" + _VERSION,
+    "epl-name": _BY_NAME + "eclipse public license" + _VERSION,
+    "boost-name": _BY_NAME + "boost software license" + _VERSION,
+    "mit-tag": _TAG + r"mit\b",
+    "isc-tag": _TAG + r"isc\b",
+    "bsd-2-tag": _TAG + r"bsd-2-clause\b",
+    "bsd-3-tag": _TAG + r"bsd-3-clause\b",
+    "apache-tag": _TAG + r"apache-(?P<version>\d\.\d)",
+    "mpl-tag": _TAG + r"mpl-(?P<version>\d\.\d)",
+    "gpl-tag": _TAG + r"gpl-(?P<version>\d\.\d)(?P<later>\+|-or-later)?",
+    "lgpl-tag": _TAG + r"lgpl-(?P<version>\d\.\d)(?P<later>\+|-or-later)?",
+    "agpl-tag": _TAG + r"agpl-(?P<version>\d\.\d)(?P<later>\+|-or-later)?",
     "copyright": r"\bcopyright (?:\(c\) |© )?\d{4}",
     "reserved": r"\ball rights reserved",
 }
@@ -61,6 +75,7 @@ SENTENCES = {
 # Licences and the identifiers they consist of, tried from the top at every place of the
 # sequence. A trailing ? marks an identifier that may be absent.
 RULES = [
+    ("MIT", ["mit-title", "mit-grant?", "mit-notice?", "as-is?"]),
     ("MIT", ["mit-grant", "mit-notice?", "as-is?"]),
     ("ISC", ["isc-grant", "as-is?"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-disclaimer?"]),
@@ -84,6 +99,18 @@ RULES = [
     ("BSD-3-Clause", ["bsd-3-name"]),
     ("Unlicense", ["unlicense"]),
     ("Zlib", ["zlib-grant"]),
+    ("EUPL", ["eupl-name"]),
+    ("EPL", ["epl-name"]),
+    ("BSL", ["boost-name"]),
+    ("MIT", ["mit-tag"]),
+    ("ISC", ["isc-tag"]),
+    ("BSD-2-Clause", ["bsd-2-tag"]),
+    ("BSD-3-Clause", ["bsd-3-tag"]),
+    ("Apache", ["apache-tag"]),
+    ("MPL", ["mpl-tag"]),
+    ("GPL", ["gpl-tag"]),
+    ("LGPL", ["lgpl-tag"]),
+    ("AGPL", ["agpl-tag"]),
 ]
 
 # Texts without any of these hold no sentence of the table.

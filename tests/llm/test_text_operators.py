@@ -53,6 +53,19 @@ def test_licenses():
     assert found('This software is provided by the authors "as is" and any express or implied warranties')[1] == ["bsd-disclaimer"]
 
 
+def test_licence_tags_and_titles():
+    for text, licence in {
+        "SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0 or later", "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "MIT License\n\nCopyright (c) 2020 Somebody": "MIT", "The MIT License (MIT)": "MIT", "Licensed under MIT.": "MIT",
+        "Licensed under the Eclipse Public License 2.0.": "EPL-2.0", "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "Licensed under the European Union Public Licence 1.2.": "EUPL-1.2",
+    }.items():
+        assert license_rules.find_licenses(text)[0] == [licence], text
+    assert license_rules.find_licenses("He studied the MIT license and left.")[0] == []
+    assert license_rules.find_licenses("Licensed under mitigating terms.")[0] == []
+
+
 def test_shared_passages_match_a_plain_search(spark):
     items = [(1, " ".join(words(25, 1))), (2, "Tiny item"), (10, " ".join(words(12, 3))), (3, None), (1, " ".join(words(25, 1)))]
     texts = ODD + [
