@@ -2,8 +2,10 @@
 
 Every block element is a hidden variable: part of the article, or not. Its own words,
 tag, class names and links give evidence; potentials between parent and child carry that
-evidence along the tree. One pass of sum-product messages up and one down give each
-block's exact marginal probability. The weights are learned from labelled page layouts.
+evidence along the tree: a block without a purpose of its own, such as a paragraph that is
+one link, follows the block around it. One pass of sum-product messages up and one down
+give each block's exact marginal probability. The weights are learned from labelled pages,
+some written out and some put together from parts.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -55,32 +57,44 @@ _PURPOSES = {
     "talk": "comment comments reply replies disqus discussion respond thread",
     "share": "share sharing social follow byline meta",
 }
-_FEATURES = ["always", *(f"tag {t}" for t in _TAGS), *(f"for {p}" for p in _PURPOSES), "linked", "long", "top"]
+# Words that say where or what shape a block is; any other word makes a purpose uncertain, as in "page-header-fixed".
+_PLAIN_NAMES = frozenset(
+    "area articles bar block bottom box button buttons column container group head inner item items left link links list middle module "
+    "outer page panel posts right root row section site slot small large stories top title unit wrap wrapper".split()
+)
+_FEATURES = [
+    "always", *(f"tag {t}" for t in _TAGS), *(f"for {p}" for p in _PURPOSES), *(f"perhaps for {p}" for p in _PURPOSES),
+    "linked", "long", "top", "bare",
+]
 _AT = {name: i for i, name in enumerate(_FEATURES)}
 _OF_TAG = {tag: _AT[f"tag {group}"] for group, tags in _TAGS.items() for tag in tags.split()}
-_OF_NAME = {word: _AT[f"for {purpose}"] for purpose, words in _PURPOSES.items() for word in words.split()}
+_OF_NAME = {word: purpose for purpose, words in _PURPOSES.items() for word in words.split()}
+# Clues of a block with a purpose of its own, which may differ from that of the block around it.
+_OWN_PURPOSE = frozenset(_AT[f"for {p}"] for p in _PURPOSES) | {_AT[f"tag {t}"] for t in "article nav header footer aside form".split()}
+# How a block is tied to its parent: directly below the page, with a purpose of its own, or plain.
+BELOW_PAGE, OWN_PURPOSE, PLAIN = range(3)
 
 
 @dataclass(slots=True)
 class Block:
-    """A block element: its parent's number, evidence, and the places of its own pieces of text."""
+    """A block element: its parent's number, its tie to it, evidence, and the length of its own text."""
 
     tag: str
     parent: int
     clues: frozenset
-    names: str = ""
-    pieces: list = field(default_factory=list)
+    tie: int = BELOW_PAGE
     linked: int = 0
     size: int = 0
 
 
-def _clues(tag: str, attributes: str) -> tuple[frozenset, str]:
+def _clues(tag: str, attributes: str) -> frozenset:
     clues = {0, _OF_TAG.get(tag, _AT["tag box"])}
     names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)) if "=" in attributes else ""
-    for word in _PARTS.findall(names):
-        if (clue := _OF_NAME.get(word.lower())) is not None:
-            clues.add(clue)
-    return frozenset(clues), names
+    for name in names.split():
+        words = [word.lower() for word in _PARTS.findall(name)]
+        sure = all(word in _OF_NAME or word in _PLAIN_NAMES for word in words)
+        clues.update(_AT[("for " if sure else "perhaps for ") + _OF_NAME[word]] for word in words if word in _OF_NAME)
+    return frozenset(clues)
 
 
 def read_blocks(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
@@ -119,12 +133,16 @@ def read_blocks(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
                 open_.pop()
                 if tag == "tr" and blocks[open_[-1]].tag == "tr":
                     open_.pop()
-            blocks.append(Block(tag, open_[-1], *_clues(tag, match[4])))
+            clues = _clues(tag, match[4])
+            tie = BELOW_PAGE if open_[-1] == 0 else PLAIN if clues.isdisjoint(_OWN_PURPOSE) else OWN_PURPOSE
+            blocks.append(Block(tag, open_[-1], clues, tie))
             if tag not in _EMPTY:
                 open_.append(len(blocks) - 1)
             links = 0
     if at < len(page):
         say(page[at:])
+    if blocks[0].size * 2 > sum(block.size for block in blocks):  # most text stands straight in the page
+        blocks[0].clues |= {_AT["bare"]}
     return blocks, pieces
 
 
@@ -140,29 +158,36 @@ def _evidence(block: Block) -> list[int]:
 
 @dataclass(frozen=True)
 class PageModel:
-    """Weight of every clue, and of parent and child being both inside or both outside the article."""
+    """Weight of every clue, and by tie, of parent and child being both inside or both outside the article."""
 
     weights: tuple[float, ...]
-    inside: float
-    outside: float
+    inside: tuple[float, ...]
+    outside: tuple[float, ...]
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> PageModel:
+        """A model from one array: the clues' weights, then those inside, then those outside."""
+        values = weights.tolist()
+        return cls(tuple(values[:-6]), tuple(values[-6:-3]), tuple(values[-3:]))
 
     def marginals(self, blocks: list[Block]) -> tuple[list[float], list[float]]:
         """Probability of each block being article, and of it and its parent both being so.
 
         A message about a binary variable is one number: the log of its two values' ratio.
         """
-        weights, together, apart = self.weights, math.exp(self.inside), math.exp(self.outside)
+        weights = self.weights
+        inside, outside = [math.exp(w) for w in self.inside], [math.exp(w) for w in self.outside]
         own = [sum(weights[c] for c in _evidence(b)) for b in blocks]
         up = [0.0] * len(blocks)
         belief = own[:]
         for i in range(len(blocks) - 1, 0, -1):  # children come after their parents
-            odds = math.exp(max(-30.0, min(30.0, belief[i])))
+            odds, together, apart = math.exp(max(-30.0, min(30.0, belief[i]))), inside[blocks[i].tie], outside[blocks[i].tie]
             up[i] = math.log((together * odds + 1) / (odds + apart))
             belief[blocks[i].parent] += up[i]
         both = [0.0] * len(blocks)
         for i in range(1, len(blocks)):
             odds = math.exp(max(-30.0, min(30.0, belief[blocks[i].parent] - up[i])))
-            mine = math.exp(max(-30.0, min(30.0, belief[i])))
+            mine, together, apart = math.exp(max(-30.0, min(30.0, belief[i]))), inside[blocks[i].tie], outside[blocks[i].tie]
             total = together * odds * mine + odds + mine + apart
             both[i] = together * odds * mine / total
             belief[i] += math.log((together * odds + 1) / (odds + apart))
@@ -186,6 +211,7 @@ class PageModel:
 
 # Page layouts written for training: T is a title, S a short and L a long run of prose, W a
 # few words. Blocks marked * belong to the article; their children do too, unless marked -.
+# A leading * marks the page itself.
 LAYOUTS = [
     "<nav><ul><li><a>W</a></li><li><a>W</a></li><li><a>W</a></li></ul></nav><div class=ad>S</div><article *><h1>T</h1><p>L</p><p>S</p><p>W</p></article><footer>W S</footer>",
     "<nav><ul><li><a>W</a></li><li><a>W</a></li></ul></nav><div class=ad>L</div><article *><h1>T</h1><p>W</p></article><footer>W L</footer>",
@@ -199,43 +225,95 @@ LAYOUTS = [
     "<p *>L</p><p *>L</p><h2 *>T</h2><p *>S</p>",
     "<div *><h1>T</h1><p>L</p><p>L</p><p>S</p></div><div class=links><a>W</a><a>W</a></div><footer>S</footer>",
     "<header>S</header><section *><h2>T</h2><p>L</p><p>L</p><footer -><p>S</p></footer></section><div role=dialog class=consent><p>L</p></div>",
+    "*<b>L</b><br><b>L</b>",
+    "*<b>L</b><b>L</b><p>L</p><b>S</b>",
+    "*<b>W</b>",
+    "*<nav -><a>W</a></nav><b>L</b><b>S</b><footer -><p>S</p></footer>",
+    "<nav><a>W</a></nav><p *>L</p><ul *><li>S</li><li>S</li></ul><p *>L</p><footer>S</footer>",
 ]
+# Parts of an article, whatever they look like on their own.
+_INSIDE = (
+    "<p>L</p>", "<p>L</p>", "<p>S</p>", "<p>W</p>", "<h2>T</h2>", "<p><a>S</a></p>", "<p><a>L</a></p>", "<blockquote>L</blockquote>",
+    "<ul><li>S</li><li>W</li></ul>", "<ul><li><a>T</a></li><li><a>S</a></li></ul>", "<ol><li><a>T</a></li></ol>", "<pre>L</pre>",
+    "<table><tr><td>W</td><td><a>W</a></td></tr></table>", "<div><p>L</p><p>S</p></div>", "<div>L</div>",
+    "<section id=form-results><h3>T</h3><p>L</p></section>", "<div class=search-history><p>S</p></div>",
+    "<section id=menu-prices><p>S</p></section>", "<div class=comment-culture><p>L</p></div>", "<section id=ad-spending><p>S</p></section>",
+    "<figure><figcaption>S</figcaption></figure>", "<header><h1>T</h1></header>", "<div class=entry-header><h1>T</h1></div>",
+)
+# Other parts of a page, also found between the parts of an article.
+_BETWEEN = (
+    "<nav -><ul><li><a>W</a></li><li><a>W</a></li></ul></nav>", "<footer -><p>S</p></footer>", "<aside -><h3>W</h3><p>L</p></aside>",
+    "<div - class=sidebar-left><h3>W</h3><ul><li><a>T</a></li></ul></div>", "<div - id=cookie-notice><p>L</p><button>W</button></div>",
+    "<div - class=ad>S</div>", "<div - class=ad-slot><p>L</p></div>", "<div - class=sponsored><p>L</p></div>", "<form -><p>S</p><label>W</label></form>",
+    "<section - class=comments><h3>W</h3><div class=comment><p>L</p></div><div class=comment-body><p>S</p></div></section>",
+    "<div - id=comments><ul><li><p>L</p></li><li><p>S</p></li></ul></div>", "<div - class=share-buttons><a>W</a><a>W</a></div>",
+    "<div - class=related><a>T</a><a>T</a></div>", "<section - class=newsletter-signup><p>L</p></section>", "<div - role=dialog><p>L</p></div>",
+    "<ul - class=breadcrumbs><li><a>W</a></li></ul>", "<div - class=popular-posts><ul><li><a>T</a></li></ul></div>",
+)
+_AROUND = (
+    *_BETWEEN, "<header -><p>W</p><nav><a>W</a></nav></header>", "<header -><h1>W</h1></header>", "<div - class=site-header><p>S</p></div>",
+    "<div - class=footer><p>S</p><p><a>W</a></p></div>", "<ul -><li><a>W</a></li><li><a>W</a></li></ul>", "<div - class=copyright>S</div>",
+)
+_HOLDERS = (
+    "article", "article", "main", "section", "div", "div class=content", "div class=entry", "div id=story", "div class=post-body",
+    "div class=page-header-fixed", "div class=with-sidebar-open", "div id=nav-collapsed", "div class=no-ads-today",
+)
 _FILL = {"T": "A plain title of words", "S": "One short sentence of a few words.", "L": "A sentence of prose that runs on. " * 6, "W": "few words"}
 
 
 def _labelled(layout: str) -> tuple[list[Block], np.ndarray]:
     """Blocks of a layout and whether each belongs to the article."""
-    page = re.sub(r">([TSLW ]+)<", lambda m: ">" + " ".join(_FILL[c] for c in m[1].split()) + "<", layout)
+    page = re.sub(r">([TSLW ]+)<", lambda m: ">" + " ".join(_FILL[c] for c in m[1].split()) + "<", layout.removeprefix("*"))
     marks = [m[2][1:2] for m in re.finditer(r"<([a-z][a-z0-9]*)[^>]*?( [*-]|>)", page) if m[1] in BLOCKS]
     blocks, _ = read_blocks(re.sub(r" [*-]", " ", page))
-    truth = np.zeros(len(blocks))
+    truth = np.full(len(blocks), float(layout.startswith("*")))
     for i, mark in enumerate(marks, 1):
         truth[i] = {"*": 1, "-": 0}.get(mark, truth[blocks[i].parent])
     return blocks, truth
 
 
-def train_page_model(layouts: list[str] = LAYOUTS, steps: int = 300, rate: float = 0.1, decay: float = 0.01) -> PageModel:
-    """Weights that make the layouts' labels likeliest: observed minus expected clues, by gradient ascent."""
-    pages = [_labelled(layout) for layout in layouts]
-    weights = np.zeros(len(_FEATURES) + 2)
-    seen = np.zeros((len(pages), len(weights)))
-    for row, (blocks, truth) in zip(seen, pages):
+def composed_layouts(n_pages: int = 200, seed: int = 5) -> list[str]:
+    """Layouts put together at random from parts of articles and of pages, the same for every call."""
+    rng, layouts = np.random.default_rng(seed), []
+
+    def some(parts, least: int, most: int) -> list[str]:
+        return [parts[i] for i in rng.integers(0, len(parts), rng.integers(least, most + 1))]
+
+    for at in range(n_pages):
+        inside = ["<p>L</p>", *some(_INSIDE, 1, 5), *some(_BETWEEN, 0, 1)]
+        holder = _HOLDERS[at % len(_HOLDERS)]
+        article = f"<{holder} *>{''.join(inside[i] for i in rng.permutation(len(inside)))}</{holder.split()[0]}>"
+        page = "".join([*some(_AROUND, 0, 3), article, *some(_AROUND, 0, 3)])
+        layouts.append(f"<div>{page}</div>" if rng.random() < 0.3 else page)
+    return layouts
+
+
+def train_page_model(layouts: list[str] | None = None, steps: int = 150, rate: float = 0.1, decay: float = 0.002) -> PageModel:
+    """Weights that make the layouts' labels likeliest: observed minus expected clues, by gradient ascent (Adam)."""
+    pages = [_labelled(layout) for layout in layouts or LAYOUTS + composed_layouts()]
+    weights = np.zeros(len(_FEATURES) + 6)
+    seen = np.zeros(len(weights))
+    for blocks, truth in pages:
         for i, block in enumerate(blocks):
-            row[_evidence(block)] += truth[i]
+            seen[_evidence(block)] += truth[i]
             if i:
-                row[-2] += truth[i] * truth[block.parent]
-                row[-1] += (1 - truth[i]) * (1 - truth[block.parent])
-    for _ in range(steps):
-        model, expected = PageModel(tuple(weights[:-2].tolist()), float(weights[-2]), float(weights[-1])), np.zeros(len(weights))
+                seen[block.tie - 6] += truth[i] * truth[block.parent]
+                seen[block.tie - 3] += (1 - truth[i]) * (1 - truth[block.parent])
+    mean, square = np.zeros(len(weights)), np.zeros(len(weights))
+    for step in range(1, steps + 1):
+        model, expected = PageModel.of(weights), [0.0] * len(weights)
         for blocks, _ in pages:
             share, both = model.marginals(blocks)
             for i, block in enumerate(blocks):
-                expected[_evidence(block)] += share[i]
+                for clue in _evidence(block):
+                    expected[clue] += share[i]
                 if i:
-                    expected[-2] += both[i]
-                    expected[-1] += 1 - share[i] - share[block.parent] + both[i]
-        weights += rate * ((seen.sum(0) - expected) / len(pages) * 2 - decay * weights)
-    return PageModel(tuple(weights[:-2].tolist()), float(weights[-2]), float(weights[-1]))
+                    expected[block.tie - 6] += both[i]
+                    expected[block.tie - 3] += 1 - share[i] - share[block.parent] + both[i]
+        slope = (seen - expected) / len(pages) - decay * weights
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        weights = weights + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return PageModel.of(weights)
 
 
 def main_text(page: Column, model: PageModel) -> Column:

@@ -238,6 +238,27 @@ def test_page_text():
     assert model.extract(page.replace("</head>", "")) == model.extract(page.replace("</head><body>", "")) == model.extract(page)
 
 
+def test_page_text_on_unlike_layouts(spark):
+    long = "A sentence of prose that runs on for a while, as those of articles do. " * 3
+    menu, foot = "<nav><ul><li><a href=a>Menu</a></li></ul></nav>", "<footer><p>Imprint</p></footer>"
+    pages = {
+        f"{menu}<article><p>{long}</p><p><a href=b>One link</a></p><p>{long}</p></article>{foot}": f"{long}One link {long}",
+        f"<article><p>{long}</p><ul><li><a>Source 1</a></li><li><a>Source 2</a></li></ul></article>{foot}": f"{long}Source 1 Source 2",
+        f"{menu}<article><p>{long}</p><section id='form-results'><p>Votes</p></section></article>": f"{long}Votes",
+        f"<html><body>{long}<br>More</body></html>": f"{long}More",
+        f"<body><div class='page-header-fixed'><h1>Title</h1><p>{long}</p></div>{foot}</body>": f"Title {long}",
+        f"<article>{'<div>' * 3000}{long}{'</div>' * 3000}</article>": long,
+        f"<article>{f'<p>{long}</p>' * 5000}</article>": long * 5000,
+        "": "",
+        None: "",
+    }
+    rows = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "page_id int, html string")
+    found = rows.select("page_id", page_content.main_text(F.col("html"), page_content.train_page_model()).alias("text"))
+    texts = dict(found.collect())
+    for i, wanted in enumerate(pages.values()):
+        assert texts[i] == wanted.strip(), i
+
+
 def test_marginals_are_exact():
     model = page_content.train_page_model()
     blocks, _ = page_content.read_blocks("<div><p>One short.</p><ul><li><a>x</a></li></ul></div>")
@@ -247,7 +268,7 @@ def test_marginals_are_exact():
     for state in itertools.product((0, 1), repeat=len(blocks)):
         score = sum(o * s for o, s in zip(own, state))
         for s, b in zip(state[1:], blocks[1:]):
-            score += model.inside if s and state[b.parent] else model.outside if not s and not state[b.parent] else 0
+            score += model.inside[b.tie] if s and state[b.parent] else model.outside[b.tie] if not s and not state[b.parent] else 0
         total += np.exp(score)
         chance += np.exp(score) * np.array(state)
     assert np.allclose(model.marginals(blocks)[0], chance / total)
