@@ -2,9 +2,10 @@
 
 A bounded sample is halved again and again into clusters of equal size. Every vector goes
 to the list of its nearest centroid and, near a boundary, to further lists that are almost
-as near. A query walks a graph of the centroids to its nearest lists and compares itself
-exactly with their vectors. How many lists that takes depends on the table, so it is
-measured on some of the queries, whose true neighbours a full comparison finds.
+as near. A query walks a graph of the centroids, takes every list whose centroid is within
+a ratio of the nearest one's distance, and compares itself exactly with their vectors. The
+ratio that finds the neighbours depends on the table, so it is measured on some of the
+queries, whose true neighbours a full comparison finds.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuenca.sources.workspace import materialize
@@ -24,15 +25,18 @@ MOST_LISTS = 4_096
 # Vectors aimed at per list; longer lists are searched in blocks of BLOCK vectors.
 LIST_VECTORS = 384
 BLOCK = 2_048
+# Queries that meet a block of a list in one task.
+QUERY_BLOCK = 4_096
 # A vector joins further lists up to this ratio of its nearest centroid's distance.
 BOUNDARY_RATIO, REPLICAS = 1.03, 2
-# A query searches at least this many lists, and more until it finds this share of its neighbours.
-PROBES, RECALL = 56, 0.95
+# The ratio for queries is the least that finds this share of the neighbours.
+RECALL = 0.95
 # Queries that the share is measured on.
 TRIED = 200
 # Centroids kept in view while placing a vector that is stored.
 PLACING_WIDTH = 12
-DEGREE = 24
+# Neighbours of a centroid in the graph, and the least number of centroids that a walk starts from.
+DEGREE, ENTRIES = 24, 16
 
 
 @dataclass(frozen=True)
@@ -63,46 +67,50 @@ class CentroidGraph:
             parts += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
         centroids = np.array([sample[p].mean(0) for p in parts]) if len(sample) else np.zeros((0, 0))
         near = [np.argsort(((centroids - c) ** 2).sum(1), kind="stable")[1 : DEGREE + 1] for c in centroids]
-        entries = rng.permutation(len(centroids))[: max(PROBES, int(len(centroids) ** 0.5))]
+        entries = rng.permutation(len(centroids))[: max(ENTRIES, int(len(centroids) ** 0.5))]
         return cls(centroids, np.array(near, np.int64) if near else np.zeros((0, 0), np.int64), entries)
 
-    def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found for each vector, nearest first, and their distances."""
-        if len(self.centroids) <= width * DEGREE:  # a walk would come to almost all of them
-            if not len(self.centroids):
-                return np.zeros((len(vectors), 0), np.int64), np.zeros((len(vectors), 0))
-            squares = (vectors**2).sum(1)[:, None] + (self.centroids**2).sum(1) - 2 * vectors @ self.centroids.T
-            order = np.argsort(squares, axis=1, kind="stable")[:, :width]
-            return order, np.sqrt(np.maximum(np.take_along_axis(squares, order, 1), 0))
+    def nearest(self, vectors: np.ndarray, width: int, ratio: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest centroids that a walk finds for each vector, nearest first, and their distances.
+
+        The walk goes on from the nearest centroids whose neighbours it hasn't seen, and not
+        from those beyond ``ratio`` times the nearest one's distance. A wide one takes
+        several at once.
+        """
+        squares, at_once = (self.centroids**2).sum(1), max(1, min(32, width // 32))
 
         def apart(ids):
-            return np.sqrt(((self.centroids[ids] - vectors[:, None]) ** 2).sum(2))
+            products = np.matmul(self.centroids[ids], vectors[:, :, None])[:, :, 0]
+            return np.sqrt(np.maximum(squares[ids] - 2 * products + (vectors**2).sum(1)[:, None], 0))
 
+        seen = np.zeros((len(vectors), len(self.centroids)), np.int32)
         found = np.repeat(self.entries[None], len(vectors), 0)
+        seen[:, self.entries] = 1
         distance, walked = apart(found), np.zeros(found.shape, bool)
         while True:
             order = np.argsort(distance, axis=1, kind="stable")[:, :width]
             found, distance, walked = (np.take_along_axis(x, order, 1) for x in (found, distance, walked))
-            open_ = ~walked & np.isfinite(distance)
+            open_ = ~walked & np.isfinite(distance) & (distance <= distance[:, :1] * ratio + 1e-12)
             if not open_.any() or not self.neighbours.shape[1]:
                 return found, distance
-            at = np.where(open_.any(1), open_.argmax(1), 0)
-            walked[np.arange(len(vectors)), at] = True
-            new = self.neighbours[found[np.arange(len(vectors)), at]]
-            known = (new[:, :, None] == found[:, None, :]).any(2)
+            at = np.argsort(~open_, axis=1, kind="stable")[:, :at_once]
+            np.put_along_axis(walked, at, True, 1)
+            new = self.neighbours[np.take_along_axis(found, at, 1)].reshape(len(vectors), -1)
+            known, place = np.take_along_axis(seen, new, 1) > 0, np.arange(1, new.shape[1] + 1, dtype=np.int32)
+            np.put_along_axis(seen, new, place[None], 1)
+            known |= np.take_along_axis(seen, new, 1) != place  # met twice in this step
             found = np.concatenate([found, new], 1)
             distance = np.concatenate([distance, np.where(known, np.inf, apart(new))], 1)
             walked = np.concatenate([walked, known], 1)
 
-    def lists(self, vectors: np.ndarray, most: int, ratio: float | None = None) -> list[np.ndarray]:
-        """The ``most`` nearest lists of each vector; with a ``ratio``, only those within it of the first one's distance."""
-        result = []
-        for start in range(0, len(vectors), 500):
-            part = self.nearest(vectors[start : start + 500], max(most, PLACING_WIDTH))
-            near = part[1][:, :most]
-            keep = np.isfinite(near) if ratio is None else near <= near[:, :1] * ratio + 1e-12
-            result += [ids[:most][k].astype(np.int32) for ids, k in zip(part[0], keep)]
-        return result
+    def lists(self, vectors: np.ndarray, ratio: float, most: int | None = None) -> list[np.ndarray]:
+        """Lists within ``ratio`` of the nearest one's distance, nearest first; at most ``most`` if given."""
+        result, width = [], max(most, PLACING_WIDTH) if most else len(self.centroids)
+        for start in range(0, len(vectors) if len(self.centroids) else 0, 500):
+            ids, distance = self.nearest(vectors[start : start + 500], width, np.inf if most else ratio)
+            keep = np.isfinite(distance) & (distance <= distance[:, :1] * ratio + 1e-12)
+            result += [i[k][:most].astype(np.int32) for i, k in zip(ids, keep)]
+        return result or [np.zeros(0, np.int32)] * len(vectors)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -118,23 +126,21 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (lengths["n"] if lengths else 0))
 
 
-def _with_lists(rows: DataFrame, graph: CentroidGraph, most: int, ratio: float | None = None) -> DataFrame:
+def _with_lists(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int | None = None) -> DataFrame:
     def place(batches):
         for batch in batches:
             if len(batch):
-                yield batch.assign(lists=graph.lists(np.array(batch["embedding"].tolist()), most, ratio))
+                yield batch.assign(lists=graph.lists(np.array(batch["embedding"].tolist()), ratio, most))
 
     return rows.mapInPandas(place, ", ".join(f"{n} {t}" for n, t in rows.dtypes) + ", lists array<int>")
 
 
-def lists_to_search(placed: DataFrame, asking: DataFrame, graph: CentroidGraph, k: int) -> int:
-    """How many of its nearest lists a query searches to find ``RECALL`` of its ``k`` neighbours.
+def ratio_to_search(placed: DataFrame, asking: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """Up to which ratio of the nearest centroid's distance a query searches lists to find ``RECALL`` of its ``k`` neighbours.
 
     Compares up to ``TRIED`` of the queries with every vector of ``placed`` (``embedding,
     lists``). Copies of a query stand in its own lists, so only other vectors count.
     """
-    if len(graph.centroids) <= PROBES:
-        return max(1, len(graph.centroids))
     tried = np.array([r["embedding"] for r in asking.select("embedding").orderBy(F.xxhash64("embedding")).limit(TRIED).collect()])
 
     def closest(batches):
@@ -149,13 +155,12 @@ def lists_to_search(placed: DataFrame, asking: DataFrame, graph: CentroidGraph,
     found = placed.select("embedding", "lists").mapInPandas(closest, "query int, distance double, lists array<int>")
     order = Window.partitionBy("query").orderBy("distance")
     true = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "lists").collect()
-    probes = PROBES
-    while probes < len(graph.centroids):
-        searched = [set(lists.tolist()) for lists in graph.lists(tried, probes)]
-        if sum(not searched[r["query"]].isdisjoint(r["lists"]) for r in true) >= RECALL * len(true):
-            break
-        probes += probes // 8
-    return min(probes, len(graph.centroids))
+    if not true:
+        return BOUNDARY_RATIO
+    distance = np.sqrt(np.array([((graph.centroids - vector) ** 2).sum(1) for vector in tried]))
+    ratios = distance / np.maximum(distance.min(1, keepdims=True), 1e-12)
+    needed = [ratios[r["query"], r["lists"]].min() for r in true]
+    return max(BOUNDARY_RATIO, float(np.quantile(needed, RECALL, method="higher")))
 
 
 def _compare(k: int):
@@ -193,17 +198,25 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, list_ve
     sample = points.where(F.pmod(F.xxhash64("embedding"), F.lit(1_000_000)) < share * 1_000_000).select("embedding").toPandas()
     graph = CentroidGraph.fit(np.array(sample["embedding"].tolist()), min(MOST_LISTS, max(1, total // list_vectors)))
 
-    placed = materialize(_with_lists(points, graph, REPLICAS, BOUNDARY_RATIO), "vector_search", "lists")
+    placed = materialize(_with_lists(points, graph, BOUNDARY_RATIO, REPLICAS), "vector_search", "lists")
     stored = placed.withColumn("list", F.explode("lists")).drop("lists")
     n_blocks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
     stored = stored.join(n_blocks, "list").withColumn("block", F.pmod(F.xxhash64("ids"), "n_blocks").cast("int"))
 
     rows = usable_vectors(queries).dropDuplicates(["vec_id"])
     asking = rows.groupBy("embedding").agg(F.min("vec_id").alias("query"))
-    probes = _with_lists(asking, graph, lists_to_search(placed, asking, graph, k)).withColumn("list", F.explode("lists")).drop("lists")
-    every_block = n_blocks.select("list", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
-    probes = probes.join(every_block, "list")
-    found = stored.groupBy("list", "block").cogroup(probes.groupBy("list", "block")).applyInPandas(
+    probes = materialize(_with_lists(asking, graph, ratio_to_search(placed, asking, graph, k)), "vector_search", "probes")
+    probes = probes.withColumn("list", F.explode("lists")).drop("lists")
+    n_parts = probes.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("n_parts"))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    # Every block of a list's vectors meets every part of its queries in a task of its own.
+    stored = stored.drop("n_blocks").join(n_parts, "list").withColumn("part", every("n_parts")).drop("n_parts")
+    probes = probes.join(n_parts, "list").withColumn("part", F.pmod(F.xxhash64("query"), "n_parts").cast("int")).drop("n_parts")
+    probes = probes.join(n_blocks, "list").withColumn("block", every("n_blocks")).drop("n_blocks")
+    found = stored.groupBy("list", "block", "part").cogroup(probes.groupBy("list", "block", "part")).applyInPandas(
         _compare(wanted), "query bigint, vec_id bigint, score double"
     )
     best = Window.partitionBy("query").orderBy("score", "vec_id")

@@ -167,8 +167,15 @@ def test_nearest_vectors_in_many_lists(spark, monkeypatch, size):
     points = np.random.default_rng(size).normal(0, 1, (size, 24))
     points /= np.linalg.norm(points, axis=1)[:, None]
     vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
-    searched, measure = [], posting_search.lists_to_search
-    monkeypatch.setattr(posting_search, "lists_to_search", lambda *given: searched.append(measure(*given)) or searched[-1])
+    searched, measure = [], posting_search.ratio_to_search
+
+    def watch(placed, asking, graph, k):
+        ratio = measure(placed, asking, graph, k)
+        searched.append(np.mean([len(lists) for lists in graph.lists(points[::40], ratio)]))
+        return ratio
+
+    monkeypatch.setattr(posting_search, "ratio_to_search", watch)
+    monkeypatch.setattr(posting_search, "QUERY_BLOCK", 50)
     found = posting_search.nearest_vectors(vectors, vectors.where("vec_id % 40 = 0"), list_vectors=10).toPandas()
     assert searched[0] < size / 10 / 2
     hits = 0
