@@ -3,7 +3,8 @@
 The index is stored as a table whose rows are segments: runs of whole documents with
 the postings (word, position) of the words that the test set uses. Every segment is
 searched where it lies, so a word or passage that a third of all documents share adds
-work to each segment in proportion and never gathers in one task.
+work to each segment in proportion and never gathers in one task. The test set is
+searched in blocks of bounded size, of which one at a time is in memory.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ WINDOW = 10
 # A word may stand this many places from its place in the phrase in a proximity match.
 SLACK = 3
 # Words of the test set searched at once; a larger set is searched in blocks.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
+# Postings are kept of words whose first WORD_BITS hash bits some test word shares.
+WORD_BITS = 22
 
 _SEGMENT = (
     "doc_ids array<bigint>, n_words array<bigint>, terms binary, counts binary, positions binary, "
@@ -33,24 +36,43 @@ _REPORT = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, nea
 
 @dataclass(frozen=True)
 class Phrases:
-    """Windows of test items: a row of word hashes each, padded with zeros to the window length."""
+    """Windows of test items as places in ``vocabulary``, the sorted word hashes; ``owners`` are places in ``items``."""
 
+    vocabulary: np.ndarray
     words: np.ndarray
     lengths: np.ndarray
-    items: list[str]
+    owners: np.ndarray
+    items: list[str | None]
 
 
 def phrases_of(rows, window: int = WINDOW) -> Phrases:
     """Distinct windows of ``window`` consecutive words per item; a shorter item is one window."""
-    seen: dict[tuple, None] = {}
+    items, parts, lengths = [], [np.zeros((0, window), np.uint64)], []
     for item, text in rows:
-        hashes = hash_word_list(text, LETTERS_AND_DIGITS).tolist()
-        for at in range(max(1, len(hashes) - window + 1) if hashes else 0):
-            seen[item, tuple(hashes[at : at + window])] = None
-    words = np.zeros((len(seen), window), np.uint64)
-    for row, (_, phrase) in enumerate(seen):
-        words[row, : len(phrase)] = phrase
-    return Phrases(words, np.array([len(p) for _, p in seen], np.int64), [item for item, _ in seen])
+        hashes = hash_word_list(text, LETTERS_AND_DIGITS)
+        if len(hashes):
+            padded = np.append(hashes, np.zeros(max(0, window - len(hashes)), np.uint64))
+            parts.append(np.unique(np.lib.stride_tricks.sliding_window_view(padded, window), axis=0))
+            items.append(item)
+            lengths.append(min(window, len(hashes)))
+    n_windows = [len(part) for part in parts[1:]]
+    vocabulary, words = np.unique(np.concatenate(parts), return_inverse=True)
+    owners = np.repeat(np.arange(len(items)), n_windows)
+    return Phrases(vocabulary, words.reshape(-1, window).astype(np.int32), np.repeat(np.array(lengths, np.int64), n_windows), owners, items)
+
+
+def word_filter(tests: DataFrame) -> np.ndarray:
+    """For every value of the first ``WORD_BITS`` bits of a word hash, whether a test word has it."""
+
+    def starts(batches):
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                found = np.unique(hash_words(texts, LETTERS_AND_DIGITS)[0] >> np.uint64(64 - WORD_BITS))
+                yield pa.RecordBatch.from_pydict({"start": found.astype(np.int32)})
+
+    used = np.zeros(1 << WORD_BITS, bool)
+    used[tests.select("text").mapInArrow(starts, "start int").distinct().toPandas()["start"].to_numpy(np.int64)] = True
+    return used
 
 
 def _places(n_words: np.ndarray, window: int) -> np.ndarray:
@@ -58,19 +80,19 @@ def _places(n_words: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(n_words + window + 2 * SLACK) - n_words
 
 
-def index_documents(docs: DataFrame, vocabulary: np.ndarray, window: int = WINDOW) -> DataFrame:
-    """Segments of ``docs`` (``doc_id, text``) with the postings of the words in ``vocabulary``."""
+def index_documents(docs: DataFrame, used: np.ndarray, window: int = WINDOW) -> DataFrame:
+    """Segments of ``docs`` (``doc_id, text``) with the postings of the words that the filter ``used`` lets through."""
+    packed = np.packbits(used)
 
     def build(batches):
+        used = np.unpackbits(packed).astype(bool)
         for batch in batches:
             done = 0
             for texts in text_slices(batch.column("text")):
                 hashes, n_words = hash_words(texts, LETTERS_AND_DIGITS)
                 place = np.arange(len(hashes)) + np.repeat(_places(n_words, window) - np.cumsum(n_words) + n_words, n_words)
-                term = np.searchsorted(vocabulary, hashes)
-                term[term == len(vocabulary)] = 0
-                known = vocabulary[term] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-                term, place = term[known].astype(np.int32), place[known]
+                known = used[hashes >> np.uint64(64 - WORD_BITS)]
+                term, place = hashes[known], place[known]
                 order = np.argsort(term, kind="stable")
                 terms, counts = np.unique(term[order], return_counts=True)
                 yield pa.RecordBatch.from_pydict(
@@ -93,17 +115,16 @@ _FOUND = pa.list_(
 )
 
 
-def _align(phrase_terms, lengths, terms, counts, positions, slack):
+def _align(phrases: Phrases, terms, counts, positions, slack):
     """Phrase and start of every match whose words all stand within ``slack`` of their places.
 
     Starts from the postings of each phrase's rarest word in this segment and narrows
     them with the next-rarest word's postings, shifted by the words' distance.
     """
-    size = np.zeros(int(phrase_terms.max(initial=0)) + 2, np.int64)
-    first = size.copy()
-    inside = terms < len(size) - 1
-    size[terms[inside]] = counts[inside]
-    first[terms[inside]] = (np.cumsum(counts) - counts)[inside]
+    phrase_terms, lengths = phrases.words, phrases.lengths
+    rank = np.minimum(np.searchsorted(terms, phrases.vocabulary), len(terms) - 1)  # of each phrase word in this segment
+    size = np.where(terms[rank] == phrases.vocabulary, counts[rank], 0).astype(np.int64)
+    first = (np.cumsum(counts) - counts)[rank]
     real = np.arange(phrase_terms.shape[1]) < lengths[:, None]
     rarity = np.where(real, size[phrase_terms], np.iinfo(np.int64).max)
     phrase = np.flatnonzero(rarity.min(axis=1, initial=np.iinfo(np.int64).max) > 0)
@@ -111,35 +132,33 @@ def _align(phrase_terms, lengths, terms, counts, positions, slack):
     lead = phrase_terms[phrase, order[:, 0]]
     start = positions[ragged(first[lead], size[lead])] - np.repeat(order[:, 0], size[lead])
     row = np.repeat(np.arange(len(phrase)), size[lead])
-    keys = np.repeat(terms.astype(np.int64), counts) << 32 | positions
+    keys = np.repeat(np.arange(len(terms)), counts) << 32 | positions
     for step in range(1, phrase_terms.shape[1]):
         going = step < lengths[phrase[row]]
         offset = order[row, step]
-        wanted = phrase_terms[phrase[row], offset].astype(np.int64) << 32 | np.maximum(start + offset - slack, 0)
+        wanted = rank[phrase_terms[phrase[row], offset]] << 32 | np.maximum(start + offset - slack, 0)
         at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         fits = ~going | ((keys[at] >= wanted) & (keys[at] <= wanted + 2 * slack))
         row, start = row[fits], start[fits]
     return phrase[row], start
 
 
-def search_index(index: DataFrame, phrases: Phrases, vocabulary: np.ndarray, slack: int = SLACK) -> DataFrame:
+def search_index(index: DataFrame, phrases: Phrases, slack: int = SLACK) -> DataFrame:
     """Add the matches of ``phrases`` to the ``found`` column of every segment."""
-    phrase_terms = np.searchsorted(vocabulary, phrases.words)
-    phrase_terms[phrases.words == 0] = 0
-    items = np.array(phrases.items, object)
 
     def search(batches):
         for batch in batches:
             for segment in batch.to_pylist():
-                terms, counts, positions = (np.frombuffer(segment[c], np.int32) for c in ("terms", "counts", "positions"))
+                terms = np.frombuffer(segment["terms"], np.uint64)
+                counts, positions = (np.frombuffer(segment[c], np.int32) for c in ("counts", "positions"))
                 found = segment["found"]
-                if len(terms) and len(items):
+                if len(terms) and len(phrases.items):
                     positions = positions.astype(np.int64)
                     for exact, allowed in ((True, 0), (False, slack)):
-                        phrase, start = _align(phrase_terms, phrases.lengths, terms, counts, positions, allowed)
+                        phrase, start = _align(phrases, terms, counts, positions, allowed)
                         found += [
-                            {"start": s, "length": n, "item": i, "exact": exact}
-                            for s, n, i in zip(start.tolist(), phrases.lengths[phrase].tolist(), items[phrase])
+                            {"start": s, "length": n, "item": phrases.items[i], "exact": exact}
+                            for s, n, i in zip(start.tolist(), phrases.lengths[phrase].tolist(), phrases.owners[phrase].tolist())
                         ]
                 columns = {name: [segment[name]] for name in batch.schema.names if name != "found"}
                 yield pa.RecordBatch.from_pydict(columns | {"found": pa.array([found], _FOUND)}, schema=batch.schema)
@@ -189,21 +208,16 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, window: int = WINDOW,
     once; an item without an id marks words but is not listed. Without tests or
     documents, nothing is hit or returned.
 
-    Test items are read in blocks of about ``block_words`` words, so the part held in
-    memory stays bounded however large the test set grows.
+    Test items are read and searched in blocks of about ``block_words`` words, one after
+    the other, so the part held in memory stays bounded however large the test set grows.
     """
-    tests = tests.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull())
+    tests = tests.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.col("text").isNotNull()).distinct()
     size = tests.agg(F.sum(F.length("text") / 5)).first()[0] or 0
     n_blocks = int(size // block_words) + 1
-    blocks = [
-        phrases_of(
-            (tuple(r) for r in tests.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == b).toLocalIterator()), window
-        )
-        for b in range(n_blocks)
-    ]
-    vocabulary = np.unique(np.concatenate([b.words.ravel() for b in blocks]))
-    vocabulary = vocabulary[vocabulary != 0]
-    index = materialize(index_documents(docs, vocabulary, window), "passage_index")
-    for block in blocks:
-        index = search_index(index, block, vocabulary)
+    index = materialize(index_documents(docs, word_filter(tests), window), "passage_index")
+    for block in range(n_blocks):
+        rows = tests.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
+        index = search_index(index, phrases_of((tuple(row) for row in rows.toLocalIterator()), window))
+        if n_blocks > 1:
+            index = materialize(index, "passage_index")
     return _per_document(index, window)

@@ -91,6 +91,12 @@ def test_shared_passages_match_a_plain_search(spark):
             assert (found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) == (len(own), len(hit), sorted(seen)), text
 
 
+def test_passages_of_empty_tables(spark):
+    docs, tests = frame(spark, ["Tiny item", None]), spark.createDataFrame([(1, "tiny item")], "item_id int, text string")
+    assert decontamination.find_test_passages(docs.limit(0), tests).count() == 0
+    assert [r["n_hit"] for r in decontamination.find_test_passages(docs, tests.limit(0)).collect()] == [0, 0]
+
+
 def test_secrets_and_ledger(spark, tmp_path):
     key, run = "AKIA" + "Z9" * 8, "0af1" * 9
     text = f'é password = "abcdefgh1" {key} token: short {run} https://me:pw@host'
