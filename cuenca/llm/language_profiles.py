@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuenca.llm.words import release_memory
+
 # Ranks kept of each profile; an n-gram outside a language's profile counts as this far away.
 PROFILE_LENGTH = 300
 # Labelled texts used for each language's profile, at most about this many.
@@ -68,6 +70,7 @@ def _slices(texts: pd.Series) -> Iterator[list[str | None]]:
             part, size = [], 0
     if part:
         yield part
+    release_memory()
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cuenca.llm.words import UNSPACED, hash_words, mix, text_slices
+from cuenca.llm.words import UNSPACED, hash_words, mix, release_memory, text_slices
 from cuenca.operators.graph import connected_components
 from cuenca.sources.workspace import materialize
 
@@ -128,6 +128,7 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
         mine = full_set(left)
         both = len(np.intersect1d(mine, known, assume_unique=True))
         result.append(100 * both >= SIMILARITY * (len(mine) + len(known) - both))
+    release_memory()
     return pd.Series(result, dtype=bool)
 
 
@@ -183,6 +184,7 @@ def _guest_links(docs: pd.DataFrame) -> pd.DataFrame:
             similar = np.flatnonzero(100 * both >= SIMILARITY * (sizes + len(own) - both))
             if len(similar):
                 found.append((host["doc_id"].iloc[similar[0]], doc))
+    release_memory()
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 

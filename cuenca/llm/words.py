@@ -42,6 +42,15 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array
         stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
         yield column.slice(start, stop - start)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that Arrow keeps for reuse back to the system.
+
+    A Python worker outlives its task, and what it keeps is missing for Spark and other workers.
+    """
+    pa.default_memory_pool().release_unused()
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
