@@ -343,3 +343,23 @@ def test_language_stage_reads_each_text_once(spark, odd_dir):
     assert kept.columns == docs.columns and kept.where("found = 'kept'").count() > 0
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_pipeline_drops_and_masks_what_it_should(spark, tmp_path):
+    import corpus_pipeline
+
+    item, near = " ".join(words(30, 1)), words(200, 2)
+    texts = {
+        1: " ".join(near), 2: " ".join(near), 3: " ".join([*near[:-2], "other", "end"]),  # copies and a near copy
+        4: " ".join(words(50, 3)) + " " + item + " " + " ".join(words(50, 4)),
+        5: " ".join(words(60, 5)) + " password = abcdefgh1234",
+        6: "12 34 !?", 7: None, 8: " ".join(words(80, 6)), 9: " ".join(words(90, 7)),
+    }
+    rows = [(i, text, "en") for i, text in texts.items()]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    result = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert sorted(result) == [1, 5, 8, 9]
+    assert "abcdefgh1234" not in result[5]["text"] and "[SECRET]" in result[5]["text"]
+    assert all(result[i]["text"] == texts[i] for i in (1, 8, 9))
+    assert all(r["n_pieces"] == len(r["piece_ids"]) > 0 for r in result.values())
