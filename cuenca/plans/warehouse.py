@@ -83,20 +83,24 @@ def type_staged_airports(stage: DataFrame) -> DataFrame:
 
 
 def land_flight_extracts(raw: DataFrame, path: str) -> None:
-    """Land the movements unchanged, one folder per extract file (``archivo=<file>``), in one pass."""
-    write_parquet(raw, path, partition_by=["archivo"])
+    """Land the movements of all extracts unchanged, in one pass; ``archivo`` tells them apart.
+
+    They aren't split into a folder per extract, as each task would have to sort its rows for that.
+    """
+    write_parquet(raw, path)
 
 
 def read_landed_extracts(spark: SparkSession, path: str, expected: Sequence[str] = EXPECTED_EXTRACTS) -> DataFrame:
     """Every landed extract, whatever its name; fail when an expected one is missing."""
+    try:
+        landed = spark.read.parquet(path)
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no extract was landed in {path}") from err
+    found = {r[0] for r in landed.where(F.col("archivo").isin(list(expected))).select("archivo").distinct().collect()}
     for name in expected:
-        folder = posixpath.join(path, f"archivo={name}")
-        try:
-            spark.read.parquet(folder)
-        except AnalysisException as err:
-            raise FileNotFoundError(f"expected raw extract is missing: {folder}") from err
-    landed = spark.read.parquet(path)
-    return landed.withColumn("archivo", F.col("archivo").cast("string"))
+        if name not in found:
+            raise FileNotFoundError(f"expected raw extract is missing in {path}: {name}")
+    return landed
 
 
 def run_aviation_load(

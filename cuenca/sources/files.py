@@ -22,6 +22,7 @@ COMMA_CSV = {"sep": ","}
 # as "", quotes are doubled and spaces kept. Staged values are trimmed, so every one reads
 # back exactly.
 STAGE_TEXT = {
+    "compression": "gzip",
     "sep": ";",
     "header": "false",
     "quote": '"',

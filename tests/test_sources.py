@@ -79,6 +79,16 @@ def test_load_resumes_after_any_stop(spark, small_dir, tmp_path):
     assert clean["airports"] == registry.count()
 
 
+def test_landed_movements_are_unchanged(spark, tmp_path):
+    raw = spark.createDataFrame([("a", "1"), ("", "2"), ("b", None), ("a", "1")], "archivo string, v string")
+    wh.land_flight_extracts(raw, str(tmp_path / "raw"))
+    landed = wh.read_landed_extracts(spark, str(tmp_path / "raw"), ["a", "b"])
+    assert landed.columns == raw.columns
+    assert sorted(map(repr, landed.collect())) == sorted(map(repr, raw.collect()))
+    with pytest.raises(FileNotFoundError, match="c.csv"):
+        wh.read_landed_extracts(spark, str(tmp_path / "raw"), ["a", "c.csv"])
+
+
 def test_load_fails_when_an_extract_is_missing(spark, small_dir, tmp_path):
     moves = aj.raw_flights(spark, small_dir).where(F.col("archivo") == "informe_2021.csv")
     with pytest.raises(FileNotFoundError):
