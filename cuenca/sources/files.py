@@ -18,11 +18,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 SEMICOLON_CSV = {"sep": ";", "quote": '"', "escape": '"', "multiLine": "false"}
 # Options of ','-separated files with the reader's defaults (backslash escape).
 COMMA_CSV = {"sep": ","}
+# Text whose values may hold line breaks is read file by file, so it is written as compressed
+# files of so many rows: however large the table, no task reads more than a few of them.
+PARTED_TEXT = {"compression": "gzip", "maxRecordsPerFile": "200000"}
 # Options of the headerless text stage: NULL is written as \N after a space and empty text
 # as "", quotes are doubled and spaces kept. Staged values are trimmed, so every one reads
 # back exactly.
 STAGE_TEXT = {
-    "compression": "gzip",
+    **PARTED_TEXT,
     "sep": ";",
     "header": "false",
     "quote": '"',

@@ -42,6 +42,14 @@ def test_stage_table_reload_replaces(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.table("t_stage.rows").collect()) == [("1", None), ("2", "")]
 
 
+def test_stage_is_written_in_files_of_limited_length(spark, tmp_path):
+    reset_namespace(spark, "t_long", str(tmp_path / "t_long.db"))
+    rows = spark.range(200_001, numPartitions=1).select(F.col("id").cast("string").alias("a"), F.lit("two\nlines").alias("b"))
+    staged = reload_stage(rows, "t_long.rows", str(tmp_path / "stage"))
+    assert len(staged.inputFiles()) == 2
+    assert staged.distinct().count() == 200_001 and staged.where("b = 'two\\nlines'").count() == 200_001
+
+
 def test_publish_replaces_without_deleting_and_external_drop_keeps_files(spark, tmp_path):
     reset_namespace(spark, "t_pub", str(tmp_path / "t_pub.db"))
     df = spark.range(5).withColumn("v", F.col("id") * 2)
