@@ -5,7 +5,7 @@ expressions stay inside whole-stage code generation and can be pushed around by
 Catalyst like any other projection.
 """
 
-from cuenca.functions.codes import concat_key, label_codes, orient_route
+from cuenca.functions.codes import concat_key, label_codes, orient_route, text_digest
 from cuenca.functions.dates import parse_date_fallback
 from cuenca.functions.numbers import (
     decimal_comma_to_float,
@@ -33,4 +33,5 @@ __all__ = [
     "read_number",
     "round_half_up_int",
     "sanitize_name",
+    "text_digest",
 ]

@@ -48,3 +48,13 @@ def orient_route(kind: Column, here: Column, other: Column, prefix: str = "despe
     departure = F.when(departs, here).otherwise(other)
     arrival = F.when(departs, other).otherwise(here)
     return departure, arrival
+
+
+def text_digest(*columns: Column) -> Column:
+    """SHA-256 of several columns' text taken together, as 32 bytes: equal only for equal columns, NULL apart from empty text.
+
+    Every value is preceded by its length in bytes, so text can't move from one column to the next.
+    """
+    texts = [c.cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))

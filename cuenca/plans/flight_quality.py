@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuenca.functions.codes import text_digest
 from cuenca.functions.dates import parse_date_fallback
 from cuenca.functions.text import AIRLINE_PLACEHOLDERS, is_placeholder, normalise_code
 from cuenca.operators.clean import exclude_placeholders, quoted
@@ -109,14 +110,15 @@ WHERE reason IS NOT NULL
 def flight_duplicate_report(raw: DataFrame, extracts: Sequence[str] = EXPECTED_EXTRACTS) -> DataFrame:
     """Exact repeats, and movements reported in both extracts, in one row.
 
-    Rows are first collapsed to distinct full rows (map-side combined, so a row
-    copied a million times costs one row per task), then to distinct rows without
-    the file name, which tells in which extracts each movement appears.
+    A movement is compared by the digest of its columns, so only 32 bytes of it are
+    kept and shuffled. Rows are first collapsed to distinct full rows (map-side
+    combined, so a row copied a million times costs one row per task), then to
+    distinct movements, which tells in which extracts each one appears.
     """
-    content = [c for c in FLIGHT_MOVES_COLUMNS if c != "archivo"]
-    distinct_rows = raw.groupBy(*content, "archivo").agg(F.count(F.lit(1)).alias("__copies"))
+    movement = text_digest(*[F.col(c) for c in FLIGHT_MOVES_COLUMNS if c != "archivo"]).alias("movement")
+    distinct_rows = raw.select(movement, "archivo").groupBy("movement", "archivo").agg(F.count(F.lit(1)).alias("__copies"))
     first, second = extracts
-    per_movement = distinct_rows.groupBy(*content).agg(
+    per_movement = distinct_rows.groupBy("movement").agg(
         F.sum("__copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.max(F.col("archivo") == first).alias("in_first"),

@@ -40,6 +40,10 @@ def test_no_python_in_plans(spark, small_dir, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_repeated_rows_are_counted_by_digest(spark, small_dir):
+    assert "hashpartitioning(fecha" not in plan_text(aj.flight_duplicate_report(spark, small_dir))
+
+
 def test_lookups_are_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in plan_text(aj.flight_routes(spark, small_dir))
     assert "BroadcastHashJoin" in plan_text(rj.rentals(spark, small_dir))

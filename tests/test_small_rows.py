@@ -14,6 +14,7 @@ from cuenca.operators.graph import weighted_pagerank
 from cuenca.plans import aviation as av
 from cuenca.plans import ecommerce as ec
 from cuenca.plans import warehouse as wh
+from cuenca.plans.flight_quality import flight_duplicate_report
 from cuenca.sources.files import read_stage_text, write_csv
 from cuenca.sources.tables import FLIGHT_MOVES_COLUMNS
 
@@ -37,6 +38,14 @@ def test_load_publishes_every_extract(spark, small_dir, tmp_path):
     assert spark.table("t_third.flights").count() == av.curate_flights(every).count()
 
 
+def test_duplicate_report_keeps_columns_and_missing_values_apart(spark):
+    raw = moves(
+        spark, {}, {}, {"archivo": "informe_202206.csv"}, {"aeronave": None}, {"aeronave": ""}, {"aeronave": "", "archivo": "informe_202206.csv"},
+        {"aeronave": "T", "pasajeros": "110"}, {"aeronave": "T1", "pasajeros": "10 "}, {"archivo": "otro.csv"},
+    )
+    assert tuple(flight_duplicate_report(raw).first()) == (9, 8, 1, 2)
+
+
 def test_load_factor_uses_plain_counts_and_known_seats(spark):
     raw = moves(
         spark, {"pasajeros": "50"}, {"pasajeros": " 100 "}, {"pasajeros": "12.0"}, {"pasajeros": "1.234"}, {"pasajeros": "s/d"},
