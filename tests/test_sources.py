@@ -97,6 +97,15 @@ def test_landed_movements_are_unchanged(spark, tmp_path):
         wh.read_landed_extracts(spark, str(tmp_path / "raw"), ["a", "c.csv"])
 
 
+def test_load_stages_files_of_limited_length(spark, small_dir, tmp_path):
+    row = aj.raw_flights(spark, small_dir).where("clasificacion_vuelo = 'Doméstico'").limit(1)
+    many = row.crossJoin(spark.range(200_001, numPartitions=1)).drop("id").coalesce(1)
+    moves = many.withColumn("archivo", F.when(F.rand(1) < 0.5, "informe_2021.csv").otherwise("informe_202206.csv"))
+    found = wh.run_aviation_load(spark, moves, aj.raw_airports(spark, small_dir), str(tmp_path / "load"), "t_parts")
+    assert {r["table_name"]: r["rows"] for r in found.collect()}["flights"] == 200_001
+    assert len(spark.table("t_parts.stage_flights").inputFiles()) > 1
+
+
 def test_load_fails_when_an_extract_is_missing(spark, small_dir, tmp_path):
     moves = aj.raw_flights(spark, small_dir).where(F.col("archivo") == "informe_2021.csv")
     with pytest.raises(FileNotFoundError):
