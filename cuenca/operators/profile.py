@@ -14,8 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DateType, IntegralType, NumericType, StringType
 
+from cuenca.functions.codes import text_digest
 from cuenca.operators.clean import quoted
 
 
@@ -150,8 +151,16 @@ def profile_domain(df: DataFrame, col: str) -> DataFrame:
 
 
 def profile_duplicates(df: DataFrame) -> DataFrame:
-    """Rows, distinct rows over all columns (NULLs equal) and repeated rows."""
-    distinct = df.groupBy(*[quoted(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    """Rows, distinct rows over all columns (NULLs equal) and repeated rows.
+
+    Text, whole-number, date and boolean columns are compared by one digest, so a wide row takes
+    few bytes while rows are counted; columns of other types are compared as they are.
+    """
+    exact = [f.name for f in df.schema.fields if isinstance(f.dataType, (IntegralType, DateType, BooleanType)) or f.dataType == StringType()]
+    keys = [quoted(c) for c in df.columns if c not in exact]
+    if exact:
+        keys.append(text_digest(*[quoted(c) for c in exact]).alias("__digest"))
+    distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"))
     return distinct.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -44,6 +44,10 @@ def test_repeated_rows_are_counted_by_digest(spark, small_dir):
     assert "hashpartitioning(fecha" not in plan_text(aj.flight_duplicate_report(spark, small_dir))
 
 
+def test_repeated_hits_are_counted_by_digest(spark, small_dir):
+    assert "hashpartitioning(fullVisitorId" not in plan_text(ej.profile_duplicates(spark, small_dir))
+
+
 def test_lookups_are_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in plan_text(aj.flight_routes(spark, small_dir))
     assert "BroadcastHashJoin" in plan_text(rj.rentals(spark, small_dir))

@@ -11,6 +11,7 @@ from cuenca.functions.numbers import decimal_comma_to_float, lenient_int, read_n
 from cuenca.jobs import aviation as aj
 from cuenca.operators.clean import keep_between
 from cuenca.operators.graph import weighted_pagerank
+from cuenca.operators.profile import profile_duplicates
 from cuenca.plans import aviation as av
 from cuenca.plans import ecommerce as ec
 from cuenca.plans import warehouse as wh
@@ -46,6 +47,11 @@ def test_duplicate_report_keeps_columns_and_missing_values_apart(spark):
     assert tuple(flight_duplicate_report(raw).first()) == (9, 8, 1, 2)
 
 
+def test_repeated_rows_of_all_types(spark):
+    rows = [("a", 1, 0.0, [1]), ("a", 1, -0.0, [1]), ("a1", None, 0.0, [1]), ("a", 1, 0.0, [2]), (None, 1, 0.0, None), ("", 1, 0.0, None)]
+    assert tuple(profile_duplicates(spark.createDataFrame(rows, "s string, n long, d double, l array<int>")).first()) == (6, 5, 1)
+
+
 def test_load_factor_uses_plain_counts_and_known_seats(spark):
     raw = moves(
         spark, {"pasajeros": "50"}, {"pasajeros": " 100 "}, {"pasajeros": "12.0"}, {"pasajeros": "1.234"}, {"pasajeros": "s/d"},
