@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -62,7 +62,7 @@ def ref_round(v):
     x = float(t)
     if math.isinf(x) or math.isnan(x):
         return None
-    n = int(Decimal(x).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    n = int(Decimal(x).quantize(Decimal(1), rounding=ROUND_HALF_UP, context=Context(prec=400)))
     return n if INT_MIN <= n <= INT_MAX else None
 
 
