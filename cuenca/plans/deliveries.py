@@ -6,7 +6,6 @@ files of earlier runs stay as they are.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from cuenca.operators.profile import profile_contents
 from cuenca.plans.aviation import curate_airports, curate_flights
 from cuenca.plans.ecommerce import curate_revenue
 from cuenca.plans.rentals import curate_rentals
-from cuenca.sources.catalog import declare_columns, move_partition, publish
+from cuenca.sources.catalog import declare_columns, declare_view, move_partition, publish
 from cuenca.sources.files import COMMA_CSV, SEMICOLON_CSV, read_csv, write_parquet
 from cuenca.sources.tables import AIRPORT_REGISTRY_COLUMNS, FLIGHT_MOVES_COLUMNS
 
@@ -74,8 +73,9 @@ def load_nested_visits(spark: SparkSession, path: str, hits: StructType, locatio
 
     ``hits`` is the schema of a flat row; its fields ``fullVisitorId`` and ``visitId`` belong to the
     record, all others to the hit. A record that can't be read whole, or has no list of hits,
-    gives no row: its text stays in table ``broken_visits``. One pass writes both to the new
-    folder ``location``; table ``visit_hits`` shows the rows, which are returned.
+    gives no row: its text stays in ``broken_visits``. One pass writes both to the new folder
+    ``location`` behind table ``visit_records``, without a folder for each, as every task would
+    have to sort its rows for that. The view ``visit_hits`` shows the rows, which are returned.
     """
     own = ("fullVisitorId", "visitId")
     hit = StructType([f for f in hits.fields if f.name not in own])
@@ -86,11 +86,11 @@ def load_nested_visits(spark: SparkSession, path: str, hits: StructType, locatio
     each = F.explode(F.when(broken, F.array(F.lit(None).cast(hit))).otherwise(F.col("visit.hits"))).alias("hit")
     rows = lines.select("visit.fullVisitorId", "visit.visitId", F.when(broken, F.col("value")).alias("record"), each)
     flat = rows.select(*[F.col(c) if c in own else F.col(f"hit.`{c}`") for c in hits.fieldNames()], "record")
-    outcome = F.when(F.col("record").isNull(), "read").otherwise("broken")
-    write_parquet(flat.withColumn("outcome", outcome), location, partition_by=["outcome"])
-    text = StructType([StructField("record", StringType())])
-    declare_columns(spark, f"{namespace}.broken_visits", text, posixpath.join(location, "outcome=broken"))
-    return declare_columns(spark, f"{namespace}.visit_hits", hits, posixpath.join(location, "outcome=read"))
+    write_parquet(flat, location)
+    table = f"{namespace}.visit_records"
+    declare_columns(spark, table, StructType([*hits.fields, StructField("record", StringType())]), location)
+    declare_view(spark, f"{namespace}.broken_visits", table, ["record"], "record IS NOT NULL")
+    return declare_view(spark, f"{namespace}.visit_hits", table, hits.fieldNames(), "record IS NULL")
 
 
 def fill_revenue_days(hits: DataFrame, table: str, location: str) -> DataFrame:

@@ -26,12 +26,13 @@ def _lit(text: str) -> str:
 
 
 def drop_entry(spark: SparkSession, table: str) -> None:
-    """Remove a table's catalog entry, keeping its files; refuse managed tables."""
+    """Remove a table's or view's catalog entry, keeping its files; refuse managed tables."""
     if not spark.catalog.tableExists(table):
         return
-    if spark.catalog.getTable(table).tableType.upper() == "MANAGED":
+    kind = spark.catalog.getTable(table).tableType.upper()
+    if kind == "MANAGED":
         raise ValueError(f"{table} is a managed table; dropping it would delete its files")
-    spark.sql(f"DROP TABLE IF EXISTS {_q(table)}")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {_q(table)}")
 
 
 def reset_namespace(spark: SparkSession, namespace: str, location: str, tables: Sequence[str] = ()) -> None:
@@ -121,6 +122,13 @@ def declare_columns(spark: SparkSession, table: str, schema: StructType, locatio
     return spark.table(table)
 
 
+def declare_view(spark: SparkSession, view: str, table: str, columns: Sequence[str], condition: str) -> DataFrame:
+    """Make ``view`` show the ``columns`` of those rows of ``table`` that meet the SQL ``condition``; return it."""
+    drop_entry(spark, view)
+    spark.sql(f"CREATE VIEW {_q(view)} AS SELECT {', '.join(map(_q, columns))} FROM {_q(table)} WHERE {condition}")
+    return spark.table(view)
+
+
 def move_partition(spark: SparkSession, table: str, partition: Mapping[str, str], location: str) -> None:
     """Make one partition of ``table`` show the files in ``location``; its earlier files stay where they are."""
     spec = ", ".join(f"{_q(name)} = {_lit(value)}" for name, value in partition.items())

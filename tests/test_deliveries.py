@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cuenca.jobs.ecommerce import hits
 from cuenca.operators.profile import profile_contents
@@ -88,6 +89,15 @@ def test_nested_visits(spark, small_dir, tmp_path, namespaces):
         assert sorted(r[0] for r in spark.table("ecommerce.broken_visits").collect()) == sorted(broken)
 
 
+def test_visits_are_written_without_sorting_out_broken_ones(spark, tmp_path, namespaces):
+    schema = StructType([StructField("fullVisitorId", StringType()), StructField("visitId", LongType()), StructField("time", LongType())])
+    visit = '{"fullVisitorId": "1", "visitId": 2, "hits": [{"time": 3}]}'
+    (tmp_path / "day").write_text("\n".join([visit, visit[:-1], visit]))
+    found = load_nested_visits(spark, str(tmp_path), schema, fresh_path(spark, "nested_visits"))
+    assert [tuple(r) for r in found.collect()] == [("1", 2, 3)] * 2
+    assert len(found.inputFiles()) == 1 and found.inputFiles() == spark.table("ecommerce.broken_visits").inputFiles()
+
+
 def test_one_day_is_replaced(spark, small_dir, namespaces):
     table, day = "ecommerce.revenue_test_days", "20170801"
     delivered = hits(spark, small_dir)
