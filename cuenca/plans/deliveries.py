@@ -19,6 +19,7 @@ from cuenca.plans.ecommerce import curate_revenue
 from cuenca.plans.rentals import curate_rentals
 from cuenca.sources.catalog import declare_columns, declare_view, move_partition, publish
 from cuenca.sources.files import COMMA_CSV, SEMICOLON_CSV, read_csv, write_parquet
+from cuenca.sources.records import csv_records
 from cuenca.sources.tables import AIRPORT_REGISTRY_COLUMNS, FLIGHT_MOVES_COLUMNS
 
 # Delivered CSV marks NULL like this; nothing between two separators is NULL too, "" is empty
@@ -29,18 +30,27 @@ DELIVERED = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Bytes of the longest CSV file that one task reads whole.
+LONGEST_WHOLE = 64 * 2**20
 
 
-def read_delivery(spark: SparkSession, path: str, options: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, path: str, options: Mapping[str, str], required: Sequence[str] = (), longest: int = LONGEST_WHOLE
+) -> DataFrame:
     """One delivered CSV file or folder, all text, columns named by its header.
 
-    A missing path fails, and so does a header without one of the ``required`` columns.
+    A missing path fails, and so does a header without one of the ``required`` columns. If a file
+    has more than ``longest`` bytes, its records are found by many tasks instead of one.
     """
     found = read_csv(spark, path, {**options, **DELIVERED})
     missing = [c for c in required if c not in found.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
-    return found
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > longest).select("length").isEmpty():
+        return found
+    records = csv_records(spark, path, options["sep"], options.get("escape", "\\"))
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in found.columns)
+    return records.select(F.from_csv("record", schema, {**options, **DELIVERED, "lineSep": "\n"}).alias("r")).select("r.*")
 
 
 def load_csv_deliveries(

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -14,6 +15,7 @@ from cuenca.jobs.ecommerce import hits
 from cuenca.operators.profile import profile_contents
 from cuenca.plans.deliveries import fill_revenue_days, load_csv_deliveries, load_nested_visits, read_delivery, refresh_revenue_day
 from cuenca.plans.ecommerce import curate_revenue
+from cuenca.sources import records
 from cuenca.sources.catalog import reset_namespace
 from cuenca.sources.files import COMMA_CSV, SEMICOLON_CSV
 from cuenca.sources.tables import AIRPORT_REGISTRY_COLUMNS, FLIGHT_MOVES_COLUMNS
@@ -36,6 +38,34 @@ def test_values_of_both_csv_styles(spark, tmp_path):
         read_delivery(spark, str(tmp_path / "b.csv"), COMMA_CSV, ["x", "w"])
 
 
+@pytest.mark.parametrize("options", [SEMICOLON_CSV, COMMA_CSV], ids=["semicolon", "comma"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_long_csv_is_read_by_many_tasks(spark, tmp_path, monkeypatch, options, line_end):
+    """Records cut anywhere, also inside a value, equal those of a file read whole."""
+    sep, escaped = options["sep"], '""' if "escape" in options else '\\"'
+    values = ["a", "", '""', "\\N", '5" pipe', f'"x{sep}y"', '"two\nlines"', f'"{escaped}\n\n{escaped}{sep}\n"', '" "', ' "b', f'"{escaped}"', '"c\r\nd"', "é" * 40]
+    draw = random.Random(5)
+    rows = [sep.join([str(i), *draw.choices(values, k=3)]) for i in range(3000)]
+    for name in ("one", "two"):
+        (tmp_path / name).write_bytes(line_end.join([sep.join(["id", f'"b{line_end}b"', "c`d", "e.f"]), *rows, ""]).encode())
+    whole = read_delivery(spark, str(tmp_path), options)
+    monkeypatch.setattr(records, "PIECE_CHARS", 50)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_delivery(spark, str(tmp_path), options, longest=1000)
+        assert len(found.inputFiles()) > 10 and len(whole.inputFiles()) == 2
+        assert found.columns == whole.columns and whole.count() == 6000
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, whole.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_long_csv_with_other_line_ends_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"x,y\r1,2\r")
+    with pytest.raises(PySparkException, match="not in .*r alone"):
+        read_delivery(spark, str(tmp_path / "a.csv"), COMMA_CSV, longest=1)
+
+
 def test_tables_from_csv(spark, tmp_path, namespaces):
     row = dict.fromkeys(FLIGHT_MOVES_COLUMNS, "\\N") | {"fecha": "01/02/2021", "clasificacion_vuelo": "Doméstico", "aerolinea_nombre": '""'}
     extracts = []
