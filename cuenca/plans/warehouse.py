@@ -91,14 +91,16 @@ def land_flight_extracts(raw: DataFrame, path: str) -> None:
 
 
 def read_landed_extracts(spark: SparkSession, path: str, expected: Sequence[str] = EXPECTED_EXTRACTS) -> DataFrame:
-    """Every landed extract, whatever its name; fail when an expected one is missing."""
+    """Every landed extract, whatever its name; fail when an expected one is missing.
+
+    Each expected extract is looked for only until its first row, not by reading the whole landing.
+    """
     try:
         landed = spark.read.parquet(path)
     except AnalysisException as err:
         raise FileNotFoundError(f"no extract was landed in {path}") from err
-    found = {r[0] for r in landed.where(F.col("archivo").isin(list(expected))).select("archivo").distinct().collect()}
     for name in expected:
-        if name not in found:
+        if not landed.where(F.col("archivo") == name).select("archivo").take(1):
             raise FileNotFoundError(f"expected raw extract is missing in {path}: {name}")
     return landed
 

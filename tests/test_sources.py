@@ -97,6 +97,14 @@ def test_landed_movements_are_unchanged(spark, tmp_path):
         wh.read_landed_extracts(spark, str(tmp_path / "raw"), ["a", "c.csv"])
 
 
+def test_landed_extracts_are_found_without_reading_every_file(spark, tmp_path):
+    raw = spark.createDataFrame([("a", "1"), ("b", "2")], "archivo string, v string")
+    wh.land_flight_extracts(raw.coalesce(1), str(tmp_path / "raw"))
+    # A broken file made up for the test: whatever reads it fails.
+    (tmp_path / "raw" / "part-99999.parquet").write_text("-")
+    assert wh.read_landed_extracts(spark, str(tmp_path / "raw"), ["a", "b"]).columns == raw.columns
+
+
 def test_load_stages_files_of_limited_length(spark, small_dir, tmp_path):
     row = aj.raw_flights(spark, small_dir).where("clasificacion_vuelo = 'Doméstico'").limit(1)
     many = row.crossJoin(spark.range(200_001, numPartitions=1)).drop("id").coalesce(1)
