flight_duplicate_report: shuffle each movement once instead of twice

Symptom: The report shuffled nearly every movement twice: first to find exact repeats, then to see which movements both extracts report.
Evidence: With 6.1 million movements (40 MB of Parquet) it shuffled 448 MB, in two exchanges of 224 MB each.
Fix: Group the rows of the two extracts by movement at once and note in which extracts each appears; rows of other extracts are grouped with their own copies. Copies are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 584 s, shuffle 4.58 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 3324 -> 2544 s, shuffle 27.46 -> 13.45 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 774 -> 549 s, shuffle 4.59 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -111,25 +111,27 @@ def flight_duplicate_report(raw: DataFrame, extracts: Sequence[str] = EXPECTED_E
     """Exact repeats, and movements reported in both extracts, in one row.
 
     A movement is compared by the digest of its columns, so only 32 bytes of it are
-    kept and shuffled. Rows are first collapsed to distinct full rows (map-side
-    combined, so a row copied a million times costs one row per task), then to
-    distinct movements, which tells in which extracts each one appears.
+    kept and shuffled, once. The rows of the two extracts meet in one group per movement,
+    which tells in which of them it appears; rows of any other extract are grouped with
+    their own copies only. Copies are combined before the shuffle, so a row copied a
+    million times costs one row per task.
     """
-    movement = text_digest(*[F.col(c) for c in FLIGHT_MOVES_COLUMNS if c != "archivo"]).alias("movement")
-    distinct_rows = raw.select(movement, "archivo").groupBy("movement", "archivo").agg(F.count(F.lit(1)).alias("__copies"))
-    first, second = extracts
-    per_movement = distinct_rows.groupBy("movement").agg(
-        F.sum("__copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.max(F.col("archivo") == first).alias("in_first"),
-        F.max(F.col("archivo") == second).alias("in_second"),
+    in_first, in_second = (F.col("archivo").eqNullSafe(name) for name in extracts)
+    elsewhere = ~(in_first | in_second)
+    movement = [F.col(c) for c in FLIGHT_MOVES_COLUMNS if c != "archivo"]
+    groups = raw.groupBy(text_digest(*movement, elsewhere, F.when(elsewhere, F.col("archivo"))).alias("movement")).agg(
+        F.count(F.lit(1)).alias("copies"), F.max(in_first).alias("in_first"), F.max(in_second).alias("in_second")
     )
-    return per_movement.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+    # A group holds one distinct row, or two when both extracts report the movement.
+    return groups.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("groups"),
         F.count_if(F.col("in_first") & F.col("in_second")).cast("bigint").alias("cross_extract"),
     ).select(
-        "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "cross_extract"
+        "rows",
+        (F.col("groups") + F.col("cross_extract")).alias("distinct_rows"),
+        (F.col("rows") - F.col("groups") - F.col("cross_extract")).alias("repeated_rows"),
+        "cross_extract",
     )
 
 

@@ -41,7 +41,9 @@ def test_no_python_in_plans(spark, small_dir, job):
 
 
 def test_repeated_rows_are_counted_by_digest(spark, small_dir):
-    assert "hashpartitioning(fecha" not in plan_text(aj.flight_duplicate_report(spark, small_dir))
+    text = plan_text(aj.flight_duplicate_report(spark, small_dir))
+    assert "hashpartitioning(fecha" not in text
+    assert text.count("Arguments: hashpartitioning(") == 1  # each movement is shuffled once
 
 
 def test_repeated_hits_are_counted_by_digest(spark, small_dir):

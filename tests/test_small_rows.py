@@ -47,6 +47,12 @@ def test_duplicate_report_keeps_columns_and_missing_values_apart(spark):
     assert tuple(flight_duplicate_report(raw).first()) == (9, 8, 1, 2)
 
 
+def test_duplicate_report_keeps_other_extracts_apart(spark):
+    names = ["informe_2021.csv", "informe_202206.csv", "informe_202206.csv", "otro.csv", "otro.csv", "mas.csv", "", None, None]
+    assert tuple(flight_duplicate_report(moves(spark, *({"archivo": name} for name in names))).first()) == (9, 6, 3, 1)
+    assert tuple(flight_duplicate_report(moves(spark, {}).limit(0)).first()) == (0, 0, 0, 0)
+
+
 def test_repeated_rows_of_all_types(spark):
     rows = [("a", 1, 0.0, [1]), ("a", 1, -0.0, [1]), ("a1", None, 0.0, [1]), ("a", 1, 0.0, [2]), (None, 1, 0.0, None), ("", 1, 0.0, None)]
     assert tuple(profile_duplicates(spark.createDataFrame(rows, "s string, n long, d double, l array<int>")).first()) == (6, 5, 1)
