misspelt_names: read the rows once and standardise each spelling, not each row

Symptom: The query took far more CPU time than counting and comparing some thousand names needs.
Evidence: With 7.7 million rows it read 23.2 million, since three branches of the plan each scanned all tables. Each scan put the name of every row into its standard form, and nearly all of the CPU time went there.
Fix: Count the rows by spelling once, store these counts and do all that follows on them. The shortened forms of the names, up to hundreds each, are now joined by sorting; they were broadcast before, which would fill memory as names grow in number.
Effect: at 1 GB of input CPU 933 -> 202 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.06 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3570 -> 395 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.35 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 68 -> 69 MB; with hot keys, at 1 GB of input CPU 855 -> 241 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.06 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuenca.plans.operations import NO_AIRLINE, standard_airline_name
+from cuenca.sources.workspace import materialize
 
 # Characters that may differ, and the longest name that is found through its shortened forms.
 DISTANCE, SHORT = 2, 24
@@ -52,15 +53,21 @@ def close_names(names: DataFrame) -> DataFrame:
 
     stored = forms(_thirds(name, [0], [0]), "stored")
     asked = forms(_thirds(name, range(DISTANCE + 1), range(-DISTANCE, DISTANCE + 1)), "asked")
-    met = stored.join(asked, ["kind", "form"]).where("stored <> asked")
+    # A name has up to hundreds of forms, which Spark's size estimates don't see: never broadcast them.
+    met = stored.hint("merge").join(asked, ["kind", "form"]).where("stored <> asked")
     pairs = met.select("kind", F.least("stored", "asked").alias("name_a"), F.greatest("stored", "asked").alias("name_b")).distinct()
     return pairs.withColumn("distance", F.levenshtein("name_a", "name_b", DISTANCE)).where("distance > 0")
 
 
 def misspelt_names(named: DataFrame) -> DataFrame:
-    """Close pairs of standard names with the rows of each, from ``kind, name`` rows as delivered."""
-    standard = named.select("kind", standard_airline_name(F.col("name")).alias("name")).where(~F.col("name").isin(*NO_AIRLINE))
-    counted = standard.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("rows"))
+    """Close pairs of standard names with the rows of each, from ``kind, name`` rows as delivered.
+
+    The rows are read once and counted by spelling; all that follows works on the stored
+    spellings, so a name is put into its standard form once per spelling, not per row.
+    """
+    spellings = materialize(named.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("rows")), "misspelt_names", "spellings")
+    standard = spellings.select("kind", standard_airline_name(F.col("name")).alias("name"), "rows").where(~F.col("name").isin(*NO_AIRLINE))
+    counted = standard.groupBy("kind", "name").agg(F.sum("rows").alias("rows"))
     pairs = close_names(counted.select("kind", "name"))
     for side in ("a", "b"):
         pairs = pairs.join(counted.select("kind", F.col("name").alias(f"name_{side}"), F.col("rows").alias(f"rows_{side}")), ["kind", f"name_{side}"])

@@ -45,6 +45,20 @@ def test_spellings_of_one_name_make_no_pair(spark):
     assert [tuple(r) for r in found] == [("city", "ROSARIA", "ROSARIO", 1, 1, 2)]
 
 
+def test_rows_with_names_are_read_once(spark, tmp_path):
+    rows = [("city", "Rosario")] * 3 + [("city", "ROSARIO ")] * 2 + [("city", "Rosaria"), ("city", None), ("city", ""), ("city", "A"), ("airline", "NULL")]
+    spark.createDataFrame(rows, "kind string, name string").write.parquet(str(tmp_path / "named"))
+    found = misspelt_names(spark.read.parquet(str(tmp_path / "named")))
+    assert not any(str(tmp_path) in file for file in found.inputFiles())  # only the counted spellings are read from here on
+    assert [tuple(r) for r in found.collect()] == [("city", "ROSARIA", "ROSARIO", 1, 1, 5)]
+
+
+def test_forms_of_names_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("k", "AB"), ("k", "AC")], "kind string, name string").write.parquet(str(tmp_path / "names"))
+    plan = close_names(spark.read.parquet(str(tmp_path / "names")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def shortest(edges):
     """Floyd and Warshall's plain search."""
     nodes, best = {n for a, b, _ in edges for n in (a, b)}, {}
