flight_duplicate_report: keep one flag field per movement while grouping

Symptom: On large tables the tasks that group movements run out of memory and spill.
Evidence: With 61 million movements, grouping with two flag fields spilled 2,890 MB; the earlier report with two shuffles spilled 2,692 MB.
Fix: Note the extracts that report a movement in one number instead of two flags, so each group takes less room.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 584 s, shuffle 4.58 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 839 -> 738 MB; at 6 GB of input CPU 3324 -> 2544 s, shuffle 27.46 -> 13.45 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 774 -> 549 s, shuffle 4.59 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 839 -> 738 MB.

@@ -120,13 +120,13 @@ def flight_duplicate_report(raw: DataFrame, extracts: Sequence[str] = EXPECTED_E
     elsewhere = ~(in_first | in_second)
     movement = [F.col(c) for c in FLIGHT_MOVES_COLUMNS if c != "archivo"]
     groups = raw.groupBy(text_digest(*movement, elsewhere, F.when(elsewhere, F.col("archivo"))).alias("movement")).agg(
-        F.count(F.lit(1)).alias("copies"), F.max(in_first).alias("in_first"), F.max(in_second).alias("in_second")
+        F.count(F.lit(1)).alias("copies"), F.bit_or(F.when(in_first, 1).when(in_second, 2).otherwise(0)).alias("extracts")
     )
-    # A group holds one distinct row, or two when both extracts report the movement.
+    # A group holds one distinct row, or two when both extracts (1 and 2, together 3) report the movement.
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("groups"),
-        F.count_if(F.col("in_first") & F.col("in_second")).cast("bigint").alias("cross_extract"),
+        F.count_if(F.col("extracts") == 3).cast("bigint").alias("cross_extract"),
     ).select(
         "rows",
         (F.col("groups") + F.col("cross_extract")).alias("distinct_rows"),
